@@ -199,3 +199,233 @@ def approx_distinct_posts_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and an estimate of distinct post ids per UTC day."""
     tweets = _tweets(spark, folder).withColumn("_ms", times.epoch_ms("timestamp_ms")).where(F.col("_ms").isNotNull())
     return approx_distinct_by_day(tweets.withColumn("day", times.utc_day(F.col("_ms"))), "id")
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# jobs above return; the tests compare each job with its statement. The first
+# delivery of a post is its row in the file with the smallest arrival number
+# (after the last dot of the name), then the smallest name.
+
+_FIRST_DELIVERY = r"""
+row_number() OVER (PARTITION BY id
+                   ORDER BY TRY_CAST(regexp_extract(file_name, '\.([^.]*)$', 1) AS DECIMAL(38,0)), file_name)
+"""
+
+_HAYSTACK = r"""
+lower(concat_ws(chr(0), text, extended_tweet.full_text, quoted_status.text, quoted_status.extended_tweet.full_text,
+                retweeted_status.text, retweeted_status.extended_tweet.full_text))
+"""
+
+ALPHA_TOKENS_SQL = r"""
+SELECT id, file_name,
+       list_transform(list_filter(regexp_extract_all(text, '[A-Za-z0-9_]+'),
+                                  lambda r: r <> 'RT' AND NOT regexp_matches(r, '[0-9_]')), lambda r: lower(r)) AS tokens
+FROM tweets WHERE text IS NOT NULL
+"""
+
+EXPORT_CLEANED_SQL = r"""
+WITH sw AS (SELECT list(lower(word)) AS words FROM stopwords),
+kept AS (
+  SELECT id, file_name,
+         array_to_string(list_filter(regexp_extract_all(text, '\S+'),
+             lambda w: NOT (starts_with(w, '@') OR contains(w, 'http') OR contains(w, 'www.'))), ' ') AS t
+  FROM tweets WHERE text IS NOT NULL)
+SELECT id, file_name,
+       array_to_string(list_filter(list_transform(list_filter(regexp_extract_all(t, '[A-Za-z0-9_]+'),
+                                   lambda r: r <> 'RT' AND NOT regexp_matches(r, '[0-9_]')), lambda r: lower(r)),
+                                   lambda r: NOT list_contains(sw.words, r)), ' ') AS out
+FROM kept, sw
+"""
+
+EXPORT_CLEANED_LITERAL_SQL = r"""
+WITH sw AS (SELECT list(lower(word)) AS words FROM stopwords),
+kept AS (
+  SELECT id, file_name,
+         list_filter(list_transform(list_filter(regexp_extract_all(text, '[A-Za-z0-9_]+'),
+                                    lambda r: r <> 'RT' AND regexp_full_match(r, '[A-Za-z]+')), lambda r: lower(r)),
+                     lambda r: NOT list_contains(sw.words, r)) AS words
+  FROM tweets, sw WHERE text IS NOT NULL)
+SELECT id, file_name, array_to_string(list_transform(words, lambda w: w || ' '), '') AS out FROM kept
+"""
+
+REWRITTEN_TEXT_SQL = r"""
+WITH RECURSIVE rules AS (
+  SELECT CAST(row_number() OVER (ORDER BY rule_no) AS INTEGER) AS k, find, replace_with FROM replace_rules),
+posts AS (SELECT row_number() OVER () AS rid, id, file_name, text FROM tweets WHERE text IS NOT NULL),
+steps AS (
+  SELECT rid, 0 AS k, text AS out FROM posts
+  UNION ALL
+  SELECT s.rid, s.k + 1, replace(s.out, r.find, r.replace_with)
+  FROM steps s JOIN rules r ON r.k = s.k + 1)
+SELECT p.id, p.file_name, s.out
+FROM posts p JOIN steps s ON s.rid = p.rid
+WHERE s.k = (SELECT count(*) FROM rules)
+"""
+
+MINUTE_STAMPS_SQL = r"""
+SELECT id, file_name, created_at,
+       CASE WHEN regexp_full_match(created_at, '[A-Za-z]{3} [A-Za-z]{3} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}')
+            THEN strftime(timezone('UTC', try_strptime(substr(created_at, 5), '%b %d %H:%M:%S %z %Y')), '%d-%m-%Y-%H:%M')
+       END AS time_stamp
+FROM tweets
+"""
+
+EVENT_TIMES_SQL = r"""
+SELECT id, file_name,
+       CASE WHEN regexp_full_match(timestamp_ms, '[0-9]+')
+            THEN make_timestamp(CAST(timestamp_ms AS BIGINT) // 1000 * 1000000) END AS event_time
+FROM tweets
+"""
+
+ORIGINAL_POSTS_SQL = r"""
+SELECT id, file_name, text FROM tweets WHERE retweeted_status IS NULL
+"""
+
+KEYWORD_MATCHES_SQL = r"""
+WITH kw AS (SELECT list(DISTINCT lower(keyword)) AS words FROM keywords),
+m AS (
+  SELECT id, file_name, text,
+         list_sort(list_filter(kw.words, lambda k: contains(""" + _HAYSTACK + r""", k))) AS matched
+  FROM tweets, kw)
+SELECT * FROM m WHERE len(matched) > 0
+"""
+
+FIRST_DELIVERIES_SQL = r"""
+SELECT id, file_name, created_at, timestamp_ms, text, "user".screen_name AS screen_name, n_copies
+FROM (SELECT *, """ + _FIRST_DELIVERY + r""" AS rn, count(*) OVER (PARTITION BY id) AS n_copies FROM tweets)
+WHERE rn = 1
+"""
+
+NEWEST_POSTS_SQL = r"""
+WITH first AS (
+  SELECT * FROM (SELECT *, """ + _FIRST_DELIVERY + r""" AS rn FROM tweets
+                 WHERE regexp_full_match(timestamp_ms, '[0-9]+'))
+  WHERE rn = 1)
+SELECT CAST(row_number() OVER (ORDER BY CAST(timestamp_ms AS BIGINT) DESC, id) AS INTEGER) AS rank, id,
+       make_timestamp(CAST(timestamp_ms AS BIGINT) * 1000) AS post_time, "user".screen_name AS screen_name, text
+FROM first
+QUALIFY rank <= 900
+"""
+
+KEYWORD_SEARCH_SQL = r"""
+WITH m AS (
+  SELECT * FROM tweets
+  WHERE retweeted_status IS NULL AND regexp_full_match(timestamp_ms, '[0-9]+')
+    AND contains(lower(concat_ws(chr(0), text, extended_tweet.full_text, quoted_status.text,
+                                 quoted_status.extended_tweet.full_text)), 'springopen')),
+first AS (SELECT * FROM (SELECT *, """ + _FIRST_DELIVERY + r""" AS rn FROM m) WHERE rn = 1)
+SELECT CAST(row_number() OVER (ORDER BY CAST(timestamp_ms AS BIGINT) DESC, id) AS INTEGER) AS rank, id,
+       "user".screen_name AS screen_name, make_timestamp(CAST(timestamp_ms AS BIGINT) * 1000) AS post_time, text
+FROM first
+QUALIFY rank <= 900
+"""
+
+EMOTICON_LABELS_SQL = r"""
+WITH e AS (SELECT list(symbol) FILTER (WHERE polarity = 'positive') AS pos,
+                  list(symbol) FILTER (WHERE polarity = 'negative') AS neg FROM emoticons),
+first AS (SELECT * FROM (SELECT *, """ + _FIRST_DELIVERY + r""" AS rn FROM tweets) WHERE rn = 1),
+c AS (
+  SELECT id,
+         CAST(len(list_filter(regexp_extract_all(coalesce(text, ''), '\S+'), lambda w: list_contains(e.pos, w))) AS INTEGER) AS n_pos,
+         CAST(len(list_filter(regexp_extract_all(coalesce(text, ''), '\S+'), lambda w: list_contains(e.neg, w))) AS INTEGER) AS n_neg
+  FROM first, e)
+SELECT id, n_pos, n_neg,
+       CASE WHEN n_pos > n_neg THEN 'pos' WHEN n_neg > n_pos THEN 'neg' END AS label
+FROM c
+"""
+
+_LEXICON_COUNTS = r"""
+terms AS (SELECT lower(trim(term)) AS term,
+                 max(CASE WHEN polarity = 'positive' THEN 1 ELSE 0 END) AS is_pos,
+                 max(CASE WHEN polarity = 'negative' THEN 1 ELSE 0 END) AS is_neg
+          FROM lexicon WHERE lower(trim(term)) <> '' GROUP BY 1),
+toks AS (SELECT id, unnest(regexp_extract_all(lower(replace(coalesce(extended_tweet.full_text, text, ''), 'İ', 'i' || chr(775))),
+                                              '[\p{L}\p{Nd}_+\-]+')) AS term FROM first),
+hits AS (SELECT id, CAST(sum(is_pos) AS INTEGER) AS n_pos, CAST(sum(is_neg) AS INTEGER) AS n_neg
+         FROM toks JOIN terms USING (term) GROUP BY id),
+counted AS (SELECT f.*, coalesce(h.n_pos, 0) AS n_pos, coalesce(h.n_neg, 0) AS n_neg
+            FROM first f LEFT JOIN hits h USING (id))
+"""
+
+LEXICON_LABELS_SQL = r"""
+WITH first AS (SELECT * FROM (SELECT *, """ + _FIRST_DELIVERY + r""" AS rn FROM tweets) WHERE rn = 1),
+""" + _LEXICON_COUNTS + r"""
+SELECT id, n_pos, n_neg, CASE WHEN n_pos > n_neg THEN 'pos' WHEN n_neg > n_pos THEN 'neg' END AS label
+FROM counted
+"""
+
+WEAK_LABELS_SQL = r"""
+WITH first AS (SELECT * FROM (SELECT *, """ + _FIRST_DELIVERY + r""" AS rn FROM tweets) WHERE rn = 1),
+""" + _LEXICON_COUNTS + r""",
+e AS (SELECT list(symbol) FILTER (WHERE polarity = 'positive') AS pos,
+             list(symbol) FILTER (WHERE polarity = 'negative') AS neg FROM emoticons),
+both_counts AS (
+  SELECT id, n_pos, n_neg,
+         len(list_filter(regexp_extract_all(coalesce(text, ''), '\S+'), lambda w: list_contains(e.pos, w))) AS e_pos,
+         len(list_filter(regexp_extract_all(coalesce(text, ''), '\S+'), lambda w: list_contains(e.neg, w))) AS e_neg
+  FROM counted, e)
+SELECT id,
+       CASE WHEN e_pos <> e_neg THEN 'emoticon' WHEN n_pos <> n_neg THEN 'lexicon' END AS source,
+       CASE WHEN e_pos > e_neg THEN 'pos' WHEN e_neg > e_pos THEN 'neg'
+            WHEN n_pos > n_neg THEN 'pos' WHEN n_neg > n_pos THEN 'neg' END AS label
+FROM both_counts
+"""
+
+_DATED_FIRST = r"""
+first AS (
+  SELECT *, DATE '1970-01-01' + CAST(CAST(timestamp_ms AS BIGINT) // 86400000 AS INTEGER) AS day
+  FROM (SELECT *, """ + _FIRST_DELIVERY + r""" AS rn FROM tweets WHERE regexp_full_match(timestamp_ms, '[0-9]+'))
+  WHERE rn = 1)
+"""
+
+KEYWORD_DAILY_SQL = r"""
+WITH """ + _DATED_FIRST + r""",
+m AS (SELECT k.keyword, f.day, f.retweeted_status IS NOT NULL AS rt
+      FROM first f JOIN keywords k ON contains(""" + _HAYSTACK + r""", lower(k.keyword)))
+SELECT keyword, day, count(*) AS n_posts, count(*) FILTER (WHERE rt) AS n_retweets
+FROM m GROUP BY keyword, day
+"""
+
+LEXICON_DAILY_SQL = r"""
+WITH """ + _DATED_FIRST + r""",
+""" + _LEXICON_COUNTS + r""",
+daily AS (SELECT day, count(*) AS n_posts, count(*) FILTER (WHERE n_pos > n_neg) AS n_positive,
+                 count(*) FILTER (WHERE n_neg > n_pos) AS n_negative
+          FROM counted GROUP BY day),
+days AS (SELECT CAST(unnest(range(min(day), max(day) + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS day FROM daily)
+SELECT d.day, coalesce(n_posts, 0) AS n_posts, coalesce(n_positive, 0) AS n_positive,
+       coalesce(n_negative, 0) AS n_negative,
+       CASE WHEN coalesce(n_posts, 0) > 0 THEN n_positive / n_posts END AS pos_share
+FROM days d LEFT JOIN daily USING (day)
+"""
+
+RETWEET_SHARE_SQL = r"""
+WITH """ + _DATED_FIRST + r"""
+SELECT day, count(*) AS n_posts,
+       count(*) FILTER (WHERE retweeted_status IS NOT NULL) AS n_retweets,
+       count(*) FILTER (WHERE retweeted_status IS NULL AND quoted_status IS NOT NULL) AS n_quotes,
+       count(*) FILTER (WHERE retweeted_status IS NOT NULL) / count(*) AS retweet_share
+FROM first GROUP BY day
+"""
+
+_DAY_TERMS = r"""
+sw AS (SELECT list(lower(word)) AS words FROM stopwords),
+kept AS (
+  SELECT day, array_to_string(list_filter(regexp_extract_all(text, '\S+'),
+             lambda w: NOT (starts_with(w, '@') OR contains(w, 'http') OR contains(w, 'www.'))), ' ') AS t
+  FROM first WHERE text IS NOT NULL),
+day_terms AS (
+  SELECT day, unnest(list_filter(list_transform(list_filter(regexp_extract_all(t, '[A-Za-z0-9_]+'),
+                     lambda r: r <> 'RT' AND NOT regexp_matches(r, '[0-9_]')), lambda r: lower(r)),
+                     lambda r: NOT list_contains(sw.words, r))) AS term
+  FROM kept, sw)
+"""
+
+TOP_DAY_TERMS_SQL = r"""
+WITH """ + _DATED_FIRST + r""",
+""" + _DAY_TERMS + r""",
+counts AS (SELECT day, term, count(*) AS n FROM day_terms GROUP BY day, term)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY n DESC, term) AS INTEGER) AS rank, term, n
+FROM counts
+QUALIFY rank <= 10
+"""

@@ -176,3 +176,134 @@ def vocabulary_counts(spark: SparkSession, folder: str, vocab_size: int = NUM_FE
         .agg(F.count(F.lit(1)).cast("double").alias("count"))
         .select("polarity", "id", "term", "index", "count")
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# jobs above return; the tests compare each job with its statement. Lower-casing
+# follows Unicode's full mapping, where capital I with dot above becomes i
+# followed by a combining dot (U+0307), as in Spark and Python.
+
+CORPUS_TOKENS_SQL = r"""
+SELECT polarity, id, regexp_extract_all(lower(replace(text, 'İ', 'i' || chr(775))), '[A-Za-z0-9_]+') AS tokens
+FROM corpus
+"""
+
+WITHOUT_MENTIONS_HASHTAGS_SQL = r"""
+SELECT polarity, id,
+       array_to_string(list_filter(string_split(text, ' '),
+                                   lambda w: NOT (starts_with(w, '@') OR starts_with(w, '#'))), ' ') AS out
+FROM corpus
+"""
+
+MASKED_URLS_SQL = r"""
+SELECT polarity, id,
+       array_to_string(list_transform(string_split(text, ' '),
+                       lambda w: CASE WHEN contains(w, 'http') OR contains(w, 'www.') THEN 'URL' ELSE w END), ' ') AS out
+FROM corpus
+"""
+
+WITHOUT_PUNCTUATION_SQL = r"""
+SELECT polarity, id, translate(text, '.,;', '') AS out FROM corpus
+"""
+
+EXPANDED_NEGATION_SQL = r"""
+SELECT polarity, id, replace(text, '''t', ' not') AS out FROM corpus
+"""
+
+TRAINING_CLEANED_SQL = r"""
+SELECT polarity, id,
+       array_to_string(list_filter(list_transform(string_split(text, ' '), lambda w:            CASE WHEN contains(w, 'http') OR contains(w, 'www.') THEN 'URL'
+                WHEN starts_with(w, '@') OR starts_with(w, '#') THEN NULL
+                ELSE replace(translate(w, '.,;', ''), '''t', ' not') END), lambda x: x IS NOT NULL), ' ') AS out
+FROM corpus
+"""
+
+TRAINING_CLEANED_LITERAL_SQL = r"""
+SELECT polarity, id,
+       array_to_string(list_filter(list_transform(string_split(text, ' '), lambda w:            CASE WHEN NOT (starts_with(w, '@') OR starts_with(w, '#')) THEN replace(translate(w, '.,;', ''), '''t', ' not')
+                WHEN contains(w, 'http') OR contains(w, 'www.') THEN 'URL'
+                ELSE NULL END), lambda x: x IS NOT NULL), ' ') AS out
+FROM corpus
+"""
+
+CORPUS_TERMS_SQL = r"""
+WITH sw AS (SELECT list(lower(word)) AS words FROM stopwords)
+SELECT polarity, id,
+       list_filter(regexp_extract_all(lower(replace(text, 'İ', 'i' || chr(775))), '[A-Za-z0-9_]+'), lambda t: NOT list_contains(sw.words, t)) AS tokens
+FROM corpus, sw
+"""
+
+WORD_PAIRS_SQL = r"""
+WITH sw AS (SELECT list(lower(word)) AS words FROM stopwords),
+terms AS (
+  SELECT polarity, id,
+         list_filter(regexp_extract_all(lower(replace(text, 'İ', 'i' || chr(775))), '[A-Za-z0-9_]+'), lambda t: NOT list_contains(sw.words, t)) AS t
+  FROM corpus, sw)
+SELECT polarity, id, list_transform(range(1, len(t)), lambda i: t[i] || ' ' || t[i + 1]) AS grams
+FROM terms
+"""
+
+MIN_LENGTH_ROWS_SQL = r"""
+SELECT polarity, id, date, query, user_name, text FROM corpus WHERE length(text) >= 2
+"""
+
+LABELED_PROJECTION_SQL = r"""
+SELECT id, CASE polarity WHEN 0 THEN 0.0 ELSE 1.0 END AS label, text
+FROM corpus WHERE polarity IN (0, 4)
+"""
+
+ID_SPLIT_SQL = r"""
+SELECT polarity, id, text,
+       CASE WHEN ('0x' || substr(md5('1234:' || CAST(id AS VARCHAR)), 1, 8))::UBIGINT % 10000 < 7000
+            THEN 'train' ELSE 'test' END AS side
+FROM corpus
+"""
+
+CLASS_BALANCE_SQL = r"""
+WITH id_pol AS (SELECT DISTINCT id, polarity FROM corpus),
+conflicted AS (SELECT id FROM id_pol GROUP BY id HAVING count(*) > 1),
+per_pol AS (
+  SELECT p.polarity, count(*) AS n_ids, count(c.id) AS n_conflicting
+  FROM id_pol p LEFT JOIN conflicted c USING (id) GROUP BY p.polarity),
+rows AS (SELECT polarity, count(*) AS n_rows FROM corpus GROUP BY polarity)
+SELECT r.polarity, r.n_rows, p.n_ids,
+       r.n_rows / sum(r.n_rows) OVER () AS share,
+       r.n_rows = max(r.n_rows) OVER () AS is_majority,
+       p.n_conflicting
+FROM rows r JOIN per_pol p USING (polarity)
+"""
+
+# A CSV field: double-quoted with "" for a quote, or unquoted without commas.
+CORPUS_LINES_SQL = r"""
+WITH m AS (
+  SELECT file_name, line_no,
+         regexp_extract(line, '^("(?:[^"]|"")*"|[^,"]*),("(?:[^"]|"")*"|[^,"]*),("(?:[^"]|"")*"|[^,"]*),("(?:[^"]|"")*"|[^,"]*),("(?:[^"]|"")*"|[^,"]*),("(?:[^"]|"")*"|[^,"]*)$',
+                        ['f1', 'f2', 'f3', 'f4', 'f5', 'f6']) AS f
+  FROM corpus_lines),
+u AS (
+  SELECT file_name, line_no,
+         list_transform([f.f1, f.f2, f.f3, f.f4, f.f5, f.f6],
+             lambda v: CASE WHEN starts_with(v, '"') THEN replace(v[2:-2], '""', '"') ELSE v END) AS v,
+         f.f1 <> '' OR f.f2 <> '' AS matched
+  FROM m)
+SELECT file_name, line_no, TRY_CAST(v[1] AS INTEGER) AS polarity, TRY_CAST(v[2] AS BIGINT) AS id,
+       v[3] AS date, v[4] AS query, v[5] AS user_name, v[6] AS text
+FROM u
+WHERE matched AND TRY_CAST(v[1] AS INTEGER) IS NOT NULL AND TRY_CAST(v[2] AS BIGINT) IS NOT NULL AND v[6] <> ''
+"""
+
+VOCABULARY_COUNTS_SQL = r"""
+WITH sw AS (SELECT list(lower(word)) AS words FROM stopwords),
+rows AS (
+  SELECT row_number() OVER () AS rid, polarity, id,
+         list_filter(regexp_extract_all(lower(replace(text, 'İ', 'i' || chr(775))), '[A-Za-z0-9_]+'), lambda t: NOT list_contains(sw.words, t)) AS terms
+  FROM corpus, sw),
+occ AS (SELECT rid, polarity, id, unnest(terms) AS term FROM rows),
+vocab AS (
+  SELECT term, CAST(row_number() OVER (ORDER BY n DESC, term) - 1 AS INTEGER) AS index
+  FROM (SELECT term, count(*) AS n FROM occ GROUP BY term)
+  QUALIFY row_number() OVER (ORDER BY n DESC, term) <= 3000)
+SELECT polarity, id, term, index, CAST(count(*) AS DOUBLE) AS count
+FROM occ JOIN vocab USING (term)
+GROUP BY rid, polarity, id, term, index
+"""

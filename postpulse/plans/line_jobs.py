@@ -111,3 +111,100 @@ def merge_archive(spark: SparkSession, folder: str, store: str | None = None) ->
     merge.merge_batch(spark, tweets, root)
     merge.merge_batch(spark, tweets, root)
     return merge.post_table_view(merge.read_post_table(spark, root))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# jobs above return; the tests compare each job with its statement.
+
+_CREATED_AT_UTC = r"""
+timezone('UTC', try_strptime(substr(line->>'$.created_at', 5), '%b %d %H:%M:%S %z %Y'))
+"""
+
+_LINE_REASONS = r"""
+parsed AS (
+  SELECT file_name, line_no, line,
+         CASE WHEN line IS NULL OR regexp_full_match(line, '\s*') THEN 'blank'
+              WHEN NOT json_valid(line) THEN 'malformed'
+              WHEN json_type(line) <> 'OBJECT' THEN 'not_object'
+              WHEN line->>'$.id_str' IS NULL THEN 'missing_id_str'
+              WHEN line->>'$.created_at' IS NULL THEN 'missing_created_at'
+              WHEN line->>'$.text' IS NULL THEN 'missing_text'
+              WHEN NOT regexp_full_match(line->>'$.created_at',
+                       '[A-Za-z]{3} [A-Za-z]{3} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}')
+                   OR """ + _CREATED_AT_UTC + r""" IS NULL THEN 'bad_created_at'
+         END AS reason
+  FROM raw_lines)
+"""
+
+_CLEANED = _LINE_REASONS + r""",
+sw AS (SELECT list(lower(word)) AS words FROM stopwords),
+kept AS (
+  SELECT file_name, line_no, line->>'$.id_str' AS id,
+         strftime(""" + _CREATED_AT_UTC + r""", '%d-%m-%Y-%H:%M') AS time_stamp,
+         array_to_string(list_filter(regexp_extract_all(line->>'$.text', '\S+'),
+             lambda w: NOT (starts_with(w, '@') OR contains(w, 'http') OR contains(w, 'www.'))), ' ') AS t
+  FROM parsed WHERE reason IS NULL),
+cleaned AS (
+  SELECT file_name, line_no, id, time_stamp,
+         array_to_string(list_filter(list_transform(list_filter(regexp_extract_all(t, '[A-Za-z0-9_]+'),
+                                     lambda r: r <> 'RT' AND NOT regexp_matches(r, '[0-9_]')), lambda r: lower(r)),
+                                     lambda r: NOT list_contains(sw.words, r)), ' ') AS tweet
+  FROM kept, sw)
+"""
+
+LINE_REASONS_SQL = r"""
+WITH """ + _LINE_REASONS + r"""
+SELECT file_name, line_no, reason FROM parsed
+"""
+
+BAD_LINE_COUNTS_SQL = r"""
+WITH """ + _LINE_REASONS + r"""
+SELECT file_name, count(*) AS n_lines, count(reason) AS n_bad FROM parsed GROUP BY ROLLUP (file_name)
+"""
+
+PARSED_POSTS_SQL = r"""
+SELECT file_name, line_no, TRY_CAST(line->>'$.id' AS BIGINT) AS id, line->>'$.id_str' AS id_str,
+       line->>'$.created_at' AS created_at,
+       CASE WHEN regexp_full_match(line->>'$.timestamp_ms', '[0-9]+')
+            THEN make_timestamp(CAST(line->>'$.timestamp_ms' AS BIGINT) * 1000) END AS post_time,
+       line->>'$.text' AS text, line->>'$.lang' AS lang, line->>'$.user.screen_name' AS screen_name,
+       coalesce(json_type(line, '$.retweeted_status') <> 'NULL', false) AS is_retweet
+FROM raw_lines
+WHERE NOT regexp_full_match(line, '\s*') AND json_valid(line) AND json_type(line) = 'OBJECT'
+"""
+
+FIRST_LINES_SQL = r"""
+WITH firsts AS (
+  SELECT file_name, line_no, line FROM raw_lines WHERE length(line) > 3
+  QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY line_no) = 1),
+typed AS (
+  SELECT *, NOT regexp_full_match(line, '\s*') AND json_valid(line) AND json_type(line) = 'OBJECT' AS is_object
+  FROM firsts)
+SELECT file_name, line_no,
+       CASE WHEN is_object THEN line->>'$.text' END AS text,
+       CASE WHEN is_object THEN line->>'$.timestamp_ms' END AS time_stamp_ms
+FROM typed
+"""
+
+CLEANED_RELATION_SQL = r"""
+WITH """ + _CLEANED + r"""
+SELECT file_name, line_no, id, time_stamp, tweet FROM cleaned
+"""
+
+CLEANED_ROWS_SQL = r"""
+WITH """ + _CLEANED + r"""
+SELECT id, time_stamp, tweet FROM cleaned
+"""
+
+CLEANED_ARFF_SQL = r"""
+WITH """ + _CLEANED + r""",
+header AS (
+  SELECT * FROM (VALUES (1, '@RELATION twitter'), (2, ''), (3, ''), (4, '@ATTRIBUTE id string'),
+                        (5, '@ATTRIBUTE time_stamp string'), (6, '@ATTRIBUTE tweet string'), (7, ''), (8, ''),
+                        (9, '@DATA'), (10, '')) h(line_no, line))
+SELECT CAST(line_no AS BIGINT) AS line_no, line FROM header
+UNION ALL
+SELECT CAST(10 + row_number() OVER (ORDER BY file_name, line_no) AS BIGINT) AS line_no,
+       id || ',' || time_stamp || ',''' || replace(replace(tweet, '\', '\\'), '''', '\''') || '''' AS line
+FROM cleaned
+"""

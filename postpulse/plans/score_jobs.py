@@ -129,3 +129,99 @@ def export_predictions_arff(spark: SparkSession, folder: str, path: str | None =
     lines = prediction_arff_lines(_scores(spark, folder))
     arff.write_arff(lines, path or f"{new_work_dir(spark, 'predictions-arff')}/predictions.arff")
     return lines
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# jobs above return; the tests compare each job with its statement.
+
+_DISTINCT_SCORED = r"""
+posts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY tweet_id) AS rn FROM scores) WHERE rn = 1),
+timed AS (SELECT *, CAST(time_stamp_ms AS BIGINT) AS ms,
+                 DATE '1970-01-01' + CAST(CAST(time_stamp_ms AS BIGINT) // 86400000 AS INTEGER) AS day
+          FROM posts WHERE regexp_full_match(time_stamp_ms, '[0-9]+'))
+"""
+
+_DAILY_SHARES = _DISTINCT_SCORED + r""",
+daily AS (SELECT day, count(*) AS n_posts, count(*) FILTER (WHERE prediction = 1.0) AS n_positive
+          FROM timed GROUP BY day),
+days AS (SELECT CAST(unnest(range(min(day), max(day) + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS day FROM daily),
+filled AS (SELECT d.day, coalesce(n_posts, 0) AS n_posts, coalesce(n_positive, 0) AS n_positive,
+                  CASE WHEN coalesce(n_posts, 0) > 0 THEN n_positive / n_posts END AS share
+           FROM days d LEFT JOIN daily USING (day)),
+changes AS (SELECT *, share - lag(share) OVER (ORDER BY day) AS change FROM filled)
+"""
+
+CHECKED_ACCURACY_SQL = r"""
+WITH """ + _DISTINCT_SCORED + r"""
+SELECT count(*) AS n, count(*) FILTER (WHERE prediction = label) AS n_correct,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE prediction = label) / count(*) END AS accuracy
+FROM posts WHERE label IS NOT NULL
+"""
+
+PER_CLASS_METRICS_SQL = r"""
+WITH """ + _DISTINCT_SCORED + r""",
+checked AS (SELECT * FROM posts WHERE label IS NOT NULL),
+c AS (
+  SELECT cls AS class,
+         count(*) FILTER (WHERE label = cls) AS n_label,
+         count(*) FILTER (WHERE prediction = cls) AS n_predicted,
+         count(*) FILTER (WHERE label = cls AND prediction = cls) AS n_correct
+  FROM (SELECT unnest([0.0, 1.0]) AS cls) k LEFT JOIN checked ON true
+  GROUP BY cls),
+m AS (SELECT *, CASE WHEN n_predicted > 0 THEN n_correct / n_predicted END AS precision,
+                CASE WHEN n_label > 0 THEN n_correct / n_label END AS recall FROM c)
+SELECT class, n_label, n_predicted, n_correct, precision, recall,
+       CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) END AS f1
+FROM m
+"""
+
+DAILY_POSITIVES_SQL = r"""
+WITH """ + _DAILY_SHARES + r"""
+SELECT day, n_posts, n_positive FROM filled
+"""
+
+HOURLY_POSITIVES_SQL = r"""
+WITH """ + _DISTINCT_SCORED + r"""
+SELECT make_timestamp((ms - ms % 3600000) * 1000) AS hour, count(*) AS n_posts,
+       count(*) FILTER (WHERE prediction = 1.0) AS n_positive
+FROM timed GROUP BY 1
+"""
+
+TIMELINE_SQL = r"""
+WITH """ + _DISTINCT_SCORED + r"""
+SELECT row_number() OVER (ORDER BY ms, tweet_id) AS seq, tweet_id,
+       make_timestamp(ms // 1000 * 1000000) AS post_time, prediction
+FROM timed
+"""
+
+NEGATIVITY_RANKING_SQL = r"""
+WITH """ + _DISTINCT_SCORED + r"""
+SELECT row_number() OVER (ORDER BY p_negative DESC, tweet_id) AS rank, tweet_id, p_negative, prediction, tweets
+FROM posts
+"""
+
+SHARE_PEAKS_SQL = r"""
+WITH """ + _DAILY_SHARES + r"""
+SELECT CAST(row_number() OVER (ORDER BY abs(round(change, 9)) DESC, day) AS INTEGER) AS rank,
+       day, n_posts, share, change
+FROM changes WHERE change IS NOT NULL
+QUALIFY rank <= 5
+"""
+
+NEGATIVE_PEAK_POSTS_SQL = r"""
+WITH """ + _DAILY_SHARES + r""",
+falls AS (SELECT day, CAST(row_number() OVER (ORDER BY round(change, 9), day) AS INTEGER) AS day_rank
+          FROM changes WHERE change < 0 QUALIFY day_rank <= 3)
+SELECT f.day_rank, t.day,
+       CAST(row_number() OVER (PARTITION BY t.day ORDER BY t.p_negative DESC, t.tweet_id) AS INTEGER) AS rank,
+       t.tweet_id, t.p_negative, t.tweets
+FROM timed t JOIN falls f USING (day)
+QUALIFY rank <= 10
+"""
+
+STORED_PREDICTIONS_SQL = r"""
+SELECT tweet_id, time_stamp_ms, tweets, label, prediction, p_negative, p_positive,
+       CASE WHEN regexp_full_match(time_stamp_ms, '[0-9]+')
+            THEN DATE '1970-01-01' + CAST(CAST(time_stamp_ms AS BIGINT) // 86400000 AS INTEGER) END AS day
+FROM scores
+"""
