@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from postpulse.sources.archive import SEARCH_FIELDS, searchable_text
 
 
-def matched_keywords(keywords: Sequence[str], fields: tuple[str, ...] = SEARCH_FIELDS) -> Column:
+def matched_keywords(keywords: Sequence[str], fields: tuple[str, ...] = SEARCH_FIELDS, post: Column | None = None) -> Column:
     """Sorted distinct lower-cased keywords found in a post's searchable text.
 
     Matching is a case-insensitive substring test; a keyword with a space
     matches only with that space. ``keywords`` is a small tracked list, so each
-    keyword becomes one ``contains`` inside generated code.
+    keyword becomes one ``contains`` inside generated code. ``post`` names a
+    struct holding the post's fields (default: top-level columns).
     """
-    hay = searchable_text(fields=fields)
+    hay = searchable_text(post, fields=fields)
     lowered = sorted({k.lower() for k in keywords if k})
     if not lowered:
         return F.array().cast("array<string>")

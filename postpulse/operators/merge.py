@@ -20,30 +20,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions import times
+from postpulse.session import list_names, path_exists
 
 TABLE_COLUMNS = ["id", "first_file", "last_file", "created_at", "text", "screen_name", "n_deliveries"]
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def _committed_versions(spark: SparkSession, root: str) -> list[int]:
-    fs, base = _fs(spark, f"{root}/versions")
-    if not fs.exists(base):
-        return []
     out = []
-    for status in fs.listStatus(base):
-        name = status.getPath().getName()
+    for name in list_names(spark, f"{root}/versions"):
         if not name.startswith("v"):
             continue
-        k = int(name[1:])
-        table_ok = fs.exists(_fs(spark, f"{root}/versions/{name}/table/_SUCCESS")[1])
-        files_ok = fs.exists(_fs(spark, f"{root}/versions/{name}/files/_SUCCESS")[1])
+        table_ok = path_exists(spark, f"{root}/versions/{name}/table/_SUCCESS")
+        files_ok = path_exists(spark, f"{root}/versions/{name}/files/_SUCCESS")
         if table_ok and files_ok:
-            out.append(k)
+            out.append(int(name[1:]))
     return sorted(out)
 
 

@@ -96,14 +96,15 @@ def nb_word2vec(spark: SparkSession, folder: str, size: int = 1000) -> DataFrame
     return _experiment(rows, mp.word2vec_nb(stopword_list(spark, folder), clean=True, size=size), 0.7)
 
 
-def _full_corpus_model(spark: SparkSession, folder: str):
+def corpus_model(spark: SparkSession, folder: str):
+    """Unigram TF-IDF Naive Bayes fitted on every negative and positive corpus row."""
     rows = labelled_rows(_corpus(spark, folder)).select("id", "label", "text")
     return mp.fit(mp.hashed_tfidf_nb(stopword_list(spark, folder)), rows)
 
 
 def naive_bayes_parameters(spark: SparkSession, folder: str) -> DataFrame:
     """Log priors (bucket -1) and per-bucket log likelihoods of the corpus model."""
-    model = _full_corpus_model(spark, folder)
+    model = corpus_model(spark, folder)
     pi, theta = mp.naive_bayes_log_probabilities(model)
     rows = []
     for c, prior in enumerate(pi):
@@ -119,12 +120,12 @@ def _score_tweets(model, tweets: DataFrame) -> DataFrame:
 
 def predict_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Every archived post scored by the Naive Bayes model fitted on the whole corpus."""
-    return _score_tweets(_full_corpus_model(spark, folder), table(spark, folder, "tweets"))
+    return _score_tweets(corpus_model(spark, folder), table(spark, folder, "tweets"))
 
 
 def persist_and_score(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Fit, save the whole pipeline, load it in a new session and score the archive with it."""
-    model = _full_corpus_model(spark, folder)
+    model = corpus_model(spark, folder)
     target = path or f"{new_work_dir(spark, 'model')}/nb-tfidf"
     mp.save_model(model, target)
     other = spark.newSession()
