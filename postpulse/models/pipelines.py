@@ -2,7 +2,7 @@
 
 A pipeline runs from raw text to prediction: optional cleaning, tokenizing,
 stop-word removal, optional n-grams, then hashed counts (``HashingTF``), a
-fixed vocabulary (``CountVectorizer``) or embeddings (``Word2Vec``), optional
+vocabulary (``CountVectorizer``) or embeddings (``Word2Vec``), optional
 IDF weights, and a classifier. The fitted ``PipelineModel`` holds every
 stage, so scoring loads one folder and refits nothing.
 
@@ -70,18 +70,6 @@ def hashed_tfidf_nb(
     return Pipeline(stages=stages)
 
 
-def count_vector_nb(stopwords: Sequence[str], clean: bool = False, vocab_size: int = NUM_FEATURES) -> Pipeline:
-    """Tokens → counts over the ``vocab_size`` most frequent terms → multinomial Naive Bayes.
-
-    ``CountVectorizer`` orders its vocabulary by count; ties between terms of
-    equal count are broken by term so the vocabulary is reproducible.
-    """
-    stages, terms = text_stages(stopwords, clean=clean)
-    stages.append(CountVectorizer(inputCol=terms, outputCol="features", vocabSize=vocab_size))
-    stages.append(NaiveBayes(featuresCol="features", labelCol="label", smoothing=1.0, modelType="multinomial"))
-    return Pipeline(stages=stages)
-
-
 def word2vec_nb(stopwords: Sequence[str], clean: bool = True, size: int = 1000, min_count: int = 0, seed: int = 42) -> Pipeline:
     """Word pairs → averaged ``Word2Vec`` embeddings → Gaussian Naive Bayes."""
     stages, terms = text_stages(stopwords, clean=clean, n=2)
@@ -115,8 +103,8 @@ def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
 
 
 def save_model(model: PipelineModel, path: str) -> str:
-    """Save a fitted pipeline with every stage."""
-    model.write().overwrite().save(path)
+    """Save a fitted pipeline with every stage into a new folder ``path``."""
+    model.write().save(path)
     return path
 
 

@@ -4,9 +4,10 @@ The table lives in a folder of numbered versions. A merge run takes the
 archive rows of files not yet recorded, reduces them to one row per id (a
 partial-then-final aggregate), full-outer-joins that with the current version
 and writes the next version together with the updated list of merged files.
-A version counts only once both parts are committed, so a run stopped half
-way leaves the previous version current, and re-running a batch whose files
-are already recorded changes nothing.
+Every run writes a new folder and nothing is deleted; a version counts only
+once both parts are committed, so a run stopped half way leaves the
+previous version current, and re-running a batch whose files are already
+recorded changes nothing.
 
 Per id the table keeps the first and last file (by arrival number after the
 last dot of the file name, then name), the first file's ``created_at``,
@@ -16,6 +17,8 @@ and sum, so the result does not depend on how files are grouped into runs.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,38 +28,44 @@ from postpulse.session import list_names, path_exists
 TABLE_COLUMNS = ["id", "first_file", "last_file", "created_at", "text", "screen_name", "n_deliveries"]
 
 
-def _committed_versions(spark: SparkSession, root: str) -> list[int]:
-    out = []
+def _current(spark: SparkSession, root: str) -> tuple[int, str | None]:
+    """(version number, folder) of the newest committed version; (0, None) when empty.
+
+    A version folder is ``v<k>-<attempt>``; it counts once both its table and
+    its file list are committed. Of two committed attempts of one version the
+    first by name is used.
+    """
+    best: tuple[int, str] | None = None
     for name in list_names(spark, f"{root}/versions"):
-        if not name.startswith("v"):
+        if not name.startswith("v") or "-" not in name:
             continue
-        table_ok = path_exists(spark, f"{root}/versions/{name}/table/_SUCCESS")
-        files_ok = path_exists(spark, f"{root}/versions/{name}/files/_SUCCESS")
-        if table_ok and files_ok:
-            out.append(int(name[1:]))
-    return sorted(out)
+        k = int(name[1:].split("-", 1)[0])
+        folder = f"{root}/versions/{name}"
+        if path_exists(spark, f"{folder}/table/_SUCCESS") and path_exists(spark, f"{folder}/files/_SUCCESS"):
+            if best is None or k > best[0]:
+                best = (k, folder)
+    return best if best is not None else (0, None)
 
 
 def current_version(spark: SparkSession, root: str) -> int:
     """The newest committed version, 0 when the table is empty."""
-    versions = _committed_versions(spark, root)
-    return versions[-1] if versions else 0
+    return _current(spark, root)[0]
 
 
 def read_post_table(spark: SparkSession, root: str) -> DataFrame:
     """The current post table (empty before the first merge)."""
-    k = current_version(spark, root)
-    if k == 0:
+    _, folder = _current(spark, root)
+    if folder is None:
         return spark.createDataFrame([], _state_schema())
-    return spark.read.parquet(f"{root}/versions/v{k}/table")
+    return spark.read.parquet(f"{folder}/table")
 
 
 def merged_files(spark: SparkSession, root: str) -> DataFrame:
     """Names of the files merged so far."""
-    k = current_version(spark, root)
-    if k == 0:
+    _, folder = _current(spark, root)
+    if folder is None:
         return spark.createDataFrame([], "file_name STRING")
-    return spark.read.parquet(f"{root}/versions/v{k}/files")
+    return spark.read.parquet(f"{folder}/files")
 
 
 def _state_schema() -> str:
@@ -95,9 +104,9 @@ def merge_batch(spark: SparkSession, tweets: DataFrame, root: str) -> int:
         F.greatest(F.col("s.last"), F.col("b.last")).alias("last"),
         (F.coalesce(F.col("s.n_deliveries"), F.lit(0)) + F.coalesce(F.col("b.n_deliveries"), F.lit(0))).alias("n_deliveries"),
     )
-    target = f"{root}/versions/v{k + 1}"
-    merged.write.mode("overwrite").parquet(f"{target}/table")
-    done.unionByName(new_files).write.mode("overwrite").parquet(f"{target}/files")
+    target = f"{root}/versions/v{k + 1}-{uuid.uuid4().hex}"
+    merged.write.mode("error").parquet(f"{target}/table")
+    done.unionByName(new_files).write.mode("error").parquet(f"{target}/files")
     return k + 1
 
 

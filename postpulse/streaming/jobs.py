@@ -28,7 +28,15 @@ from postpulse.operators import labeling
 from postpulse.operators.filters import matched_keywords
 from postpulse.session import list_names
 from postpulse.sources import archive
-from postpulse.streaming.landing import batch_writer, first_arrivals, read_batches, read_landing, run_available
+from postpulse.streaming.landing import (
+    batch_writer,
+    committed_attempt,
+    first_arrivals,
+    read_batches,
+    read_landing,
+    run_available,
+    write_attempt,
+)
 
 # Python tasks do not import this package: the code of its UDFs travels
 # with each task, so executors need no copy of the library installed.
@@ -283,11 +291,14 @@ def score_landing(spark: SparkSession, landing: str, out: str, checkpoint: str,
 def read_scored_daily(spark: SparkSession, out: str) -> DataFrame:
     """The latest per-day counts of :func:`score_landing`."""
     schema = "day DATE, n_posts BIGINT, n_positive BIGINT"
-    names = [n for n in list_names(spark, f"{out}/snapshots") if n.startswith("batch_id=")]
-    if not names:
-        return spark.createDataFrame([], schema)
-    last = max(int(n.split("=", 1)[1]) for n in names)
-    return spark.read.parquet(f"{out}/snapshots/batch_id={last}").select("day", "n_posts", "n_positive")
+    batches = sorted(
+        (int(n.split("=", 1)[1]) for n in list_names(spark, f"{out}/snapshots") if n.startswith("batch_id=")), reverse=True
+    )
+    for b in batches:
+        attempt = committed_attempt(spark, f"{out}/snapshots/batch_id={b}")
+        if attempt is not None:
+            return spark.read.schema(schema).parquet(attempt).select("day", "n_posts", "n_positive")
+    return spark.createDataFrame([], schema)
 
 
 # --- incremental logistic regression -------------------------------------
@@ -330,12 +341,17 @@ _GRADIENT_SCHEMA = "n BIGINT, right BIGINT, g_bias DOUBLE, idx ARRAY<INT>, g ARR
 
 def _load_weights(spark: SparkSession, root: str, before: int, num_weights: int) -> tuple[np.ndarray, int]:
     """Weights (intercept first) of the latest version before batch ``before``, and its step count."""
-    versions = [int(n.split("=", 1)[1]) for n in list_names(spark, root) if n.startswith("v=")]
-    earlier = [v for v in versions if v < before]
+    versions = sorted((int(n.split("=", 1)[1]) for n in list_names(spark, root) if n.startswith("v=")), reverse=True)
     w = np.zeros(num_weights + 1)
-    if not earlier:
+    attempt = None
+    for v in versions:
+        if v < before:
+            attempt = committed_attempt(spark, f"{root}/v={v}")
+            if attempt is not None:
+                break
+    if attempt is None:
         return w, 0
-    stored = spark.read.parquet(f"{root}/v={max(earlier)}").collect()
+    stored = spark.read.parquet(attempt).collect()
     steps = 0
     for r in stored:
         if r["index"] < 0:
@@ -348,7 +364,7 @@ def _load_weights(spark: SparkSession, root: str, before: int, num_weights: int)
 def _save_weights(spark: SparkSession, root: str, batch_id: int, w: np.ndarray, steps: int) -> None:
     nz = np.nonzero(w)[0]
     pdf = pd.DataFrame({"index": np.append(nz, -1).astype(np.int32), "weight": np.append(w[nz], float(steps))})
-    spark.createDataFrame(pdf, "index INT, weight DOUBLE").write.mode("overwrite").parquet(f"{root}/v={batch_id}")
+    write_attempt(spark.createDataFrame(pdf, "index INT, weight DOUBLE"), f"{root}/v={batch_id}")
 
 
 def train_logistic_stream(
@@ -377,8 +393,8 @@ def train_logistic_stream(
     gradient sums, as MLlib's own optimisers do. Labelling and features are
     computed once per micro-batch on the executors. After each micro-batch
     the weights are written as version ``v=<batch id>``; a replayed batch
-    starts from the version before it and overwrites its own, so it yields
-    the same weights.
+    starts from the version before it and writes its own again, so it
+    yields the same weights.
     """
     positive, negative = labeling.emoticon_lists(emoticons)
     terms_table = labeling.join_ready_terms(lexicon).persist()

@@ -6,14 +6,16 @@ and ``file_time``. Spark's file source picks new files up in modification
 time order and records in its checkpoint which files each micro-batch read,
 so a restarted query replays an unfinished batch with the same files.
 
-Outputs written from ``foreachBatch`` go to one folder per batch id and
-overwrite it, so replaying a batch rewrites the same rows instead of adding
-them again.
+Outputs written from ``foreachBatch`` go to a new attempt folder under
+their batch id and count only once committed; readers take one committed
+attempt per batch id, so a replayed batch never adds its rows twice and
+nothing written earlier has to be deleted.
 """
 
 from __future__ import annotations
 
 import sys
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -24,7 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from postpulse.session import list_names
+from postpulse.session import list_names, path_exists
 
 # Python tasks do not import this package: the code of its UDFs travels
 # with each task, so executors need no copy of the library installed.
@@ -55,20 +57,45 @@ def read_landing(spark: SparkSession, path: str, files_per_trigger: int | None =
     return reader.parquet(path)
 
 
+def write_attempt(df: DataFrame, folder: str, fmt: str = "parquet") -> str:
+    """Write ``df`` to a new attempt folder under ``folder``; Spark marks it committed when done."""
+    target = f"{folder}/attempt={uuid.uuid4().hex}"
+    df.write.mode("error").format(fmt).save(target)
+    return target
+
+
+def committed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """One committed attempt under ``folder`` (the first by name), or None."""
+    for name in list_names(spark, folder):
+        if name.startswith("attempt=") and path_exists(spark, f"{folder}/{name}/_SUCCESS"):
+            return f"{folder}/{name}"
+    return None
+
+
 def batch_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` writer: batch ``n`` goes to ``path/batch_id=n``, overwritten on replay."""
+    """A ``foreachBatch`` writer: batch ``n`` goes to a new attempt under ``path/batch_id=n``."""
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").format(fmt).save(f"{path}/batch_id={batch_id}")
+        write_attempt(df, f"{path}/batch_id={batch_id}", fmt)
 
     return write
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
-    """Everything written by :func:`batch_writer`, with its ``batch_id`` column."""
-    if not any(n.startswith("batch_id=") for n in list_names(spark, path)):
+    """Everything written by :func:`batch_writer`, one committed attempt per batch, with ``batch_id``."""
+    chosen = []
+    for name in list_names(spark, path):
+        if name.startswith("batch_id="):
+            attempt = committed_attempt(spark, f"{path}/{name}")
+            if attempt is not None:
+                chosen.append((int(name.split("=", 1)[1]), attempt))
+    if not chosen:
         return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("int"))
-    return spark.read.option("basePath", path).parquet(path)
+    parts = [spark.read.schema(schema).parquet(p).withColumn("batch_id", F.lit(b)) for b, p in chosen]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def run_available(query: StreamingQuery) -> None:
