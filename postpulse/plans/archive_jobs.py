@@ -190,6 +190,25 @@ def top_terms_by_day(spark: SparkSession, folder: str, k: int = 10) -> DataFrame
     return top.select("day", "rank", "term", "n")
 
 
+def top_hashtags_by_day(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` hashtags carried by the most distinct posts each UTC day, ties by hashtag.
+
+    A hashtag is ``#`` followed by a run of ASCII letters, digits and
+    underscore, lower-cased; a post counts once per hashtag. Counting is a
+    partial-then-final aggregate per (day, hashtag) and each day's top ``k``
+    are cut per task before the final shuffle.
+    """
+    posts = _dated_posts(spark, folder, ["text"]).where(F.col("text").isNotNull())
+    tags = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit("#([A-Za-z0-9_]+)"), 1), F.lower))
+    counts = (
+        posts.select("day", F.explode(tags).alias("hashtag"))
+        .groupBy("day", "hashtag")
+        .agg(F.count(F.lit(1)).alias("n_posts"))
+    )
+    top = ranking.top_n_per_group(counts, "day", [F.col("n_posts").desc(), F.col("hashtag").asc()], k)
+    return top.select("day", "rank", "hashtag", "n_posts")
+
+
 def approx_top_terms_by_day(spark: SparkSession, folder: str, support: float = 0.01, error: float = 0.001) -> DataFrame:
     """Terms above ``support`` of a day's term occurrences, with counts within ``error``."""
     return heavy_hitters_by_day(_day_terms(spark, folder), support=support, error=error)
@@ -429,3 +448,15 @@ SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY n DESC, term) AS I
 FROM counts
 QUALIFY rank <= 10
 """
+
+TOP_DAY_HASHTAGS_SQL = r"""
+WITH """ + _DATED_FIRST + r""",
+tags AS (
+  SELECT day, unnest(list_distinct(list_transform(regexp_extract_all(text, '#([A-Za-z0-9_]+)', 1),
+                                                  lambda t: lower(t)))) AS hashtag
+  FROM first WHERE text IS NOT NULL),
+counts AS (SELECT day, hashtag, count(*) AS n_posts FROM tags GROUP BY day, hashtag)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY n_posts DESC, hashtag) AS INTEGER) AS rank, hashtag, n_posts
+FROM counts
+QUALIFY rank <= 10
+"""

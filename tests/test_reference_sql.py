@@ -44,6 +44,7 @@ CASES = [
     (aj.lexicon_daily_sentiment, aj.LEXICON_DAILY_SQL),
     (aj.retweet_share_by_day, aj.RETWEET_SHARE_SQL),
     (aj.top_terms_by_day, aj.TOP_DAY_TERMS_SQL),
+    (aj.top_hashtags_by_day, aj.TOP_DAY_HASHTAGS_SQL),
     (sj.accuracy_report, sj.CHECKED_ACCURACY_SQL),
     (sj.class_metrics_report, sj.PER_CLASS_METRICS_SQL),
     (sj.daily_sentiment_report, sj.DAILY_POSITIVES_SQL),
