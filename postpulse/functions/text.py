@@ -2,9 +2,10 @@
 
 Everything here maps Columns to Columns with built-in Spark SQL functions, so
 the work stays inside the JVM and Catalyst can fuse it into the scan's stage.
-Two cleaners exist because the archive export and the classifier training
-were cleaned differently; each has a ``literal`` form that keeps the quirks
-of the original scripts and a default form that does what they meant.
+Two cleaners exist because archive exports and classifier training are
+cleaned differently. Each also has a ``literal`` form that reproduces the
+quirks of an older cleaner, so data cleaned that way can be rebuilt exactly;
+the default form does what that cleaner was meant to do.
 """
 
 from __future__ import annotations
@@ -79,7 +80,7 @@ def clean_training_text(text: Column | str, literal: bool = False) -> Column:
 
     Default: a link becomes ``URL``; else an @- or #-word is dropped; else
     ``. , ;`` are deleted and ``'t`` is expanded. With ``literal=True`` the
-    link test only applies to @- and #-words, as the original script did, so
+    link test only applies to @- and #-words, as the older cleaner did, so
     ordinary links just lose their dots.
     """
     drop = F.lit(None).cast("string")
@@ -135,7 +136,7 @@ def clean_export_text(text: Column | str, stopwords: Sequence[str], literal: boo
 
     Default: mentions and links are removed before splitting, hashtags keep
     their words, and the tokens are joined by single spaces. With
-    ``literal=True`` it splits first, as the original program did, so handle
+    ``literal=True`` it splits first, as the older export did, so handle
     and link words survive and non-empty output ends in a space.
     """
     if not literal:

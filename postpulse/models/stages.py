@@ -22,7 +22,7 @@ from postpulse.functions import text as tx
 class TrainingCleaner(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
     """Applies the training cleaner (links to URL, no @/# words, no . , ;, 't to not)."""
 
-    literal = Param(Params._dummy(), "literal", "keep the original link quirk", typeConverter=TypeConverters.toBoolean)
+    literal = Param(Params._dummy(), "literal", "keep the link quirk of the older cleaner", typeConverter=TypeConverters.toBoolean)
 
     @keyword_only
     def __init__(self, inputCol: str = "text", outputCol: str = "clean_text", literal: bool = False):

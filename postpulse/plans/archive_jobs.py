@@ -37,7 +37,7 @@ def clean_export_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_export_archive_literal(spark: SparkSession, folder: str) -> DataFrame:
-    """Post text through the archive cleaner as originally written."""
+    """Post text through the archive cleaner in its literal form (older quirks kept)."""
     stop = stopword_list(spark, folder)
     return _with_text(spark, folder).select("id", "file_name", tx.clean_export_text(F.col("text"), stop, literal=True).alias("out"))
 

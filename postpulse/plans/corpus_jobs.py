@@ -57,7 +57,7 @@ def clean_training_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_training_corpus_literal(spark: SparkSession, folder: str) -> DataFrame:
-    """Corpus text through the training cleaner as originally written."""
+    """Corpus text through the training cleaner in its literal form (older link quirk kept)."""
     return _text_job(spark, folder, lambda c: tx.clean_training_text(c, literal=True))
 
 

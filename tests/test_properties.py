@@ -97,7 +97,7 @@ def test_tf_idf_brute_force(spark, sf001):
     assert_same_rows(cj.tf_idf_weights(spark, sf001).collect(), expected, digits=6)
 
 
-def _nb_reference(folder: str):
+def _nb_by_formula(folder: str):
     rows = [(p, i, terms) for p, i, terms in _corpus_terms(folder) if p in (0, 4)]
     n = len(rows)
     counts = [(0 if p == 0 else 1, Counter(term_bucket(t, 3000) for t in terms)) for p, _, terms in rows]
@@ -115,14 +115,14 @@ def _nb_reference(folder: str):
 
 
 def test_train_naive_bayes_matches_formulas(spark, sf001):
-    prior, like, _ = _nb_reference(sf001)
+    prior, like, _ = _nb_by_formula(sf001)
     expected = [(float(c), -1, prior[c]) for c in range(2)]
     expected += [(float(c), j, like[c, j]) for c in range(2) for j in range(3000)]
     assert_same_rows(mj.naive_bayes_parameters(spark, sf001).collect(), expected, digits=6)
 
 
 def test_predict_sentiment_matches_formulas(spark, sf001):
-    prior, like, idf = _nb_reference(sf001)
+    prior, like, idf = _nb_by_formula(sf001)
     con = duck(sf001)
     stop = {w for (w,) in con.execute("SELECT lower(word) FROM stopwords").fetchall()}
     expected = []
