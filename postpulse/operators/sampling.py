@@ -43,7 +43,7 @@ def fold_of(key: Column, k: int = 10, seed: int = 7) -> Column:
     return F.pmod(seeded_hash(f"fold{seed}", key), F.lit(k)).cast("int")
 
 
-def sample_exact(df: DataFrame, n: int = 40_000, seed: int = 34245, buckets: int = 64) -> DataFrame:
+def sample_exact(df: DataFrame, n: int = 40_000, seed: int = 34245, buckets: int = 4096) -> DataFrame:
     """Exactly ``n`` rows drawn uniformly with replacement, reproducibly.
 
     Identical rows are first collapsed with their multiplicity, so a row
@@ -53,7 +53,9 @@ def sample_exact(df: DataFrame, n: int = 40_000, seed: int = 34245, buckets: int
     per bucket), and a running sum inside the bucket. Draw ``j`` is the point
     ``u_j = hash(seed, j) mod N``; the row whose interval holds ``u_j`` is found
     by an equi-join on fixed-width blocks of the line, each interval listing
-    the blocks it touches. Every step is partitioned; nothing is collected.
+    the blocks it touches. Every step is partitioned; only the row count
+    reaches the driver. ``buckets`` sets the parallelism of the running sums
+    and the size of the (broadcast) bucket-offset table.
     """
     if n < 0:
         raise ValueError("n must be non-negative")
