@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import sys
 import uuid
+import warnings
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -108,6 +109,9 @@ def run_available(query: StreamingQuery) -> None:
 
 def _earliest(order: tuple[str, ...]):
     def pick(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        # Most keys emit nothing, and pandas warns each time such empty
+        # outputs are concatenated; that is expected here.
+        warnings.filterwarnings("ignore", category=FutureWarning, message=".*concatenation with empty or all-NA.*")
         best = None
         for pdf in batches:
             if state.exists or pdf.empty:
