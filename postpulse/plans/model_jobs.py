@@ -20,7 +20,7 @@ from postpulse.functions import times
 from postpulse.models import pipelines as mp
 from postpulse.models.stages import AsciiTokenizer
 from postpulse.operators import dedupe, labeling, ranking, series
-from postpulse.operators.sampling import fold_of, split_side
+from postpulse.operators.sampling import fold_of, sample_exact, split_side
 from postpulse.plans.common import labelled_rows, replace_rule_list, stopword_list, table
 from postpulse.plans.corpus_jobs import top_terms_vocabulary
 from postpulse.session import new_work_dir
@@ -31,10 +31,17 @@ def _corpus(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "corpus")
 
 
-def _experiment(rows: DataFrame, pipeline: Pipeline, train: float, seed: int = 1234) -> DataFrame:
-    """Fit on the train side of an id split, score the test side; one summary row."""
+def _experiment(rows: DataFrame, pipeline: Pipeline, train: float, seed: int = 1234, sample: int | None = None) -> DataFrame:
+    """Fit on the train side of an id split, score the test side; one summary row.
+
+    With ``sample`` the model is fitted on exactly that many rows drawn with
+    replacement from the train side (the test side is never sampled from).
+    """
     sided = rows.withColumn("side", split_side(F.col("id"), train, seed)).persist()
-    model = mp.fit(pipeline, sided.where(F.col("side") == "train"))
+    fit_rows = sided.where(F.col("side") == "train")
+    if sample is not None:
+        fit_rows = sample_exact(fit_rows, sample)
+    model = mp.fit(pipeline, fit_rows)
     tested = model.transform(sided.where(F.col("side") == "test")).select("side", "label", "prediction")
     trained = sided.where(F.col("side") == "train").select("side", "label", F.lit(None).cast("double").alias("prediction"))
     is_test = F.col("side") == "test"
@@ -59,10 +66,14 @@ def _eligible(spark: SparkSession, folder: str, min_clean_chars: int | None = No
     return rows
 
 
-def nb_unigram_tfidf(spark: SparkSession, folder: str) -> DataFrame:
-    """Hold-out accuracy of cleaned unigram TF-IDF Naive Bayes, 70/30 by id."""
+def nb_unigram_tfidf(spark: SparkSession, folder: str, sample: int | None = None) -> DataFrame:
+    """Hold-out accuracy of cleaned unigram TF-IDF Naive Bayes, 70/30 by id.
+
+    ``sample`` (for example 40,000) fits on a with-replacement sample of the
+    train side instead of all of it.
+    """
     rows = _eligible(spark, folder, min_clean_chars=2)
-    return _experiment(rows, mp.hashed_tfidf_nb(stopword_list(spark, folder), clean=True), 0.7)
+    return _experiment(rows, mp.hashed_tfidf_nb(stopword_list(spark, folder), clean=True), 0.7, sample=sample)
 
 
 def nb_bigram_tfidf(spark: SparkSession, folder: str) -> DataFrame:
