@@ -428,10 +428,18 @@ def train_logistic_stream(
             F.when(label == "pos", 1.0).when(label == "neg", 0.0).alias("y"),
             bucket_counts(tokens, num_weights).alias("features"),
         ).persist()
-        per_file = {r["file_name"]: r["n"] for r in feats.groupBy("file_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+        per_file = {
+            r["file_name"]: (r["n"], r["n_y"])
+            for r in feats.groupBy("file_name").agg(F.count(F.lit(1)).alias("n"), F.count("y").alias("n_y")).collect()
+        }
         w, steps = _load_weights(spark, weights_root, batch_id, num_weights)
         summary = []
         for name in files:
+            n_posts, n_y = per_file.get(name, (0, 0))
+            if n_y == 0:
+                steps += 1
+                summary.append((steps, name, int(n_posts), 0, 0))
+                continue
             weights_bc = sc.broadcast(w)
             parts = feats.where(F.col("file_name") == name).mapInPandas(_gradient_sums(num_weights, weights_bc), _GRADIENT_SCHEMA).collect()
             weights_bc.unpersist()
@@ -447,7 +455,7 @@ def train_logistic_stream(
                 w[0] -= learning_rate * g_bias
             if not np.isfinite(w).all():
                 raise ValueError("weights diverged")
-            summary.append((steps, name, int(per_file.get(name, 0)), n, right))
+            summary.append((steps, name, int(n_posts), n, right))
         _save_weights(spark, weights_root, batch_id, w, steps)
         schema = "batch_no BIGINT, file_name STRING, n_posts BIGINT, n_labelled BIGINT, n_correct BIGINT"
         summary_writer(spark.createDataFrame(summary, schema), batch_id)
