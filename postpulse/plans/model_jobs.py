@@ -23,7 +23,7 @@ from postpulse.operators import dedupe, labeling, ranking, series
 from postpulse.operators.sampling import fold_of, sample_exact, split_side
 from postpulse.plans.common import labelled_rows, replace_rule_list, stopword_list, table
 from postpulse.plans.corpus_jobs import top_terms_vocabulary
-from postpulse.session import new_work_dir
+from postpulse.session import checkpoint_root, new_work_dir
 from postpulse.sources import archive, arff, corpus as corpus_src, predictions
 
 
@@ -34,6 +34,9 @@ def _corpus(spark: SparkSession, folder: str) -> DataFrame:
 def _experiment(rows: DataFrame, pipeline: Pipeline, train: float, seed: int = 1234, sample: int | None = None) -> DataFrame:
     """Fit on the train side of an id split, score the test side; one summary row.
 
+    The summary is four scalars, computed here so the cached split can be
+    released before returning.
+
     With ``sample`` the model is fitted on exactly that many rows drawn with
     replacement from the train side (the test side is never sampled from).
     """
@@ -50,12 +53,12 @@ def _experiment(rows: DataFrame, pipeline: Pipeline, train: float, seed: int = 1
         F.count_if(~is_test).alias("n_train"),
         F.count_if(is_test).alias("n_test"),
         F.count_if(is_test & (F.col("prediction") == F.col("label"))).alias("_right"),
-    )
-    return summary.select(
-        "n_rows",
-        "n_train",
-        "n_test",
-        F.try_divide(F.col("_right").cast("double"), F.col("n_test")).alias("accuracy"),
+    ).first()
+    sided.unpersist()
+    accuracy = summary["_right"] / summary["n_test"] if summary["n_test"] else None
+    return rows.sparkSession.createDataFrame(
+        [(summary["n_rows"], summary["n_train"], summary["n_test"], accuracy)],
+        "n_rows BIGINT, n_train BIGINT, n_test BIGINT, accuracy DOUBLE",
     )
 
 
@@ -149,7 +152,8 @@ def cross_validate(spark: SparkSession, folder: str, k: int = 10, seed: int = 7)
     """Pooled held-out predictions of k-fold unigram TF-IDF Naive Bayes.
 
     Token counts do not depend on the fold, so they are hashed once and
-    cached; each fold refits only the IDF weights and the classifier.
+    cached; each fold refits only the IDF weights and the classifier. The
+    pooled predictions are checkpointed, then the cache is released.
     """
     stop = stopword_list(spark, folder)
     rows = labelled_rows(_corpus(spark, folder)).withColumn("fold", fold_of(F.col("id"), k, seed))
@@ -173,7 +177,10 @@ def cross_validate(spark: SparkSession, folder: str, k: int = 10, seed: int = 7)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    checkpoint_root(spark)
+    pooled = out.checkpoint(eager=True)
+    tf.unpersist()
+    return pooled
 
 
 def word2vec_vectors(spark: SparkSession, folder: str, size: int = 1000, min_count: int = 0) -> DataFrame:

@@ -243,7 +243,10 @@ def lexicon_daily_stream(spark: SparkSession, landing: str, out: str, checkpoint
         partial_writer(partial, batch_id)
 
     query = firsts.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    run_available(query)
+    try:
+        run_available(query)
+    finally:
+        terms.unpersist()
 
 
 def read_lexicon_daily(spark: SparkSession, out: str) -> DataFrame:
@@ -463,7 +466,10 @@ def train_logistic_stream(
         batch.unpersist()
 
     query = lines.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    run_available(query)
+    try:
+        run_available(query)
+    finally:
+        terms_table.unpersist()
 
 
 def read_training_summary(spark: SparkSession, out: str) -> DataFrame:
