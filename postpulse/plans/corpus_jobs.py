@@ -307,3 +307,69 @@ SELECT polarity, id, term, index, CAST(count(*) AS DOUBLE) AS count
 FROM occ JOIN vocab USING (term)
 GROUP BY rid, polarity, id, term, index
 """
+
+# The HashingTF bucket of each term in a CTE named ``vocab(term)``: MurmurHash3
+# (x86, 32-bit, seed 42) over the term's bytes, read as a signed integer,
+# non-negative modulo 3,000. Terms are ASCII word runs, so a byte is ascii().
+# Arithmetic is on UBIGINT masked to 32 bits (4294967295); the constants are
+# the hash's published multipliers and offsets in decimal: c1 = 3432918353,
+# c2 = 461845907, n = 3864292196, f1 = 2246822507, f2 = 3266489909.
+_MIX_K = (
+    "((((((k * 3432918353::UBIGINT) & 4294967295::UBIGINT) << 15) | "
+    "(((k * 3432918353::UBIGINT) & 4294967295::UBIGINT) >> 17)) & 4294967295::UBIGINT) "
+    "* 461845907::UBIGINT) & 4294967295::UBIGINT"
+)
+TERM_BUCKET_CTES = r"""
+term_bytes AS (
+  SELECT term, length(term) AS n, list_transform(string_split(term, ''), lambda c: ascii(c)::UBIGINT) AS b FROM vocab),
+term_blocks AS (
+  SELECT term, n,
+         list_reduce(list_transform(range(0, n // 4),
+                                    lambda i: b[4 * i + 1] | (b[4 * i + 2] << 8) | (b[4 * i + 3] << 16) | (b[4 * i + 4] << 24)),
+                     lambda h, k: ((((xor(h, """ + _MIX_K + r""") << 13) | (xor(h, """ + _MIX_K + r""") >> 19))
+                                     & 4294967295::UBIGINT) * 5::UBIGINT + 3864292196::UBIGINT) & 4294967295::UBIGINT,
+                     42::UBIGINT) AS h,
+         list_reduce(list_transform(range(0, n % 4), lambda j: b[4 * (n // 4) + j + 1] << (8 * j)),
+                     lambda a, x: a | x, 0::UBIGINT) AS k
+  FROM term_bytes),
+term_tail AS (
+  SELECT term, n, CASE WHEN n % 4 > 0 THEN xor(h, """ + _MIX_K + r""") ELSE h END AS h FROM term_blocks),
+term_fin1 AS (SELECT term, xor(xor(h, n::UBIGINT), xor(h, n::UBIGINT) >> 16) AS h FROM term_tail),
+term_fin2 AS (SELECT term, (h * 2246822507::UBIGINT) & 4294967295::UBIGINT AS h FROM term_fin1),
+term_fin3 AS (SELECT term, xor(h, h >> 13) AS h FROM term_fin2),
+term_fin4 AS (SELECT term, (h * 3266489909::UBIGINT) & 4294967295::UBIGINT AS h FROM term_fin3),
+term_fin5 AS (SELECT term, xor(h, h >> 16) AS h FROM term_fin4),
+term_bucket AS (
+  SELECT term,
+         CAST(((CAST(h AS BIGINT) - CASE WHEN h >= 2147483648 THEN 4294967296 ELSE 0 END) % 3000 + 3000) % 3000 AS INTEGER)
+           AS bucket
+  FROM term_fin5)
+"""
+
+_CORPUS_OCCURRENCES = r"""
+sw AS (SELECT list(lower(word)) AS words FROM stopwords),
+rows AS (
+  SELECT row_number() OVER () AS rid, polarity, id,
+         list_filter(regexp_extract_all(lower(replace(text, 'İ', 'i' || chr(775))), '[A-Za-z0-9_]+'),
+                     lambda t: NOT list_contains(sw.words, t)) AS terms
+  FROM corpus, sw),
+occ AS (SELECT rid, polarity, id, unnest(terms) AS term FROM rows),
+vocab AS (SELECT DISTINCT term FROM occ),
+""" + TERM_BUCKET_CTES + r""",
+counts AS (
+  SELECT rid, polarity, id, bucket, CAST(count(*) AS DOUBLE) AS count
+  FROM occ JOIN term_bucket USING (term) GROUP BY rid, polarity, id, bucket)
+"""
+
+HASHED_COUNTS_SQL = r"""
+WITH """ + _CORPUS_OCCURRENCES + r"""
+SELECT polarity, id, bucket, count FROM counts
+"""
+
+TF_IDF_WEIGHTS_SQL = r"""
+WITH """ + _CORPUS_OCCURRENCES + r""",
+doc_freq AS (SELECT bucket, count(*) AS df FROM counts GROUP BY bucket),
+total AS (SELECT count(*) AS n FROM corpus)
+SELECT polarity, id, bucket, count * ln((total.n + 1) / (df + 1)) AS weight
+FROM counts JOIN doc_freq USING (bucket), total
+"""

@@ -22,7 +22,7 @@ from postpulse.models.stages import AsciiTokenizer
 from postpulse.operators import dedupe, labeling, ranking, series
 from postpulse.operators.sampling import fold_of, sample_exact, split_side
 from postpulse.plans.common import labelled_rows, replace_rule_list, stopword_list, table
-from postpulse.plans.corpus_jobs import top_terms_vocabulary
+from postpulse.plans.corpus_jobs import TERM_BUCKET_CTES, top_terms_vocabulary
 from postpulse.session import checkpoint_root, new_work_dir
 from postpulse.sources import archive, arff, corpus as corpus_src, predictions
 
@@ -277,3 +277,63 @@ def weak_label_and_rank(spark: SparkSession, folder: str, work: str | None = Non
     arff.write_arff(arff.arff_lines(lines, [F.col("rank").asc()], header), f"{out}/predictions.arff")
     return result
 
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# corpus Naive Bayes model learns and predicts, from its formulas: TF-IDF
+# x = count * ln((N + 1) / (df + 1)); log prior ln((n_c + 1) / (N + 2));
+# log likelihood ln((s[c,j] + 1) / (sum_j s[c,j] + 3000)).
+
+_NB_MODEL = r"""
+sw AS (SELECT list(lower(word)) AS words FROM stopwords),
+rows AS (
+  SELECT row_number() OVER () AS rid, CASE polarity WHEN 0 THEN 0 ELSE 1 END AS c,
+         list_filter(regexp_extract_all(lower(replace(text, 'İ', 'i' || chr(775))), '[A-Za-z0-9_]+'),
+                     lambda t: NOT list_contains(sw.words, t)) AS terms
+  FROM corpus, sw WHERE polarity IN (0, 4)),
+occ AS (SELECT rid, c, unnest(terms) AS term FROM rows),
+posts AS (
+  SELECT row_number() OVER () AS tid, id, file_name,
+         list_filter(regexp_extract_all(lower(replace(text, 'İ', 'i' || chr(775))), '[A-Za-z0-9_]+'),
+                     lambda t: NOT list_contains(sw.words, t)) AS terms
+  FROM tweets, sw WHERE text IS NOT NULL),
+post_occ AS (SELECT tid, unnest(terms) AS term FROM posts),
+vocab AS (SELECT term FROM occ UNION SELECT term FROM post_occ),
+""" + TERM_BUCKET_CTES + r""",
+counts AS (SELECT rid, c, bucket, CAST(count(*) AS DOUBLE) AS cnt FROM occ JOIN term_bucket USING (term) GROUP BY rid, c, bucket),
+n_rows AS (SELECT count(*) AS n FROM rows),
+doc_freq AS (SELECT bucket, count(*) AS df FROM counts GROUP BY bucket),
+all_buckets AS (SELECT CAST(unnest(range(0, 3000)) AS INTEGER) AS bucket),
+idf AS (SELECT a.bucket, ln((n_rows.n + 1) / (coalesce(d.df, 0) + 1)) AS w
+        FROM all_buckets a LEFT JOIN doc_freq d USING (bucket), n_rows),
+sums AS (SELECT c, bucket, sum(cnt * w) AS s FROM counts JOIN idf USING (bucket) GROUP BY c, bucket),
+grid AS (SELECT k.c, a.bucket FROM (SELECT unnest([0, 1]) AS c) k, all_buckets a),
+filled AS (SELECT g.c, g.bucket, coalesce(s.s, 0) AS s FROM grid g LEFT JOIN sums s USING (c, bucket)),
+totals AS (SELECT c, sum(s) AS t FROM filled GROUP BY c),
+likelihood AS (SELECT c, bucket, ln((s + 1) / (t + 3000)) AS lp FROM filled JOIN totals USING (c)),
+priors AS (SELECT c, ln((count(*) + 1) / (max(n_rows.n) + 2)) AS lp FROM rows, n_rows GROUP BY c)
+"""
+
+NB_LOG_PROBABILITIES_SQL = r"""
+WITH """ + _NB_MODEL + r"""
+SELECT CAST(c AS DOUBLE) AS class, bucket, lp AS log_prob FROM likelihood
+UNION ALL
+SELECT CAST(c AS DOUBLE) AS class, -1 AS bucket, lp AS log_prob FROM priors
+"""
+
+NB_ARCHIVE_SCORES_SQL = r"""
+WITH """ + _NB_MODEL + r""",
+post_counts AS (SELECT tid, bucket, CAST(count(*) AS DOUBLE) AS cnt FROM post_occ JOIN term_bucket USING (term) GROUP BY tid, bucket),
+dots AS (
+  SELECT p.tid, l.c, sum(p.cnt * i.w * l.lp) AS dot
+  FROM post_counts p JOIN idf i USING (bucket) JOIN likelihood l USING (bucket) GROUP BY p.tid, l.c),
+scored AS (
+  SELECT posts.tid, posts.id, posts.file_name, pr.c, pr.lp + coalesce(d.dot, 0) AS score
+  FROM posts CROSS JOIN priors pr LEFT JOIN dots d ON d.tid = posts.tid AND d.c = pr.c),
+pairs AS (
+  SELECT tid, any_value(id) AS id, any_value(file_name) AS file_name,
+         max(score) FILTER (WHERE c = 0) AS s0, max(score) FILTER (WHERE c = 1) AS s1
+  FROM scored GROUP BY tid)
+SELECT id, file_name, CASE WHEN s1 > s0 THEN 1.0 ELSE 0.0 END AS prediction, 1 / (1 + exp(s0 - s1)) AS p_positive
+FROM pairs
+"""

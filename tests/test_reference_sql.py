@@ -8,6 +8,7 @@ from conftest import assert_same_rows, duck
 from postpulse.plans import archive_jobs as aj
 from postpulse.plans import corpus_jobs as cj
 from postpulse.plans import line_jobs as lj
+from postpulse.plans import model_jobs as mj
 from postpulse.plans import score_jobs as sj
 
 CASES = [
@@ -26,6 +27,10 @@ CASES = [
     (cj.corpus_class_balance, cj.CLASS_BALANCE_SQL),
     (cj.read_corpus_lines, cj.CORPUS_LINES_SQL),
     (cj.vocabulary_counts, cj.VOCABULARY_COUNTS_SQL),
+    (cj.hashed_term_counts, cj.HASHED_COUNTS_SQL),
+    (cj.tf_idf_weights, cj.TF_IDF_WEIGHTS_SQL),
+    (mj.naive_bayes_parameters, mj.NB_LOG_PROBABILITIES_SQL),
+    (mj.predict_archive, mj.NB_ARCHIVE_SCORES_SQL),
     (aj.keep_alpha_tokens_archive, aj.ALPHA_TOKENS_SQL),
     (aj.clean_export_archive, aj.EXPORT_CLEANED_SQL),
     (aj.clean_export_archive_literal, aj.EXPORT_CLEANED_LITERAL_SQL),
