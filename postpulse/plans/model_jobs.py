@@ -284,22 +284,35 @@ def weak_label_and_rank(spark: SparkSession, folder: str, work: str | None = Non
 # x = count * ln((N + 1) / (df + 1)); log prior ln((n_c + 1) / (N + 2));
 # log likelihood ln((s[c,j] + 1) / (sum_j s[c,j] + 3000)).
 
-_NB_MODEL = r"""
-sw AS (SELECT list(lower(word)) AS words FROM stopwords),
-rows AS (
-  SELECT row_number() OVER () AS rid, CASE polarity WHEN 0 THEN 0 ELSE 1 END AS c,
-         list_filter(regexp_extract_all(lower(replace(text, 'İ', 'i' || chr(775))), '[A-Za-z0-9_]+'),
-                     lambda t: NOT list_contains(sw.words, t)) AS terms
-  FROM corpus, sw WHERE polarity IN (0, 4)),
-occ AS (SELECT rid, c, unnest(terms) AS term FROM rows),
-posts AS (
-  SELECT row_number() OVER () AS tid, id, file_name,
-         list_filter(regexp_extract_all(lower(replace(text, 'İ', 'i' || chr(775))), '[A-Za-z0-9_]+'),
-                     lambda t: NOT list_contains(sw.words, t)) AS terms
-  FROM tweets, sw WHERE text IS NOT NULL),
-post_occ AS (SELECT tid, unnest(terms) AS term FROM posts),
-vocab AS (SELECT term FROM occ UNION SELECT term FROM post_occ),
-""" + TERM_BUCKET_CTES + r""",
+def _terms_sql(text: str) -> str:
+    """SQL for the stop-word-free lower-case ASCII tokens of a text expression."""
+    return (
+        "list_filter(regexp_extract_all(lower(replace(" + text + ", 'İ', 'i' || chr(775))), '[A-Za-z0-9_]+'), "
+        "lambda t: NOT list_contains(sw.words, t))"
+    )
+
+
+def _training_clean_sql(text: str) -> str:
+    """SQL for the training cleaner applied to a text expression."""
+    return (
+        "array_to_string(list_filter(list_transform(string_split(" + text + ", ' '), lambda w: "
+        "CASE WHEN contains(w, 'http') OR contains(w, 'www.') THEN 'URL' "
+        "WHEN starts_with(w, '@') OR starts_with(w, '#') THEN NULL "
+        "ELSE replace(translate(w, '.,;', ''), '''t', ' not') END), lambda x: x IS NOT NULL), ' ')"
+    )
+
+
+def _nb_model_ctes(rows: str, posts: str) -> str:
+    """CTEs fitting the corpus Naive Bayes on ``rows(rid, c, terms)`` and scoring ``posts(tid, ..., terms)``."""
+    return (
+        "sw AS (SELECT list(lower(word)) AS words FROM stopwords),\n"
+        "rows AS (" + rows + "),\n"
+        "occ AS (SELECT rid, c, unnest(terms) AS term FROM rows),\n"
+        "posts AS (" + posts + "),\n"
+        "post_occ AS (SELECT tid, unnest(terms) AS term FROM posts),\n"
+        "vocab AS (SELECT term FROM occ UNION SELECT term FROM post_occ),\n"
+        + TERM_BUCKET_CTES
+        + r""",
 counts AS (SELECT rid, c, bucket, CAST(count(*) AS DOUBLE) AS cnt FROM occ JOIN term_bucket USING (term) GROUP BY rid, c, bucket),
 n_rows AS (SELECT count(*) AS n FROM rows),
 doc_freq AS (SELECT bucket, count(*) AS df FROM counts GROUP BY bucket),
@@ -311,8 +324,27 @@ grid AS (SELECT k.c, a.bucket FROM (SELECT unnest([0, 1]) AS c) k, all_buckets a
 filled AS (SELECT g.c, g.bucket, coalesce(s.s, 0) AS s FROM grid g LEFT JOIN sums s USING (c, bucket)),
 totals AS (SELECT c, sum(s) AS t FROM filled GROUP BY c),
 likelihood AS (SELECT c, bucket, ln((s + 1) / (t + 3000)) AS lp FROM filled JOIN totals USING (c)),
-priors AS (SELECT c, ln((count(*) + 1) / (max(n_rows.n) + 2)) AS lp FROM rows, n_rows GROUP BY c)
+priors AS (SELECT c, ln((count(*) + 1) / (max(n_rows.n) + 2)) AS lp FROM rows, n_rows GROUP BY c),
+post_counts AS (SELECT tid, bucket, CAST(count(*) AS DOUBLE) AS cnt FROM post_occ JOIN term_bucket USING (term) GROUP BY tid, bucket),
+dots AS (
+  SELECT p.tid, l.c, sum(p.cnt * i.w * l.lp) AS dot
+  FROM post_counts p JOIN idf i USING (bucket) JOIN likelihood l USING (bucket) GROUP BY p.tid, l.c),
+post_scores AS (
+  SELECT posts.tid, pr.c, pr.lp + coalesce(d.dot, 0) AS score
+  FROM posts CROSS JOIN priors pr LEFT JOIN dots d ON d.tid = posts.tid AND d.c = pr.c),
+post_predictions AS (
+  SELECT tid, max(score) FILTER (WHERE c = 0) AS s0, max(score) FILTER (WHERE c = 1) AS s1
+  FROM post_scores GROUP BY tid)
 """
+    )
+
+
+_NB_MODEL = _nb_model_ctes(
+    "SELECT row_number() OVER () AS rid, CASE polarity WHEN 0 THEN 0 ELSE 1 END AS c, "
+    + _terms_sql("text")
+    + " AS terms FROM corpus, sw WHERE polarity IN (0, 4)",
+    "SELECT row_number() OVER () AS tid, id, file_name, " + _terms_sql("text") + " AS terms FROM tweets, sw WHERE text IS NOT NULL",
+)
 
 NB_LOG_PROBABILITIES_SQL = r"""
 WITH """ + _NB_MODEL + r"""
@@ -322,18 +354,64 @@ SELECT CAST(c AS DOUBLE) AS class, -1 AS bucket, lp AS log_prob FROM priors
 """
 
 NB_ARCHIVE_SCORES_SQL = r"""
-WITH """ + _NB_MODEL + r""",
-post_counts AS (SELECT tid, bucket, CAST(count(*) AS DOUBLE) AS cnt FROM post_occ JOIN term_bucket USING (term) GROUP BY tid, bucket),
-dots AS (
-  SELECT p.tid, l.c, sum(p.cnt * i.w * l.lp) AS dot
-  FROM post_counts p JOIN idf i USING (bucket) JOIN likelihood l USING (bucket) GROUP BY p.tid, l.c),
-scored AS (
-  SELECT posts.tid, posts.id, posts.file_name, pr.c, pr.lp + coalesce(d.dot, 0) AS score
-  FROM posts CROSS JOIN priors pr LEFT JOIN dots d ON d.tid = posts.tid AND d.c = pr.c),
-pairs AS (
-  SELECT tid, any_value(id) AS id, any_value(file_name) AS file_name,
-         max(score) FILTER (WHERE c = 0) AS s0, max(score) FILTER (WHERE c = 1) AS s1
-  FROM scored GROUP BY tid)
-SELECT id, file_name, CASE WHEN s1 > s0 THEN 1.0 ELSE 0.0 END AS prediction, 1 / (1 + exp(s0 - s1)) AS p_positive
-FROM pairs
+WITH """ + _NB_MODEL + r"""
+SELECT posts.id, posts.file_name, CASE WHEN s1 > s0 THEN 1.0 ELSE 0.0 END AS prediction, 1 / (1 + exp(s0 - s1)) AS p_positive
+FROM posts JOIN post_predictions USING (tid)
 """
+
+_FLAGSHIP_MODEL = _nb_model_ctes(
+    "SELECT row_number() OVER () AS rid, CASE polarity WHEN 0 THEN 0 ELSE 1 END AS c, "
+    + _terms_sql(_training_clean_sql("text"))
+    + " AS terms FROM corpus, sw WHERE polarity IN (0, 4) AND length("
+    + _training_clean_sql("text")
+    + ") >= 2",
+    "SELECT row_number() OVER () AS tid, "
+    "DATE '1970-01-01' + CAST(CAST(line->>'$.timestamp_ms' AS BIGINT) // 86400000 AS INTEGER) AS day, "
+    + _terms_sql(_training_clean_sql("line->>'$.text'"))
+    + " AS terms FROM raw_lines, sw "
+    "WHERE NOT regexp_full_match(line, '\\s*') AND json_valid(line) AND json_type(line) = 'OBJECT' "
+    "AND line->>'$.text' IS NOT NULL AND regexp_full_match(line->>'$.timestamp_ms', '[0-9]+')",
+)
+
+POSITIVE_POSTS_PER_DAY_SQL = r"""
+WITH """ + _FLAGSHIP_MODEL + r""",
+daily AS (
+  SELECT posts.day, count(*) AS n_posts, count(*) FILTER (WHERE s1 > s0) AS n_positive
+  FROM posts JOIN post_predictions USING (tid) GROUP BY posts.day),
+days AS (SELECT CAST(unnest(range(min(day), max(day) + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS day FROM daily)
+SELECT d.day, coalesce(n_posts, 0) AS n_posts, coalesce(n_positive, 0) AS n_positive
+FROM days d LEFT JOIN daily USING (day)
+"""
+
+_TRAIN_SIDE = "('0x' || substr(md5('1234:' || CAST(id AS VARCHAR)), 1, 8))::UBIGINT % 10000 < 7000"
+
+
+def _pairs_sql(terms: str) -> str:
+    """SQL for adjacent pairs of a term list, joined by one space."""
+    return "list_transform(range(1, len(" + terms + ")), lambda i: (" + terms + ")[i] || ' ' || (" + terms + ")[i + 1])"
+
+
+def _experiment_sql(min_clean_chars: int | None, pairs: bool) -> str:
+    terms = _terms_sql(_training_clean_sql("text"))
+    if pairs:
+        terms = _pairs_sql(terms)
+    keep = "" if min_clean_chars is None else f" AND length({_training_clean_sql('text')}) >= {min_clean_chars}"
+    labelled = (
+        "SELECT id, CASE polarity WHEN 0 THEN 0 ELSE 1 END AS c, " + _TRAIN_SIDE + " AS is_train, "
+        + terms + " AS terms FROM corpus, sw WHERE polarity IN (0, 4)" + keep
+    )
+    model = _nb_model_ctes(
+        "SELECT row_number() OVER () AS rid, c, terms FROM (" + labelled + ") WHERE is_train",
+        "SELECT row_number() OVER () AS tid, c AS label, terms FROM (" + labelled + ") WHERE NOT is_train",
+    )
+    return (
+        "WITH " + model + ",\n"
+        "all_rows AS (" + labelled + ")\n"
+        "SELECT (SELECT count(*) FROM all_rows) AS n_rows, (SELECT count(*) FROM all_rows WHERE is_train) AS n_train,\n"
+        "       count(*) AS n_test, count(*) FILTER (WHERE (s1 > s0) = (label = 1)) / count(*) AS accuracy\n"
+        "FROM posts JOIN post_predictions USING (tid)"
+    )
+
+
+UNIGRAM_TFIDF_HOLDOUT_SQL = _experiment_sql(2, pairs=False)
+PAIR_TFIDF_HOLDOUT_SQL = _experiment_sql(None, pairs=True)
