@@ -284,7 +284,7 @@ def weak_label_and_rank(spark: SparkSession, folder: str, work: str | None = Non
 # x = count * ln((N + 1) / (df + 1)); log prior ln((n_c + 1) / (N + 2));
 # log likelihood ln((s[c,j] + 1) / (sum_j s[c,j] + 3000)).
 
-def _terms_sql(text: str) -> str:
+def token_list_sql(text: str) -> str:
     """SQL for the stop-word-free lower-case ASCII tokens of a text expression."""
     return (
         "list_filter(regexp_extract_all(lower(replace(" + text + ", 'İ', 'i' || chr(775))), '[A-Za-z0-9_]+'), "
@@ -292,7 +292,7 @@ def _terms_sql(text: str) -> str:
     )
 
 
-def _training_clean_sql(text: str) -> str:
+def training_clean_sql(text: str) -> str:
     """SQL for the training cleaner applied to a text expression."""
     return (
         "array_to_string(list_filter(list_transform(string_split(" + text + ", ' '), lambda w: "
@@ -302,7 +302,7 @@ def _training_clean_sql(text: str) -> str:
     )
 
 
-def _nb_model_ctes(rows: str, posts: str) -> str:
+def naive_bayes_ctes(rows: str, posts: str) -> str:
     """CTEs fitting the corpus Naive Bayes on ``rows(rid, c, terms)`` and scoring ``posts(tid, ..., terms)``."""
     return (
         "sw AS (SELECT list(lower(word)) AS words FROM stopwords),\n"
@@ -339,11 +339,11 @@ post_predictions AS (
     )
 
 
-_NB_MODEL = _nb_model_ctes(
+_NB_MODEL = naive_bayes_ctes(
     "SELECT row_number() OVER () AS rid, CASE polarity WHEN 0 THEN 0 ELSE 1 END AS c, "
-    + _terms_sql("text")
+    + token_list_sql("text")
     + " AS terms FROM corpus, sw WHERE polarity IN (0, 4)",
-    "SELECT row_number() OVER () AS tid, id, file_name, " + _terms_sql("text") + " AS terms FROM tweets, sw WHERE text IS NOT NULL",
+    "SELECT row_number() OVER () AS tid, id, file_name, " + token_list_sql("text") + " AS terms FROM tweets, sw WHERE text IS NOT NULL",
 )
 
 NB_LOG_PROBABILITIES_SQL = r"""
@@ -359,15 +359,15 @@ SELECT posts.id, posts.file_name, CASE WHEN s1 > s0 THEN 1.0 ELSE 0.0 END AS pre
 FROM posts JOIN post_predictions USING (tid)
 """
 
-_FLAGSHIP_MODEL = _nb_model_ctes(
+_FLAGSHIP_MODEL = naive_bayes_ctes(
     "SELECT row_number() OVER () AS rid, CASE polarity WHEN 0 THEN 0 ELSE 1 END AS c, "
-    + _terms_sql(_training_clean_sql("text"))
+    + token_list_sql(training_clean_sql("text"))
     + " AS terms FROM corpus, sw WHERE polarity IN (0, 4) AND length("
-    + _training_clean_sql("text")
+    + training_clean_sql("text")
     + ") >= 2",
     "SELECT row_number() OVER () AS tid, "
     "DATE '1970-01-01' + CAST(CAST(line->>'$.timestamp_ms' AS BIGINT) // 86400000 AS INTEGER) AS day, "
-    + _terms_sql(_training_clean_sql("line->>'$.text'"))
+    + token_list_sql(training_clean_sql("line->>'$.text'"))
     + " AS terms FROM raw_lines, sw "
     "WHERE NOT regexp_full_match(line, '\\s*') AND json_valid(line) AND json_type(line) = 'OBJECT' "
     "AND line->>'$.text' IS NOT NULL AND regexp_full_match(line->>'$.timestamp_ms', '[0-9]+')",
@@ -392,15 +392,15 @@ def _pairs_sql(terms: str) -> str:
 
 
 def _experiment_sql(min_clean_chars: int | None, pairs: bool) -> str:
-    terms = _terms_sql(_training_clean_sql("text"))
+    terms = token_list_sql(training_clean_sql("text"))
     if pairs:
         terms = _pairs_sql(terms)
-    keep = "" if min_clean_chars is None else f" AND length({_training_clean_sql('text')}) >= {min_clean_chars}"
+    keep = "" if min_clean_chars is None else f" AND length({training_clean_sql('text')}) >= {min_clean_chars}"
     labelled = (
         "SELECT id, CASE polarity WHEN 0 THEN 0 ELSE 1 END AS c, " + _TRAIN_SIDE + " AS is_train, "
         + terms + " AS terms FROM corpus, sw WHERE polarity IN (0, 4)" + keep
     )
-    model = _nb_model_ctes(
+    model = naive_bayes_ctes(
         "SELECT row_number() OVER () AS rid, c, terms FROM (" + labelled + ") WHERE is_train",
         "SELECT row_number() OVER () AS tid, c AS label, terms FROM (" + labelled + ") WHERE NOT is_train",
     )

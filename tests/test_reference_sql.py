@@ -31,6 +31,7 @@ CASES = [
     (cj.tf_idf_weights, cj.TF_IDF_WEIGHTS_SQL),
     (mj.naive_bayes_parameters, mj.NB_LOG_PROBABILITIES_SQL),
     (mj.predict_archive, mj.NB_ARCHIVE_SCORES_SQL),
+    (mj.persist_and_score, mj.NB_ARCHIVE_SCORES_SQL),
     (mj.event_sentiment, mj.POSITIVE_POSTS_PER_DAY_SQL),
     (mj.nb_unigram_tfidf, mj.UNIGRAM_TFIDF_HOLDOUT_SQL),
     (mj.nb_bigram_tfidf, mj.PAIR_TFIDF_HOLDOUT_SQL),
