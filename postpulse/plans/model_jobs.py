@@ -415,3 +415,37 @@ def _experiment_sql(min_clean_chars: int | None, pairs: bool) -> str:
 
 UNIGRAM_TFIDF_HOLDOUT_SQL = _experiment_sql(2, pairs=False)
 PAIR_TFIDF_HOLDOUT_SQL = _experiment_sql(None, pairs=True)
+
+VOCABULARY_COUNTS_HOLDOUT_SQL = r"""
+WITH sw AS (SELECT list(lower(word)) AS words FROM stopwords),
+labelled AS (
+  SELECT id, CASE polarity WHEN 0 THEN 0 ELSE 1 END AS c,
+         ('0x' || substr(md5('1234:' || CAST(id AS VARCHAR)), 1, 8))::UBIGINT % 10000 < 6000 AS is_train,
+         """ + token_list_sql(training_clean_sql("text")) + r""" AS terms
+  FROM corpus, sw WHERE polarity IN (0, 4)),
+train AS (SELECT row_number() OVER () AS rid, c, terms FROM labelled WHERE is_train),
+test AS (SELECT row_number() OVER () AS tid, c AS label, terms FROM labelled WHERE NOT is_train),
+train_occ AS (SELECT rid, c, unnest(terms) AS term FROM train),
+vocab AS (
+  SELECT term FROM (SELECT term, count(*) AS n FROM train_occ GROUP BY term)
+  ORDER BY n DESC, term LIMIT 3000),
+vocab_size AS (SELECT count(*) AS v FROM vocab),
+sums AS (SELECT c, term, count(*) AS s FROM train_occ JOIN vocab USING (term) GROUP BY c, term),
+grid AS (SELECT k.c, v.term FROM (SELECT unnest([0, 1]) AS c) k, vocab v),
+filled AS (SELECT g.c, g.term, coalesce(s.s, 0) AS s FROM grid g LEFT JOIN sums s USING (c, term)),
+totals AS (SELECT c, sum(s) AS t FROM filled GROUP BY c),
+likelihood AS (SELECT c, term, ln((s + 1) / (t + vocab_size.v)) AS lp FROM filled JOIN totals USING (c), vocab_size),
+n_train AS (SELECT count(*) AS n FROM train),
+priors AS (SELECT c, ln((count(*) + 1) / (max(n_train.n) + 2)) AS lp FROM train, n_train GROUP BY c),
+test_occ AS (SELECT tid, unnest(terms) AS term FROM test),
+dots AS (SELECT o.tid, l.c, sum(l.lp) AS dot FROM test_occ o JOIN likelihood l USING (term) GROUP BY o.tid, l.c),
+scores AS (
+  SELECT t.tid, t.label, pr.c, pr.lp + coalesce(d.dot, 0) AS score
+  FROM test t CROSS JOIN priors pr LEFT JOIN dots d ON d.tid = t.tid AND d.c = pr.c),
+preds AS (
+  SELECT tid, any_value(label) AS label, max(score) FILTER (WHERE c = 0) AS s0, max(score) FILTER (WHERE c = 1) AS s1
+  FROM scores GROUP BY tid)
+SELECT (SELECT count(*) FROM labelled) AS n_rows, (SELECT count(*) FROM train) AS n_train, count(*) AS n_test,
+       count(*) FILTER (WHERE (s1 > s0) = (label = 1)) / count(*) AS accuracy
+FROM preds
+"""
