@@ -449,3 +449,44 @@ SELECT (SELECT count(*) FROM labelled) AS n_rows, (SELECT count(*) FROM train) A
        count(*) FILTER (WHERE (s1 > s0) = (label = 1)) / count(*) AS accuracy
 FROM preds
 """
+
+POOLED_FOLD_PREDICTIONS_SQL = r"""
+WITH sw AS (SELECT list(lower(word)) AS words FROM stopwords),
+rows AS (
+  SELECT row_number() OVER () AS rid, polarity, id, CASE polarity WHEN 0 THEN 0 ELSE 1 END AS c,
+         CAST(('0x' || substr(md5('fold7:' || CAST(id AS VARCHAR)), 1, 8))::UBIGINT % 10 AS INTEGER) AS fold,
+         """ + token_list_sql("text") + r""" AS terms
+  FROM corpus, sw WHERE polarity IN (0, 4)),
+occ AS (SELECT rid, unnest(terms) AS term FROM rows),
+vocab AS (SELECT DISTINCT term FROM occ),
+""" + TERM_BUCKET_CTES + r""",
+row_counts AS (SELECT rid, bucket, CAST(count(*) AS DOUBLE) AS cnt FROM occ JOIN term_bucket USING (term) GROUP BY rid, bucket),
+folds AS (SELECT CAST(unnest(range(0, 10)) AS INTEGER) AS f),
+train AS (SELECT f, r.rid, r.c FROM folds, rows r WHERE r.fold <> f),
+n_train AS (SELECT f, count(*) AS n FROM train GROUP BY f),
+doc_freq AS (SELECT t.f, rc.bucket, count(*) AS df FROM train t JOIN row_counts rc USING (rid) GROUP BY t.f, rc.bucket),
+all_buckets AS (SELECT CAST(unnest(range(0, 3000)) AS INTEGER) AS bucket),
+idf AS (SELECT n.f, a.bucket, ln((n.n + 1) / (coalesce(d.df, 0) + 1)) AS w
+        FROM n_train n CROSS JOIN all_buckets a LEFT JOIN doc_freq d ON d.f = n.f AND d.bucket = a.bucket),
+sums AS (SELECT t.f, t.c, rc.bucket, sum(rc.cnt * i.w) AS s
+         FROM train t JOIN row_counts rc USING (rid) JOIN idf i ON i.f = t.f AND i.bucket = rc.bucket
+         GROUP BY t.f, t.c, rc.bucket),
+grid AS (SELECT f, k.c, a.bucket FROM folds, (SELECT unnest([0, 1]) AS c) k, all_buckets a),
+filled AS (SELECT g.f, g.c, g.bucket, coalesce(s.s, 0) AS s FROM grid g LEFT JOIN sums s USING (f, c, bucket)),
+totals AS (SELECT f, c, sum(s) AS t FROM filled GROUP BY f, c),
+likelihood AS (SELECT f, c, bucket, ln((s + 1) / (t + 3000)) AS lp FROM filled JOIN totals USING (f, c)),
+priors AS (SELECT t.f, t.c, ln((count(*) + 1) / (max(n.n) + 2)) AS lp FROM train t JOIN n_train n USING (f) GROUP BY t.f, t.c),
+dots AS (
+  SELECT r.rid, l.c, sum(rc.cnt * i.w * l.lp) AS dot
+  FROM rows r JOIN row_counts rc USING (rid)
+       JOIN idf i ON i.f = r.fold AND i.bucket = rc.bucket
+       JOIN likelihood l ON l.f = r.fold AND l.bucket = rc.bucket
+  GROUP BY r.rid, l.c),
+scores AS (
+  SELECT r.rid, p.c, p.lp + coalesce(d.dot, 0) AS score
+  FROM rows r JOIN priors p ON p.f = r.fold LEFT JOIN dots d ON d.rid = r.rid AND d.c = p.c),
+preds AS (
+  SELECT rid, max(score) FILTER (WHERE c = 0) AS s0, max(score) FILTER (WHERE c = 1) AS s1 FROM scores GROUP BY rid)
+SELECT r.polarity, r.id, r.fold, CASE WHEN s1 > s0 THEN 1.0 ELSE 0.0 END AS prediction
+FROM rows r JOIN preds USING (rid)
+"""

@@ -36,6 +36,7 @@ CASES = [
     (mj.nb_unigram_tfidf, mj.UNIGRAM_TFIDF_HOLDOUT_SQL),
     (mj.nb_bigram_tfidf, mj.PAIR_TFIDF_HOLDOUT_SQL),
     (mj.nb_unigram_counts, mj.VOCABULARY_COUNTS_HOLDOUT_SQL),
+    (mj.cross_validate, mj.POOLED_FOLD_PREDICTIONS_SQL),
     (aj.keep_alpha_tokens_archive, aj.ALPHA_TOKENS_SQL),
     (aj.clean_export_archive, aj.EXPORT_CLEANED_SQL),
     (aj.clean_export_archive_literal, aj.EXPORT_CLEANED_LITERAL_SQL),
