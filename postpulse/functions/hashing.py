@@ -1,97 +1,24 @@
-"""The term hash MLlib's ``HashingTF`` uses, for term-level tables.
-
-``HashingTF`` buckets a term by MurmurHash3 (x86, 32-bit, seed 42) of its UTF-8
-bytes, read as a signed integer and reduced with a non-negative modulus.
-Spark SQL's ``hash()`` treats the trailing bytes differently, so it cannot
-stand in. Reports that list per-bucket counts compute them here, inside
-each row of an Arrow batch; model pipelines keep using ``HashingTF``.
-"""
+"""Hashed term counts as rows: what MLlib's ``HashingTF`` puts into a vector, per bucket."""
 
 from __future__ import annotations
 
-import sys
-from collections import Counter
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Python tasks do not import this package: the code of its UDFs travels
-# with each task, so executors need no copy of the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-SEED = 42
-_C1 = 0xCC9E2D51
-_C2 = 0x1B873593
-_MASK = 0xFFFFFFFF
-
-
-def _rotl(x: int, r: int) -> int:
-    return ((x << r) | (x >> (32 - r))) & _MASK
-
-
-def _mix_k(k: int) -> int:
-    k = (k * _C1) & _MASK
-    k = _rotl(k, 15)
-    return (k * _C2) & _MASK
-
-
-def murmur3_32(data: bytes, seed: int = SEED) -> int:
-    """MurmurHash3 x86 32-bit of ``data``, as a signed 32-bit integer."""
-    h = seed & _MASK
-    n = len(data)
-    full = n - n % 4
-    for i in range(0, full, 4):
-        k = int.from_bytes(data[i : i + 4], "little")
-        h ^= _mix_k(k)
-        h = _rotl(h, 13)
-        h = (h * 5 + 0xE6546B64) & _MASK
-    tail = data[full:]
-    if tail:
-        k = int.from_bytes(tail, "little")
-        h ^= _mix_k(k)
-    h ^= n
-    h ^= h >> 16
-    h = (h * 0x85EBCA6B) & _MASK
-    h ^= h >> 13
-    h = (h * 0xC2B2AE35) & _MASK
-    h ^= h >> 16
-    return h - (1 << 32) if h & 0x80000000 else h
-
-
-def term_bucket(term: str, num_features: int) -> int:
-    """The ``HashingTF`` bucket of a term."""
-    return murmur3_32(term.encode("utf-8")) % num_features
-
-
-def bucket_of(term: Column, num_features: int = 3000) -> Column:
-    """Column of ``HashingTF`` buckets for a string column (null stays null)."""
-
-    @F.pandas_udf(T.IntegerType())
-    def _buckets(terms: pd.Series) -> pd.Series:
-        return terms.map(lambda t: None if t is None else term_bucket(t, num_features)).astype("Int32")
-
-    return _buckets(term)
-
-
-BUCKET_COUNTS = T.ArrayType(
-    T.StructType([T.StructField("bucket", T.IntegerType()), T.StructField("count", T.DoubleType())])
-)
-
 
-def bucket_counts(terms: Column, num_features: int = 3000) -> Column:
-    """Per row, ``(bucket, count)`` for each non-empty ``HashingTF`` bucket of a term array."""
+# A sparse vector as text: size, indices, values.
+_SPARSE = r"\(\d+,(\[.*\]),(\[.*\])\)"
 
-    @F.pandas_udf(BUCKET_COUNTS)
-    def _counts(rows: pd.Series) -> pd.Series:
-        def one(arr):
-            if arr is None:
-                return []
-            c = Counter(term_bucket(t, num_features) for t in arr)
-            return [{"bucket": b, "count": float(n)} for b, n in sorted(c.items())]
 
-        return rows.map(one)
+def with_bucket_counts(rows: DataFrame, terms: Column, num_features: int = 3000, output: str = "buckets") -> DataFrame:
+    """Add ``output``: per row, ``(bucket, count)`` for each bucket that its terms fall into.
 
-    return _counts(terms)
+    SQL cannot reach into a vector but can print it, so the vector's text is
+    read back as arrays, without leaving the JVM.
+    """
+    named = rows.withColumn("_terms", F.coalesce(terms, F.array().cast("array<string>")))
+    counted = HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=num_features).transform(named)
+    text = F.col("_tf").cast("string")
+    buckets = F.from_json(F.regexp_extract(text, _SPARSE, 1), "array<int>").alias("bucket")
+    counts = F.from_json(F.regexp_extract(text, _SPARSE, 2), "array<double>").alias("count")
+    return counted.withColumn(output, F.arrays_zip(buckets, counts)).drop("_terms", "_tf")

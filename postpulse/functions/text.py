@@ -111,8 +111,7 @@ def drop_words(tokens: Column, words: Sequence[str], keep: Iterable[str] = ()) -
     stop = sorted({w.lower() for w in words} - keep_set)
     if not stop:
         return tokens
-    stop_array = F.array(*[F.lit(w) for w in stop])
-    return F.filter(tokens, lambda t: ~F.array_contains(stop_array, F.lower(t)))
+    return F.filter(tokens, lambda t: ~F.lower(t).isin(stop))
 
 
 def alpha_tokens(text: Column | str) -> Column:
@@ -180,5 +179,5 @@ def count_in(words: Column, symbols: Sequence[str]) -> Column:
     """How many elements of ``words`` equal one of ``symbols`` (exact, repeats counted)."""
     if not symbols:
         return F.lit(0)
-    pool = F.array(*[F.lit(s) for s in sorted(set(symbols))])
-    return F.size(F.filter(words, lambda w: F.array_contains(pool, w))).cast("int")
+    pool = sorted(set(symbols))
+    return F.size(F.filter(words, lambda w: w.isin(pool))).cast("int")

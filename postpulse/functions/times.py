@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
 MS_PER_HOUR = 3_600_000
+LAST_MS = 253_402_300_799_999
 
 # created_at: weekday, English month, day, time, numeric offset, year.
 CREATED_AT_SHAPE = "^[A-Za-z]{3} [A-Za-z]{3} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}$"
@@ -27,9 +28,9 @@ def _col(c: Column | str) -> Column:
 
 
 def epoch_ms(text: Column | str) -> Column:
-    """Epoch milliseconds when the text is all ASCII digits, else null."""
+    """Epoch milliseconds when the text is all ASCII digits and lies before the year 10000, else null."""
     t = _col(text)
-    return F.when(t.rlike("^[0-9]+$"), t.try_cast("bigint"))
+    return F.when(t.rlike("^[0-9]+\\z") & (t.try_cast("bigint") <= LAST_MS), t.try_cast("bigint"))
 
 
 def utc_day(ms: Column) -> Column:

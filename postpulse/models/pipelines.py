@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from postpulse.models.stages import AsciiTokenizer, PorterStemmer, SubstringRewriter, TrainingCleaner
 
 NUM_FEATURES = 3000
+# A vocabulary limit above any number of terms.
+EVERY_TERM = (1 << 31) - 1
 
 
 def text_stages(
@@ -79,12 +81,15 @@ def word2vec_nb(stopwords: Sequence[str], clean: bool = True, size: int = 1000,
 
 
 def stemmed_logistic(
-    stopwords: Sequence[str], rules: Sequence[tuple[str, str]] = (), reg_param: float = 0.01, vocab_size: int = 1 << 18
+    stopwords: Sequence[str], rules: Sequence[tuple[str, str]] = (), reg_param: float = 0.01, max_iter: int = 10_000
 ) -> Pipeline:
-    """Tokens → Porter stems → counts → L2-regularised logistic regression."""
+    """Tokens → Porter stems → counts → L2-regularised logistic regression.
+
+    The vocabulary holds every stem, and the fit runs until it converges.
+    """
     stages, terms = text_stages(stopwords, stem=True, rules=rules)
-    stages.append(CountVectorizer(inputCol=terms, outputCol="features", vocabSize=vocab_size))
-    stages.append(LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, elasticNetParam=0.0, maxIter=100))
+    stages.append(CountVectorizer(inputCol=terms, outputCol="features", vocabSize=EVERY_TERM))
+    stages.append(LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, elasticNetParam=0.0, maxIter=max_iter))
     return Pipeline(stages=stages)
 
 

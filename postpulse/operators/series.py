@@ -25,13 +25,20 @@ def with_epoch(df: DataFrame, text_col: str) -> DataFrame:
 
 
 def fill_days(daily: DataFrame, day_col: str = "day", zero_cols: tuple[str, ...] = ()) -> DataFrame:
-    """Every day from the first to the last of ``daily``, missing days with zeros."""
-    span = daily.agg(F.min(day_col).alias("_lo"), F.max(day_col).alias("_hi"))
-    days = span.select(F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 DAY"))).alias(day_col))
-    filled = days.join(daily, day_col, "left")
-    for c in zero_cols:
-        filled = filled.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("bigint"))
-    return filled
+    """Every day from the first to the last of ``daily``, missing days with zeros.
+
+    Each day is spread up to the next one, so ``daily`` is read once.
+    """
+    following = F.lead(day_col).over(Window.orderBy(day_col))
+    until = F.coalesce(F.date_sub(following, 1), F.col(day_col))
+    spread = daily.withColumn("_until", until).withColumn("_day", F.explode(F.sequence(day_col, "_until")))
+    given = F.col("_day") == F.col(day_col)
+    values = [
+        F.when(given, F.col(c)).otherwise(F.lit(0)).cast("bigint").alias(c) if c in zero_cols
+        else F.when(given, F.col(c)).alias(c)
+        for c in daily.columns if c != day_col
+    ]
+    return spread.select(F.col("_day").alias(day_col), *values)
 
 
 def daily_counts(scored: DataFrame, ms_col: str = "_ms", positive: Column | None = None) -> DataFrame:

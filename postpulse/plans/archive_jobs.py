@@ -123,6 +123,30 @@ def label_by_lexicon_archive(spark: SparkSession, folder: str) -> DataFrame:
     return labelled.select("id", "n_pos", "n_neg", "label")
 
 
+# The same labels in SQL.
+SUBSTRING_LABELS_SQL = r"""
+WITH posts AS (
+    SELECT id, lower(coalesce(extended_tweet.full_text, text, '')) AS t FROM tweets
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY CAST(regexp_extract(file_name, '[^.]*$') AS HUGEINT), file_name) = 1
+),
+terms AS (SELECT DISTINCT lower(trim(term, ' 	
+')) AS term, polarity FROM lexicon WHERE trim(term, ' 	
+') <> ''),
+hits AS (
+    SELECT id, count(*) FILTER (WHERE polarity = 'positive') AS p, count(*) FILTER (WHERE polarity = 'negative') AS n
+    FROM posts JOIN terms ON contains(t, term) GROUP BY id
+)
+SELECT id, coalesce(p, 0), coalesce(n, 0), CASE WHEN p > n THEN 'pos' WHEN n > p THEN 'neg' END
+FROM posts LEFT JOIN hits USING (id)
+"""
+
+
+def label_by_substring_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels of each distinct post by word-list terms anywhere in its full text."""
+    posts = _first_posts(spark, folder, ["file_name", "text", "extended_tweet"])
+    return labeling.label_by_substring(posts, table(spark, folder, "lexicon")).select("id", "n_pos", "n_neg", "label")
+
+
 def weak_label_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Weak label of each distinct post: emoticons first, word lists second."""
     posts = _first_posts(spark, folder, ["file_name", "text", "extended_tweet"])

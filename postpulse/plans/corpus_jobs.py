@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions import text as tx
-from postpulse.functions.hashing import bucket_counts
+from postpulse.functions.hashing import with_bucket_counts
 from postpulse.functions.stemming import stem_tokens
 from postpulse.models.pipelines import NUM_FEATURES
 from postpulse.operators import filters, sampling
@@ -135,7 +135,7 @@ def hashed_term_counts(spark: SparkSession, folder: str, num_features: int = NUM
     so the job is a single map stage with no shuffle.
     """
     rows = corpus_terms(spark, folder)
-    counted = rows.select("polarity", "id", F.inline(bucket_counts(F.col("terms"), num_features)))
+    counted = with_bucket_counts(rows, F.col("terms"), num_features).select("polarity", "id", F.inline("buckets"))
     return counted.select("polarity", "id", "bucket", "count")
 
 
@@ -147,7 +147,7 @@ def tf_idf_weights(spark: SparkSession, folder: str, num_features: int = NUM_FEA
     """
     rows = corpus_terms(spark, folder)
     n_rows = _corpus(spark, folder).count()
-    counted = rows.select("polarity", "id", F.inline(bucket_counts(F.col("terms"), num_features)))
+    counted = with_bucket_counts(rows, F.col("terms"), num_features).select("polarity", "id", F.inline("buckets"))
     doc_freq = counted.groupBy("bucket").agg(F.count(F.lit(1)).alias("_df"))
     weight = F.col("count") * F.log((F.lit(n_rows) + 1) / (F.col("_df") + 1))
     return counted.join(F.broadcast(doc_freq), "bucket").select("polarity", "id", "bucket", weight.alias("weight"))
@@ -167,15 +167,11 @@ def top_terms_vocabulary(rows: DataFrame, terms_col: str, size: int) -> DataFram
 
 def vocabulary_counts(spark: SparkSession, folder: str, vocab_size: int = NUM_FEATURES) -> DataFrame:
     """Per corpus row and vocabulary term present in it, the term's count."""
-    rows = corpus_terms(spark, folder).withColumn("_row", F.monotonically_increasing_id())
+    rows = corpus_terms(spark, folder)
     vocab = top_terms_vocabulary(rows, "terms", vocab_size)
-    occurrences = rows.select("_row", "polarity", "id", F.explode("terms").alias("term"))
-    return (
-        occurrences.join(F.broadcast(vocab), "term")
-        .groupBy("_row", "polarity", "id", "term", "index")
-        .agg(F.count(F.lit(1)).cast("double").alias("count"))
-        .select("polarity", "id", "term", "index", "count")
-    )
+    distinct = rows.select("polarity", "id", "terms", F.explode(F.array_distinct("terms")).alias("term"))
+    count = F.size(F.filter("terms", lambda t: t == F.col("term"))).cast("double")
+    return distinct.join(F.broadcast(vocab), "term").select("polarity", "id", "term", "index", count.alias("count"))
 
 
 # Reference SQL (DuckDB, tables as views under their names) stating what the

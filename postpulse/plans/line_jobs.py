@@ -14,7 +14,7 @@ from postpulse.functions import text as tx
 from postpulse.functions import times
 from postpulse.operators import merge
 from postpulse.plans.common import stopword_list, table
-from postpulse.session import checkpoint_root, new_work_dir
+from postpulse.session import checkpoint_root, new_work_dir, use_utc
 from postpulse.sources import archive, arff
 
 CLEAN_ATTRIBUTES = [("id", "string"), ("time_stamp", "string"), ("tweet", "string")]
@@ -100,6 +100,19 @@ def arff_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return arff.read_arff(spark, path, [name for name, _ in CLEAN_ATTRIBUTES])
 
 
+def load_archive_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Load a folder of collected text files into a post table partitioned by UTC day.
+
+    Lines without a usable post are written beside it, unchanged.
+    """
+    use_utc(spark)
+    out = new_work_dir(spark, "archive")
+    posts, rest = archive.load_posts(archive.read_archive_files(spark, path))
+    posts.withColumn("day", F.to_date("post_time")).write.partitionBy("day").parquet(f"{out}/posts")
+    rest.write.parquet(f"{out}/set-aside")
+    return spark.read.schema(posts.schema).parquet(f"{out}/posts").select(posts.columns)
+
+
 def merge_archive(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Merge the archive's files into the id-keyed post table and return it.
 

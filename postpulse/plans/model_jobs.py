@@ -8,7 +8,7 @@ change with partitioning, and all rows of one id land on one side.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import IDF, CountVectorizerModel, HashingTF, StopWordsRemover
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.functions import vector_to_array
@@ -143,7 +143,7 @@ def persist_and_score(spark: SparkSession, folder: str, path: str | None = None)
     target = path or f"{new_work_dir(spark, 'model')}/nb-tfidf"
     mp.save_model(model, target)
     other = spark.newSession()
-    loaded = mp.load_model(target)
+    loaded = PipelineModel.read().session(other).load(target)
     tweets = table(other, folder, "tweets")
     return _score_tweets(loaded, tweets)
 

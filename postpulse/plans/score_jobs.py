@@ -107,6 +107,12 @@ PREDICTION_ATTRIBUTES = [
 ]
 
 
+PREDICTION_TYPES = {
+    "tweet_id": "bigint", "time_stamp_ms": "string", "tweets": "string", "label": "double", "prediction": "double",
+    "p_negative": "double", "p_positive": "double",
+}
+
+
 def prediction_arff_lines(scores: DataFrame) -> DataFrame:
     """The prediction ARFF file as ``(line_no, line)``, sorted by falling negative probability."""
     line = F.concat_ws(
@@ -131,6 +137,20 @@ def export_predictions_arff(spark: SparkSession, folder: str, path: str | None =
     return lines
 
 
+def load_predictions_arff(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all scored rows as an ARFF file and read it back with the columns' own types."""
+    path = f"{new_work_dir(spark, 'predictions-arff')}/all.arff"
+    scores = table(spark, folder, "scores").select(*PREDICTION_TYPES)
+    arff.write_arff(prediction_arff_lines(scores), path)
+    return arff.read_arff(spark, path, list(PREDICTION_TYPES), PREDICTION_TYPES)
+
+
+# The table it came from.
+ALL_PREDICTIONS_SQL = """
+SELECT tweet_id, time_stamp_ms, tweets, label, prediction, p_negative, p_positive FROM scores
+"""
+
+
 # Reference SQL (DuckDB, tables as views under their names) stating what the
 # jobs above return; the tests compare each job with its statement.
 

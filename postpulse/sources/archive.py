@@ -10,7 +10,7 @@ same parse, so splitting them costs one scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,6 +59,23 @@ BAD_REASONS = (
 )
 
 
+# Only standard JSON counts: no single quotes and no NaN.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_one_json_value(line: Column) -> Column:
+    """Whether ``line`` is exactly one JSON value, with nothing after it.
+
+    The parser stops at the end of the first value, so the line is read inside
+    an array, where text behind the value is an error or a second element. A
+    line that closes the array itself fails inside an object.
+    """
+    element = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<string>", _STRICT)
+    field = F.from_json(F.concat(F.lit('{"value":'), line, F.lit("}")), "value string, bad string",
+                        {"columnNameOfCorruptRecord": "bad"} | _STRICT)
+    return F.coalesce((F.size(element) == 1) & field["bad"].isNull(), F.lit(False))
+
+
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``post`` (the parsed struct) and ``reason`` to a table of raw lines.
 
@@ -67,14 +84,11 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ``created_at`` parses. ``post`` is null for lines that are not objects.
     """
     line = F.col(line_col)
-    parsed = F.from_json(line, _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+    parsed = F.from_json(line, _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"} | _STRICT)
     out = lines.withColumn("_parsed", parsed)
     p = F.col("_parsed")
-    flagged = p[_CORRUPT].isNotNull()
     trimmed = F.regexp_replace(line, "^\\s+", "")
-    # Only lines the typed parse flags are re-read as generic JSON, to tell a
-    # malformed line from a valid non-object one.
-    valid_json = F.when(flagged, F.try_parse_json(line).isNotNull()).otherwise(F.lit(True))
+    valid_json = is_one_json_value(line)
     is_object = trimmed.startswith("{")
     reason = (
         F.when(line.isNull() | line.rlike("^\\s*$"), F.lit("blank"))
@@ -198,3 +212,32 @@ def full_text(post: Column | None = None) -> Column:
     if post is None:
         return F.coalesce(F.col("extended_tweet.full_text"), F.col("text"))
     return F.coalesce(post["extended_tweet"]["full_text"], post["text"])
+
+
+def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_name, line_no, line)`` of a folder of JSON-lines text files.
+
+    Files lie in folders ``file_name=<name>``. The collector closes a file after
+    ten minutes or 10,000 lines, so one fits into a row; reading it whole gives
+    its lines their positions, however files are spread over tasks.
+    """
+    files = spark.read.schema("value string, file_name string").text(path, wholetext=True)
+    text = F.regexp_replace("value", r"\n\z", "")
+    lines = files.select("file_name", F.posexplode(F.split(text, "\n", -1)).alias("_at", "line"))
+    return lines.select("file_name", (F.col("_at") + 1).cast("bigint").alias("line_no"), "line")
+
+
+def load_posts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(posts, rest)``: typed posts of an archive, and the lines that hold none, unchanged.
+
+    A post is one JSON object with an id, a text and a time of 1 to 13 digits.
+    """
+    parsed = parse_lines(lines)
+    p = F.col("post")
+    usable = F.coalesce(
+        p.isNotNull() & p["id_str"].isNotNull() & p["text"].isNotNull() & p["timestamp_ms"].rlike(r"^[0-9]{1,13}\z"),
+        F.lit(False))
+    posts = parsed.where(usable).select(
+        "file_name", "line_no", p["id_str"].alias("id_str"), times.post_time(p["timestamp_ms"]).alias("post_time"),
+        p["user"]["screen_name"].alias("screen_name"), p["text"].alias("text"))
+    return posts, parsed.where(~usable).select(lines.columns)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions import text as tx
 from postpulse.functions import times
-from postpulse.functions.hashing import bucket_counts
+from postpulse.functions.hashing import with_bucket_counts
 from postpulse.models.pipelines import load_model
 from postpulse.operators import labeling
 from postpulse.operators.filters import matched_keywords
@@ -231,7 +231,7 @@ def lexicon_daily_stream(spark: SparkSession, landing: str, out: str, checkpoint
     )
     firsts = first_arrivals(posts, "id_str")
     partial_writer = batch_writer(f"{out}/partials")
-    terms = labeling.join_ready_terms(lexicon).persist()
+    terms = labeling.lexicon_terms(lexicon).persist()
 
     def write(batch: DataFrame, batch_id: int) -> None:
         counted = labeling.lexicon_counts(batch, F.col("full_text"), lexicon, key="id_str", terms=terms)
@@ -400,7 +400,7 @@ def train_logistic_stream(
     yields the same weights.
     """
     positive, negative = labeling.emoticon_lists(emoticons)
-    terms_table = labeling.join_ready_terms(lexicon).persist()
+    terms_table = labeling.lexicon_terms(lexicon).persist()
     parsed = _posts(read_landing(spark, landing, files_per_trigger))
     lines = parsed.select(
         "file_name",
@@ -426,10 +426,10 @@ def train_logistic_stream(
             labeling.majority_label(F.col("n_pos"), F.col("n_neg")),
         )
         tokens = tx.drop_words(tx.ascii_tokens("text"), stopwords)
-        feats = counted.select(
+        feats = with_bucket_counts(counted, tokens, num_weights, "features").select(
             "file_name",
             F.when(label == "pos", 1.0).when(label == "neg", 0.0).alias("y"),
-            bucket_counts(tokens, num_weights).alias("features"),
+            "features",
         ).persist()
         per_file = {
             r["file_name"]: (r["n"], r["n_y"])

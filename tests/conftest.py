@@ -1,57 +1,22 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the stored tables.
-
-The folder holding ``sf0.001``, ``sf0.01``, ``sf0.1`` and ``odd`` comes from the
-``TEST_DATA_DIR`` environment variable.
-"""
+"""Shared fixtures. TEST_DATA_DIR names the folder that holds sf0.001, sf0.01, sf0.1 and odd."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
-import os
 import sys
-import tempfile
-from collections import Counter
 from pathlib import Path
 
 import pytest
 
-REPO = Path(__file__).resolve().parents[1]
-if str(REPO) not in sys.path:
-    sys.path.insert(0, str(REPO))
-
-TABLES = [
-    "tweets", "raw_lines", "corpus", "corpus_lines", "scores", "lexicon", "emoticons",
-    "stopwords", "keywords", "replace_rules",
-]
+for folder in (Path(__file__).resolve().parents[1], Path(__file__).resolve().parent):
+    if str(folder) not in sys.path:
+        sys.path.insert(0, str(folder))
 
-
-def data_root() -> Path:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        raise RuntimeError("set TEST_DATA_DIR to the folder holding the sf0.001, sf0.01 and sf0.1 tables")
-    return Path(root)
+from table_checks import data_root, new_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    from pyspark.sql import SparkSession
-
-    scratch = tempfile.mkdtemp(prefix="postpulse-tests-")
-    session = (
-        SparkSession.builder.master("local[4]")
-        .appName("postpulse-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.driver.memory", "6g")
-        .config("spark.sql.adaptive.enabled", "true")
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    if session.sparkContext.getCheckpointDir() is None:
-        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
+    session = new_session()
     yield session
     session.stop()
 
@@ -64,50 +29,3 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return str(data_root() / "odd")
-
-
-def duck(folder: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
-
-
-def normalize(value, digits: int = 9):
-    if value is None:
-        return None
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "NaN"
-        return round(value, digits)
-    if isinstance(value, decimal.Decimal):
-        return round(float(value), digits)
-    if isinstance(value, dt.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return value
-    if isinstance(value, (list, tuple)):
-        return tuple(normalize(v, digits) for v in value)
-    if hasattr(value, "tolist"):
-        return normalize(value.tolist(), digits)
-    if isinstance(value, dict):
-        return tuple(sorted((k, normalize(v, digits)) for k, v in value.items()))
-    return value
-
-
-def as_multiset(rows, digits: int = 9) -> Counter:
-    return Counter(tuple(normalize(v, digits) for v in row) for row in rows)
-
-
-def assert_same_rows(actual, expected, digits: int = 9, show: int = 5):
-    a, e = as_multiset(actual, digits), as_multiset(expected, digits)
-    if a == e:
-        return
-    missing = list((e - a).elements())[:show]
-    extra = list((a - e).elements())[:show]
-    raise AssertionError(
-        f"{sum(a.values())} rows vs {sum(e.values())} expected;\n missing: {missing}\n unexpected: {extra}"
-    )

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from postpulse.functions import text as tx
 from postpulse.functions import times
+from postpulse.models.pipelines import stemmed_logistic
 from postpulse.operators import labeling, series
-from postpulse.sources import archive
-from postpulse.sources.corpus import parse_corpus_lines
+from postpulse.sources import archive, arff
+from postpulse.sources.corpus import parse_corpus_lines, read_lexicon
 
 STOP = ["a", "i", "the", "not", "is"]
 
@@ -137,3 +138,50 @@ def test_daily_series_fills_gaps(spark):
     )
     got = [(r.day, r.n_posts, r.n_positive) for r in series.daily_sentiment(scores).orderBy("day").collect()]
     assert got == [(dt.date(2024, 1, 1), 1, 1), (dt.date(2024, 1, 2), 0, 0), (dt.date(2024, 1, 3), 1, 1)]
+
+
+def test_only_standard_json_lines_are_posts(spark):
+    post = '{"id_str":"1","created_at":"Thu Apr 02 07:01:12 +0000 2026","text":"x"}'
+    lines = {
+        post: None, post + " junk": "malformed", post + post: "malformed", post.replace('"', "'"): "malformed",
+        '{"id":NaN}': "malformed", "[1] x": "malformed", "[1]": "not_object", "[1],[2": "malformed",
+        post + "],[2": "malformed", "   ": "blank",
+    }
+    rows = spark.createDataFrame([(line,) for line in lines], "line string")
+    assert {r.line: r.reason for r in archive.parse_lines(rows).collect()} == lines
+
+
+def test_long_and_empty_fields_survive(spark):
+    long = "x'" * 50_000
+    line = f'"0","1","","","amy","{long}"'
+    row = parse_corpus_lines(spark.createDataFrame([(line,)], "line string")).first()
+    assert (row.date, row.query, row.text) == ("", "", long)
+    written = spark.createDataFrame([(long, 1e-19), (None, 1e21), ("?", 0.00012345678901234567), ("a\\\0n'\n", 0.5)], "t string, x double")
+    lines = written.select(F.concat_ws(",", arff.quote_string(F.col("t")), arff.plain_number(F.col("x"))).alias("value"))
+    read = arff.parse_arff_lines(lines, ["t", "x"]).collect()
+    assert [(r.t, float(r.x)) for r in read] == [tuple(r) for r in written.collect()]
+
+
+def test_times_outside_the_calendar_are_null(spark):
+    assert _one(spark, "1775113272000000000", times.event_time) is None
+    assert _one(spark, "1775113272000\n", times.event_time) is None
+    assert _one(spark, "1775113272000", times.event_time) is not None
+
+
+def test_word_lists_lose_all_outer_white_space(spark):
+    terms = spark.createDataFrame([("\tFun \n", "positive")], "term string, polarity string")
+    assert [tuple(r) for r in read_lexicon(terms).collect()] == [("fun", "positive")]
+
+
+def test_substring_labels_count_terms_inside_words(spark):
+    terms = spark.createDataFrame([("fun", "positive"), ("funny", "positive"), ("sad", "negative")], "term string, polarity string")
+    posts = spark.createDataFrame([(1, "UNFUNNY fun", None), (2, None, None)], "id int, text string, extended_tweet struct<full_text:string>")
+    found = labeling.label_by_substring(posts, terms).collect()
+    assert [(r.id, r.n_pos, r.n_neg, r.label) for r in found] == [(1, 2, 0, "pos"), (2, 0, 0, None)]
+
+
+def test_every_stem_stays_in_the_vocabulary(spark):
+    words = [f"w{i}x" for i in range(300_000)]  # more terms than the default vocabulary holds
+    rows = spark.createDataFrame([(words[i::100],) for i in range(100)], "terms array<string>")
+    vocabulary = stemmed_logistic([]).getStages()[-2].setInputCol("terms").fit(rows).vocabulary
+    assert len(vocabulary) == len(words)

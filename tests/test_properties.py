@@ -12,8 +12,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck
-from postpulse.functions.hashing import term_bucket
+from table_checks import assert_same_rows, duck, term_bucket
 from postpulse.functions.stemming import porter_stem
 from postpulse.operators import ranking, sketches
 from postpulse.plans import archive_jobs as aj
@@ -149,7 +148,7 @@ def test_persisted_model_scores_like_the_fitted_one(spark, sf001, tmp_path):
     [(mj.nb_unigram_tfidf, (0.27, 0.33), True), (mj.nb_unigram_counts, (0.37, 0.43), True), (mj.nb_bigram_tfidf, (0.27, 0.33), False)],
 )
 def test_holdout_experiments(spark, job, test_share, beats_majority):
-    from conftest import data_root
+    from table_checks import data_root
 
     folder = str(data_root() / "sf0.1")
     r = job(spark, folder).first()
@@ -186,7 +185,7 @@ def test_cross_validation_laws(spark, sf001):
 
 
 def test_word2vec_vectors(spark):
-    from conftest import data_root
+    from table_checks import data_root
 
     folder = str(data_root() / "sf0.001")
     rows = mj.word2vec_vectors(spark, folder).collect()
@@ -247,7 +246,7 @@ def test_sample_exact(spark, sf001):
 
 
 def test_split_shares(spark):
-    from conftest import data_root
+    from table_checks import data_root
 
     rows = cj.split_corpus(spark, str(data_root() / "sf0.1")).select("id", "polarity", "side").distinct().collect()
     sides = {}

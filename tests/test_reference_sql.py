@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from table_checks import assert_same_rows, duck
 from postpulse.plans import archive_jobs as aj
 from postpulse.plans import corpus_jobs as cj
 from postpulse.plans import line_jobs as lj
@@ -50,6 +50,7 @@ CASES = [
     (aj.search_archive, aj.KEYWORD_SEARCH_SQL),
     (aj.label_by_emoticon_archive, aj.EMOTICON_LABELS_SQL),
     (aj.label_by_lexicon_archive, aj.LEXICON_LABELS_SQL),
+    (aj.label_by_substring_archive, aj.SUBSTRING_LABELS_SQL),
     (aj.weak_label_archive, aj.WEAK_LABELS_SQL),
     (aj.keyword_daily_volume, aj.KEYWORD_DAILY_SQL),
     (aj.lexicon_daily_sentiment, aj.LEXICON_DAILY_SQL),
@@ -65,6 +66,7 @@ CASES = [
     (sj.sentiment_peaks_report, sj.SHARE_PEAKS_SQL),
     (sj.negative_peak_tweets, sj.NEGATIVE_PEAK_POSTS_SQL),
     (sj.store_predictions, sj.STORED_PREDICTIONS_SQL),
+    (sj.load_predictions_arff, sj.ALL_PREDICTIONS_SQL),
     (lj.bad_line_reasons, lj.LINE_REASONS_SQL),
     (lj.bad_line_counts, lj.BAD_LINE_COUNTS_SQL),
     (lj.read_archive_lines, lj.PARSED_POSTS_SQL),
