@@ -18,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     has to fit into one task.
     """
     high, low = F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")
-    stars = saved(links.select(high, low).where("high > low").distinct())
+    stars = saved(links.select(high, low).where("high > low"))
     while True:
         both = stars.union(stars.select("low", "high")).toDF("node", "other")
         least = both.groupBy("node").agg(F.min("other").alias("least"))

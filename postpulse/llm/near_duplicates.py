@@ -77,19 +77,20 @@ def _branches(values: np.ndarray) -> np.ndarray:
 
 
 def spread(size: int, alike: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
-    """Links that connect all of 0..size-1 that ``alike`` joins, directly or through others.
+    """Links (first, other) from the smallest of 0..size-1 to all that ``alike`` joins to it, directly or not.
 
     ``alike(x, others)`` says which of ``others`` belong with x. At most
     ``size - 1`` links come back, however many pairs are alike.
     """
     left, links = np.arange(size), []
     while len(left) > 1:
-        reached, left = [int(left[0])], left[1:]
+        first, left = int(left[0]), left[1:]
+        reached = [first]
         while reached and len(left):
             x = reached.pop()
             near = alike(x, left)
             found = left[near].tolist()
-            links += [(x, y) for y in found]
+            links += [(first, y) for y in found]
             reached += found
             left = left[~near]
     return links
@@ -117,7 +118,10 @@ def _exact_links(percent: int) -> Callable[[pd.DataFrame], list[tuple[int, int]]
 
 
 def _linked(rows: DataFrame, group: str, links: Callable[[pd.DataFrame], list[tuple[int, int]]]) -> DataFrame:
-    """Links (a, b, group) that ``links`` finds within each group of ``rows``; a group fits into memory."""
+    """What ``links`` finds within each group of ``rows``, as (a, b, region) with a the smallest id it reaches.
+
+    A group fits into memory.
+    """
 
     def tasks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def found(part: pd.DataFrame) -> pd.DataFrame:
@@ -143,7 +147,7 @@ def _linked(rows: DataFrame, group: str, links: Callable[[pd.DataFrame], list[tu
         if held:
             yield found(pd.concat(held))
 
-    return rows.repartition(group).sortWithinPartitions(group).mapInPandas(tasks, "a long, b long, region long")
+    return rows.repartition(group).sortWithinPartitions(group, "id").mapInPandas(tasks, "a long, b long, region long")
 
 
 def _regions(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -237,7 +241,9 @@ def find_near_duplicates(
         by_region.join(large, "id", "left_semi")))
     links = _linked(_with_sets(docs, members, width), "group", _exact_links(percent))
 
-    joined = connected_components(links).withColumnRenamed("id", "first")
+    # Links within a whole component already lead to its smallest id; regions of a large one have yet to be joined.
+    joined = links.select("b", "a") if large.isEmpty() else connected_components(links)
+    joined = joined.toDF("first", "component")
     found = classed.join(joined, "first", "left").select(
         "id", F.coalesce("component", "first").alias("component_id"))
     return rows.select("id", "n_shingles").join(found, "id", "left").select(
