@@ -123,8 +123,11 @@ def fit_toxicity(
             seen = (Counter(), Counter())
             for text, label in zip(batch["text"], batch["label"], strict=True):
                 seen[label].update({e for w in set(_WORD.findall(fold(text))) for e in _entries(w)})
-            for label in (0, 1):
-                yield pd.DataFrame({"entry": list(seen[label]), "label": label, "n": list(seen[label].values())})
+            for label in {0, 1} & set(batch["label"]):
+                yield pd.DataFrame({
+                    "entry": pd.Series(list(seen[label]), dtype=object), "label": label,
+                    "n": pd.Series(list(seen[label].values()), dtype="int64"),
+                })
 
     size = {r[0]: r[1] for r in sample.groupBy("label").count().collect()}
     counts = sample.mapInPandas(count, "entry string, label int, n long").groupBy("entry").agg(
