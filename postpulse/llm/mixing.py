@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from postpulse.llm.common import WORD_PATTERN, saved, whole_text
 
-_SLOTS = 4096
+_SLOTS, _PARTS = 4096, 64
 
 
 def source_targets(
@@ -82,10 +82,13 @@ def plan_copies(
     sources = (
         sources.join(bars, F.col("source").eqNullSafe(F.col("of")), "left")
         .select(F.col("source").alias("of"), "source_size", "target", "rate",
-                F.when(F.col("wanted") > 0, F.col("bar")).otherwise(-1).alias("bar"))
+                F.when(F.col("wanted") > 0, F.col("bar")).otherwise(-1).alias("bar"),
+                F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))).alias("part"))
     )
+    # A source may hold much of the corpus, so its documents meet their target in many parts.
+    same = F.col("source").eqNullSafe(F.col("of")) & (F.col("slot") % _PARTS == F.col("part"))
     extra = F.coalesce(F.col("slot") <= F.col("bar"), F.lit(False)).cast("long")
-    return rows.join(sources, F.col("source").eqNullSafe(F.col("of"))).select(
+    return rows.join(sources, same).select(
         F.col("id").alias(id_col), "row", "size", "source_size", "target",
         (F.floor("rate") + extra).alias("copies"),
     )
