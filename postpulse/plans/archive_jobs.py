@@ -6,7 +6,7 @@ each id's first delivery (:func:`postpulse.operators.dedupe.first_delivery`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions import text as tx
@@ -130,8 +130,10 @@ WITH posts AS (
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY CAST(regexp_extract(file_name, '[^.]*$') AS HUGEINT), file_name) = 1
 ),
 terms AS (SELECT DISTINCT lower(trim(term, ' 	
-')) AS term, polarity FROM lexicon WHERE trim(term, ' 	
-') <> ''),
+
+')) AS term, polarity FROM lexicon WHERE trim(term, ' 	
+
+') <> ''),
 hits AS (
     SELECT id, count(*) FILTER (WHERE polarity = 'positive') AS p, count(*) FILTER (WHERE polarity = 'negative') AS n
     FROM posts JOIN terms ON contains(t, term) GROUP BY id
@@ -154,31 +156,35 @@ def weak_label_archive(spark: SparkSession, folder: str) -> DataFrame:
     return labelled.select("id", "source", "label")
 
 
-def _dated_posts(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
-    tweets = _tweets(spark, folder).where(times.epoch_ms("timestamp_ms").isNotNull())
-    first = dedupe.first_delivery(tweets, ["timestamp_ms", *columns])
+def _dated_posts(spark: SparkSession, folder: str, *columns: str, **computed: Column) -> DataFrame:
+    """First deliveries with their UTC day, carrying ``columns`` and what is ``computed`` from each post.
+
+    Values are computed before the shuffle by id, so only they travel, not the fields they come from.
+    """
+    tweets = _tweets(spark, folder).where(times.epoch_ms("timestamp_ms").isNotNull()).withColumns(computed)
+    first = dedupe.first_delivery(tweets, ["timestamp_ms", *columns, *computed])
     return first.withColumn("day", times.utc_day(times.epoch_ms("timestamp_ms")))
 
 
 def keyword_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct matching posts and retweets per keyword and UTC day.
 
-    Each post is matched against the small keyword list inside its row and
-    exploded to one row per matched keyword before a single aggregation.
+    Each post is matched against the small keyword list inside its row, and
+    only its matches are carried on to de-duplication and counting.
     """
     kws = keyword_list(spark, folder)
-    posts = _dated_posts(spark, folder, ["text", "extended_tweet", "quoted_status", "retweeted_status"])
     hay = searchable_text()
     hits = F.array_compact(F.array(*[F.when(hay.contains(F.lit(k.lower())), F.lit(k)) for k in kws]))
-    exploded = posts.select("day", F.col("retweeted_status").isNotNull().alias("_rt"), F.explode(hits).alias("keyword"))
+    posts = _dated_posts(spark, folder, is_retweet=F.col("retweeted_status").isNotNull(), hits=hits)
+    exploded = posts.select("day", "is_retweet", F.explode("hits").alias("keyword"))
     return exploded.groupBy("keyword", "day").agg(
-        F.count(F.lit(1)).alias("n_posts"), F.count_if("_rt").alias("n_retweets")
+        F.count(F.lit(1)).alias("n_posts"), F.count_if("is_retweet").alias("n_retweets")
     ).select("keyword", "day", "n_posts", "n_retweets")
 
 
 def lexicon_daily_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct posts per UTC day judged positive or negative by the word lists."""
-    posts = _dated_posts(spark, folder, ["text", "extended_tweet"])
+    posts = _dated_posts(spark, folder, "text", "extended_tweet")
     labelled = labeling.label_by_lexicon(posts, table(spark, folder, "lexicon"))
     daily = labelled.groupBy("day").agg(
         F.count(F.lit(1)).alias("n_posts"),
@@ -192,18 +198,18 @@ def lexicon_daily_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 
 def retweet_share_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day: posts, retweets, quotes and the retweet share."""
-    posts = _dated_posts(spark, folder, ["retweeted_status", "quoted_status"])
     is_rt = F.col("retweeted_status").isNotNull()
     is_quote = ~is_rt & F.col("quoted_status").isNotNull()
+    posts = _dated_posts(spark, folder, is_retweet=is_rt, is_quote=is_quote)
     daily = posts.groupBy("day").agg(
-        F.count(F.lit(1)).alias("n_posts"), F.count_if(is_rt).alias("n_retweets"), F.count_if(is_quote).alias("n_quotes")
+        F.count(F.lit(1)).alias("n_posts"), F.count_if("is_retweet").alias("n_retweets"), F.count_if("is_quote").alias("n_quotes")
     )
     return daily.select("day", "n_posts", "n_retweets", "n_quotes", (F.col("n_retweets") / F.col("n_posts")).alias("retweet_share"))
 
 
 def _day_terms(spark: SparkSession, folder: str) -> DataFrame:
     stop = stopword_list(spark, folder)
-    posts = _dated_posts(spark, folder, ["text"]).where(F.col("text").isNotNull())
+    posts = _dated_posts(spark, folder, "text").where(F.col("text").isNotNull())
     return posts.select("day", F.explode(tx.clean_export_tokens(F.col("text"), stop)).alias("term"))
 
 
@@ -222,7 +228,7 @@ def top_hashtags_by_day(spark: SparkSession, folder: str, k: int = 10) -> DataFr
     partial-then-final aggregate per (day, hashtag) and each day's top ``k``
     are cut per task before the final shuffle.
     """
-    posts = _dated_posts(spark, folder, ["text"]).where(F.col("text").isNotNull())
+    posts = _dated_posts(spark, folder, "text").where(F.col("text").isNotNull())
     tags = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit("#([A-Za-z0-9_]+)"), 1), F.lower))
     counts = (
         posts.select("day", F.explode(tags).alias("hashtag"))

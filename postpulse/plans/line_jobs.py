@@ -29,9 +29,17 @@ def read_archive_lines(spark: SparkSession, folder: str) -> DataFrame:
     return archive.read_tweets(_lines(spark, folder))
 
 
-def bad_line_reasons(spark: SparkSession, folder: str) -> DataFrame:
-    """Every archive line with the reason it cannot be used (null when it can)."""
-    return archive.parse_lines(_lines(spark, folder)).select("file_name", "line_no", "reason")
+def bad_line_reasons(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Every archive line with the reason it cannot be used (null when it can).
+
+    One pass stores the lines apart: the good ones under ``kind=good`` of the
+    output folder, the bad ones with their reasons under ``kind=bad``.
+    """
+    out = f"{out_dir or new_work_dir(spark, 'split-lines')}/lines"
+    kind = F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("bad")).alias("kind")
+    parsed = archive.parse_lines(_lines(spark, folder)).select("file_name", "line_no", "line", "reason", kind)
+    parsed.write.mode("error").partitionBy("kind").parquet(out)
+    return spark.read.schema(parsed.schema).parquet(out).select("file_name", "line_no", "reason")
 
 
 def bad_line_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,6 +42,8 @@ LANDING_SCHEMA = T.StructType(
     ]
 )
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Order in which lines arrive: file close time, file name, line number.
 ARRIVAL_ORDER = ("file_time", "file_name", "line_no")
 
@@ -89,14 +91,10 @@ def read_batches(spark: SparkSession, path: str, schema: str | T.StructType) ->
         if name.startswith("batch_id="):
             attempt = committed_attempt(spark, f"{path}/{name}")
             if attempt is not None:
-                chosen.append((int(name.split("=", 1)[1]), attempt))
+                chosen.append(attempt)
     if not chosen:
         return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("int"))
-    parts = [spark.read.schema(schema).parquet(p).withColumn("batch_id", F.lit(b)) for b, p in chosen]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return spark.read.schema(schema).option("basePath", path).parquet(*chosen).drop("attempt")
 
 
 def run_available(query: StreamingQuery) -> None:
@@ -133,8 +131,10 @@ def first_arrivals(stream: DataFrame, key: str, order: tuple[str, ...] = ARRIVAL
     The set of seen keys is keyed streaming state kept in the checkpoint, so a
     key is emitted once across micro-batches and restarts. Within a batch the
     earliest row is chosen explicitly, not by arrival inside a task; each
-    group is read in chunks, keeping only the running minimum.
+    group is read in chunks, keeping only the running minimum. Seen keys only
+    grow, so the state is kept in RocksDB, on disk rather than in memory.
     """
+    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     return stream.groupBy(key).applyInPandasWithState(
         _earliest(order),
         outputStructType=stream.schema,

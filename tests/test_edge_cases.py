@@ -13,6 +13,7 @@ from postpulse.functions import text as tx
 from postpulse.functions import times
 from postpulse.models.pipelines import stemmed_logistic
 from postpulse.operators import labeling, series
+from postpulse.plans import archive_jobs, line_jobs
 from postpulse.sources import archive, arff
 from postpulse.sources.corpus import parse_corpus_lines, read_lexicon
 
@@ -185,3 +186,28 @@ def test_every_stem_stays_in_the_vocabulary(spark):
     rows = spark.createDataFrame([(words[i::100],) for i in range(100)], "terms array<string>")
     vocabulary = stemmed_logistic([]).getStages()[-2].setInputCol("terms").fit(rows).vocabulary
     assert len(vocabulary) == len(words)
+
+
+def test_good_and_bad_lines_are_stored_apart(spark, tmp_path):
+    # made-up archive lines, one deliberately broken
+    good = '{"id_str":"7","created_at":"Mon Jan 01 10:00:00 +0000 2024","text":"hi"}'
+    rows = spark.createDataFrame([("f.1", 1, good), ("f.1", 2, "{bad")], "file_name string, line_no bigint, line string")
+    rows.write.parquet(str(tmp_path / "raw_lines.parquet"))
+    got = line_jobs.bad_line_reasons(spark, str(tmp_path), str(tmp_path / "out"))
+    assert {tuple(r) for r in got.collect()} == {("f.1", 1, None), ("f.1", 2, "malformed")}
+    stored = {kind: spark.read.parquet(str(tmp_path / f"out/lines/kind={kind}")).collect() for kind in ("good", "bad")}
+    assert [(r.line, r.reason) for r in stored["good"]] == [(good, None)]
+    assert [(r.line, r.reason) for r in stored["bad"]] == [("{bad", "malformed")]
+
+
+def test_retweet_share_counts_first_deliveries(spark, tmp_path):
+    # made-up posts; the second delivery of post 1 does not count
+    posts = [(1, "f.1", "1704103200000", "x", None), (1, "f.2", "1704103200000", None, None),
+             (2, "f.1", "1704103200000", None, "y"), (3, "f.2", "1704103200000", None, None),
+             (4, "f.2", "1704103200000", "x", "y"), (5, "f.2", None, "x", None)]
+    df = spark.createDataFrame(posts, "id long, file_name string, timestamp_ms string, r string, q string")
+    nested = [F.when(F.col(c).isNotNull(), F.struct(F.col(c).alias("text"))).alias(name)
+              for c, name in (("r", "retweeted_status"), ("q", "quoted_status"))]
+    df.select("id", "file_name", "timestamp_ms", *nested).write.parquet(str(tmp_path / "tweets.parquet"))
+    rows = archive_jobs.retweet_share_by_day(spark, str(tmp_path)).collect()
+    assert [tuple(r) for r in rows] == [(dt.date(2024, 1, 1), 4, 2, 1, 0.5)]

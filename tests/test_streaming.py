@@ -13,7 +13,7 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from postpulse.streaming import jobs
+from postpulse.streaming import jobs, landing
 
 
 def _land(folder: str, name: str, lines: list[str], closed: dt.datetime, mtime: float) -> None:
@@ -83,3 +83,13 @@ def test_cleaning_stream_quarantines_and_survives_restart(spark, tmp_path):
     assert cleaned == [("31", "02-04-2026-10:53", "birdie golf")]
     bad = sorted((r.file_name, r.line_no, r.reason) for r in jobs.read_quarantine(spark, out).collect())
     assert bad == [("c/Feed.100", 2, "malformed"), ("c/Feed.200", 1, "missing_created_at")]
+
+
+def test_a_replayed_batch_counts_once(spark, tmp_path):
+    out = str(tmp_path / "out")
+    write = landing.batch_writer(out)
+    assert landing.read_batches(spark, out, "n long").columns == ["n", "batch_id"]
+    for batch, values in ((0, [1, 2]), (1, [3]), (1, [3]), (12, [])):
+        write(spark.createDataFrame([(v,) for v in values], "n long"), batch)
+    got = landing.read_batches(spark, out, "n long")
+    assert sorted(tuple(r) for r in got.collect()) == [(1, 0), (2, 0), (3, 1)]
