@@ -170,6 +170,12 @@ def lexicon_tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(_col(text), F.lit(""))), F.lit(LEXICON_WORD), 0)
 
 
+def mentioned_handles(text: Column | str) -> Column:
+    """Distinct lower-case account names after an ``@`` that no letter, digit or underscore precedes."""
+    names = F.regexp_extract_all(_col(text), F.lit("(?<![A-Za-z0-9_])@([A-Za-z0-9_]+)"), 1)
+    return F.array_distinct(F.transform(names, F.lower))
+
+
 def white_space_words(text: Column | str) -> Column:
     """Maximal runs of non-white-space characters; null text gives []."""
     return F.regexp_extract_all(F.coalesce(_col(text), F.lit("")), F.lit("\\S+"), 0)

@@ -72,6 +72,14 @@ def hashed_tfidf_nb(
     return Pipeline(stages=stages)
 
 
+def vocabulary_counts_nb(stopwords: Sequence[str], vocab_size: int = NUM_FEATURES) -> Pipeline:
+    """Tokens → counts over the most frequent terms → multinomial Naive Bayes (smoothing 1)."""
+    stages, terms = text_stages(stopwords)
+    stages.append(CountVectorizer(inputCol=terms, outputCol="features", vocabSize=vocab_size))
+    stages.append(NaiveBayes(featuresCol="features", labelCol="label", smoothing=1.0, modelType="multinomial"))
+    return Pipeline(stages=stages)
+
+
 def word2vec_nb(stopwords: Sequence[str], clean: bool = True, size: int = 1000, min_count: int = 0, seed: int = 42) -> Pipeline:
     """Word pairs → averaged ``Word2Vec`` embeddings → Gaussian Naive Bayes."""
     stages, terms = text_stages(stopwords, clean=clean, n=2)

@@ -83,6 +83,32 @@ def sentiment_peaks(scores: DataFrame, k: int = 5) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select("rank", "day", "n_posts", "share", "change")
 
 
+def volume_share_correlation(scores: DataFrame, max_lag: int = 24) -> DataFrame:
+    """Pearson correlation of an hour's posts with the positive share ``lag`` hours later, for each lag up to ``max_lag``.
+
+    Hours without posts have volume 0 and no share. Each hour with a share looks
+    back ``lag`` hours, so the pairs come from one equi-join of hourly counts.
+    Without two different volumes and shares the correlation is null.
+    """
+    posts = with_epoch(distinct_posts(scores), "time_stamp_ms")
+    hours = posts.groupBy(F.floor(F.col("_ms") / times.MS_PER_HOUR).alias("hour")).agg(
+        F.count(F.lit(1)).alias("volume"), F.count_if(F.col("prediction") == 1.0).alias("_positive"))
+    later = hours.select(
+        "hour", (F.col("_positive") / F.col("volume")).alias("share"), F.min("hour").over(Window.partitionBy()).alias("_start"),
+        F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag"),
+    ).withColumn("hour", F.col("hour") - F.col("lag")).where(F.col("hour") >= F.col("_start"))
+    pairs = later.join(hours.select("hour", "volume"), "hour", "left").withColumn("volume", F.coalesce("volume", F.lit(0)))
+    vary = (F.min("volume") < F.max("volume")) & (F.min("share") < F.max("share"))
+    spread = F.stddev_pop("volume") * F.stddev_pop("share")
+    correlations = pairs.groupBy("lag").agg(
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.when(vary, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.covar_pop("volume", "share"), spread)))).alias(
+            "correlation"),
+    )
+    lags = scores.sparkSession.range(max_lag + 1).select(F.col("id").cast("int").alias("lag"))
+    return lags.join(correlations, "lag", "left").select("lag", F.coalesce("n_pairs", F.lit(0)).alias("n_pairs"), "correlation")
+
+
 def accuracy(scores: DataFrame) -> DataFrame:
     """``(n, n_correct, accuracy)`` over distinct checked posts."""
     checked = distinct_posts(scores).where(F.col("label").isNotNull())

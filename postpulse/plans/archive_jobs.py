@@ -14,7 +14,7 @@ from postpulse.functions import times
 from postpulse.operators import dedupe, filters, labeling, ranking, series
 from postpulse.operators.sketches import approx_distinct_by_day, heavy_hitters_by_day
 from postpulse.plans.common import keyword_list, replace_rule_list, stopword_list, table
-from postpulse.sources.archive import OWN_AND_QUOTED_FIELDS, searchable_text
+from postpulse.sources.archive import OWN_AND_QUOTED_FIELDS, full_text, searchable_text
 
 
 def _tweets(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,6 +196,23 @@ def lexicon_daily_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     return filled.select("day", "n_posts", "n_positive", "n_negative", share.alias("pos_share"))
 
 
+def mention_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Per mentioned account: distinct posts that mention it, and how many of them the word lists judge positive or negative.
+
+    Only a post's handles travel beyond the word-list sum. Counts are partial
+    before the shuffle, so an account that most posts mention is no hot key.
+    """
+    tweets = _tweets(spark, folder).withColumn("full_text", full_text())
+    posts = dedupe.first_delivery(tweets, ["full_text"]).where(F.col("full_text").isNotNull())
+    posts = posts.withColumn("handles", tx.mentioned_handles("full_text")).where(F.size("handles") > 0)
+    counted = labeling.lexicon_counts(posts, F.col("full_text"), table(spark, folder, "lexicon"), keep=["handles"])
+    return counted.select(F.explode("handles").alias("handle"), "n_pos", "n_neg").groupBy("handle").agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        F.count_if(F.col("n_pos") > F.col("n_neg")).alias("n_positive"),
+        F.count_if(F.col("n_neg") > F.col("n_pos")).alias("n_negative"),
+    )
+
+
 def retweet_share_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day: posts, retweets, quotes and the retweet share."""
     is_rt = F.col("retweeted_status").isNotNull()
@@ -396,16 +413,29 @@ counted AS (SELECT f.*, coalesce(h.n_pos, 0) AS n_pos, coalesce(h.n_neg, 0) AS n
             FROM first f LEFT JOIN hits h USING (id))
 """
 
+FIRST_POSTS_WITH_COUNTS_CTES = r"""
+first AS (SELECT * FROM (SELECT *, """ + _FIRST_DELIVERY + r""" AS rn FROM tweets) WHERE rn = 1),
+""" + _LEXICON_COUNTS
+
 LEXICON_LABELS_SQL = r"""
-WITH first AS (SELECT * FROM (SELECT *, """ + _FIRST_DELIVERY + r""" AS rn FROM tweets) WHERE rn = 1),
-""" + _LEXICON_COUNTS + r"""
+WITH """ + FIRST_POSTS_WITH_COUNTS_CTES + r"""
 SELECT id, n_pos, n_neg, CASE WHEN n_pos > n_neg THEN 'pos' WHEN n_neg > n_pos THEN 'neg' END AS label
 FROM counted
 """
 
+MENTION_SENTIMENT_SQL = r"""
+WITH """ + FIRST_POSTS_WITH_COUNTS_CTES + r""",
+mentions AS (
+  SELECT DISTINCT id, n_pos, n_neg, lower(unnest(regexp_extract_all(
+      coalesce(extended_tweet.full_text, text), '(^|[^A-Za-z0-9_])@([A-Za-z0-9_]+)', 2))) AS handle
+  FROM counted)
+SELECT handle, count(*) AS n_posts, count(*) FILTER (WHERE n_pos > n_neg) AS n_positive,
+       count(*) FILTER (WHERE n_neg > n_pos) AS n_negative
+FROM mentions GROUP BY handle
+"""
+
 WEAK_LABELS_SQL = r"""
-WITH first AS (SELECT * FROM (SELECT *, """ + _FIRST_DELIVERY + r""" AS rn FROM tweets) WHERE rn = 1),
-""" + _LEXICON_COUNTS + r""",
+WITH """ + FIRST_POSTS_WITH_COUNTS_CTES + r""",
 e AS (SELECT list(symbol) FILTER (WHERE polarity = 'positive') AS pos,
              list(symbol) FILTER (WHERE polarity = 'negative') AS neg FROM emoticons),
 both_counts AS (

@@ -21,6 +21,7 @@ from postpulse.models import pipelines as mp
 from postpulse.models.stages import AsciiTokenizer
 from postpulse.operators import dedupe, labeling, ranking, series
 from postpulse.operators.sampling import fold_of, sample_exact, split_side
+from postpulse.plans.archive_jobs import FIRST_POSTS_WITH_COUNTS_CTES
 from postpulse.plans.common import labelled_rows, replace_rule_list, stopword_list, table
 from postpulse.plans.corpus_jobs import TERM_BUCKET_CTES, top_terms_vocabulary
 from postpulse.session import checkpoint_root, new_work_dir
@@ -148,6 +149,51 @@ def persist_and_score(spark: SparkSession, folder: str, path: str | None = None)
     return _score_tweets(loaded, tweets)
 
 
+def weak_label_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day: posts the word lists label, and how many of them the corpus model predicts alike."""
+    tweets = table(spark, folder, "tweets").withColumn("full_text", archive.full_text())
+    ms = times.epoch_ms("timestamp_ms")
+    posts = dedupe.first_delivery(tweets, ["text", "timestamp_ms", "full_text"]).where(F.col("text").isNotNull() & ms.isNotNull())
+    posts = posts.withColumn("day", times.utc_day(ms))
+    counted = labeling.lexicon_counts(
+        posts, F.col("full_text"), table(spark, folder, "lexicon"), keep=["text", "day"]).where("n_pos <> n_neg")
+    scored = corpus_model(spark, folder).transform(counted)
+    agree = (F.col("prediction") == 1.0) == (F.col("n_pos") > F.col("n_neg"))
+    daily = scored.groupBy("day").agg(F.count(F.lit(1)).alias("n_labelled"), F.count_if(agree).alias("n_agree"))
+    return daily.select("day", "n_labelled", "n_agree", (F.col("n_agree") / F.col("n_labelled")).alias("agreement"))
+
+
+def compare_models(spark: SparkSession, folder: str, path: str | None = None, train: float = 0.7, seed: int = 1234) -> DataFrame:
+    """Hold-out accuracy of the competing classifiers on one split by id, best first.
+
+    Every model is fitted on the same train rows. The most accurate one is saved
+    with all its feature stages in ``path`` (default: a new folder), ready for
+    :func:`postpulse.models.pipelines.load_model`.
+    """
+    stop = stopword_list(spark, folder)
+    pipelines = {
+        "unigram_counts": mp.vocabulary_counts_nb(stop),
+        "unigram_tfidf": mp.hashed_tfidf_nb(stop),
+        "bigram_tfidf": mp.hashed_tfidf_nb(stop, n=2),
+        "word2vec": mp.word2vec_nb(stop, clean=False),
+        "logistic": mp.stemmed_logistic(stop),
+    }
+    rows = _eligible(spark, folder).withColumn("side", split_side(F.col("id"), train, seed)).persist()
+    sizes = {r["side"]: r["count"] for r in rows.groupBy("side").count().collect()}
+    n_train, n_test = sizes.get("train", 0), sizes.get("test", 0)
+    fitted, right = {}, {}
+    for name, pipeline in pipelines.items():
+        fitted[name] = pipeline.fit(rows.where("side = 'train'"))
+        right[name] = fitted[name].transform(rows.where("side = 'test'")).where("prediction = label").count()
+    rows.unpersist()
+    order = sorted(pipelines, key=lambda name: (-right[name], name))
+    mp.save_model(fitted[order[0]], path or f"{new_work_dir(spark, 'best-model')}/model")
+    return spark.createDataFrame(
+        [(i, name, n_train + n_test, n_train, n_test, right[name] / n_test if n_test else None) for i, name in enumerate(order, 1)],
+        "rank INT, model STRING, n_rows BIGINT, n_train BIGINT, n_test BIGINT, accuracy DOUBLE",
+    )
+
+
 def cross_validate(spark: SparkSession, folder: str, k: int = 10, seed: int = 7) -> DataFrame:
     """Pooled held-out predictions of k-fold unigram TF-IDF Naive Bayes.
 
@@ -359,6 +405,20 @@ SELECT posts.id, posts.file_name, CASE WHEN s1 > s0 THEN 1.0 ELSE 0.0 END AS pre
 FROM posts JOIN post_predictions USING (tid)
 """
 
+WEAK_LABEL_AGREEMENT_SQL = r"""
+WITH """ + FIRST_POSTS_WITH_COUNTS_CTES + """,
+""" + naive_bayes_ctes(
+    "SELECT row_number() OVER () AS rid, CASE polarity WHEN 0 THEN 0 ELSE 1 END AS c, "
+    + token_list_sql("text")
+    + " AS terms FROM corpus, sw WHERE polarity IN (0, 4)",
+    "SELECT row_number() OVER () AS tid, n_pos > n_neg AS is_pos, "
+    "DATE '1970-01-01' + CAST(CAST(timestamp_ms AS BIGINT) // 86400000 AS INTEGER) AS day, " + token_list_sql("text")
+    + " AS terms FROM counted, sw WHERE text IS NOT NULL AND regexp_full_match(timestamp_ms, '[0-9]+') AND n_pos <> n_neg",
+) + r"""
+SELECT day, count(*) AS n_labelled, count(*) FILTER (WHERE (s1 > s0) = is_pos) AS n_agree, n_agree / n_labelled AS agreement
+FROM posts JOIN post_predictions USING (tid) GROUP BY day
+"""
+
 _FLAGSHIP_MODEL = naive_bayes_ctes(
     "SELECT row_number() OVER () AS rid, CASE polarity WHEN 0 THEN 0 ELSE 1 END AS c, "
     + token_list_sql(training_clean_sql("text"))

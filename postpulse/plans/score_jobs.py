@@ -70,6 +70,11 @@ def sentiment_peaks_report(spark: SparkSession, folder: str, k: int = 5) -> Data
     return series.sentiment_peaks(_scores(spark, folder), k)
 
 
+def volume_sentiment_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether sentiment follows volume: correlation of hourly posts with the positive share up to a day later."""
+    return series.volume_share_correlation(_scores(spark, folder))
+
+
 def negative_peak_tweets(spark: SparkSession, folder: str, days: int = 3, per_day: int = 10) -> DataFrame:
     """The most negative posts of the days where the positive share fell most.
 
@@ -239,6 +244,19 @@ FROM timed t JOIN falls f USING (day)
 QUALIFY rank <= 10
 """
 
+VOLUME_SHARE_CORRELATION_SQL = r"""
+WITH """ + _DISTINCT_SCORED + r""",
+hours AS (SELECT ms // 3600000 AS hour, count(*) AS n, count(*) FILTER (WHERE prediction = 1.0) / count(*) AS share
+          FROM timed GROUP BY 1),
+lags AS (SELECT CAST(unnest(range(0, 25)) AS INTEGER) AS lag),
+pairs AS (SELECT lag, coalesce(v.n, 0) AS volume, s.share
+          FROM lags CROSS JOIN hours s LEFT JOIN hours v ON v.hour = s.hour - lag
+          WHERE s.hour - lag >= (SELECT min(hour) FROM hours))
+SELECT lag, count(share) AS n_pairs,
+       CASE WHEN min(volume) < max(volume) AND min(share) < max(share) THEN corr(volume, share) END AS correlation
+FROM lags LEFT JOIN pairs USING (lag) GROUP BY lag
+"""
+
 STORED_PREDICTIONS_SQL = r"""
 SELECT tweet_id, time_stamp_ms, tweets, label, prediction, p_negative, p_positive,
        CASE WHEN regexp_full_match(time_stamp_ms, '[0-9]+')

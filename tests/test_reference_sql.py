@@ -37,6 +37,7 @@ CASES = [
     (mj.nb_bigram_tfidf, mj.PAIR_TFIDF_HOLDOUT_SQL),
     (mj.nb_unigram_counts, mj.VOCABULARY_COUNTS_HOLDOUT_SQL),
     (mj.cross_validate, mj.POOLED_FOLD_PREDICTIONS_SQL),
+    (mj.weak_label_agreement, mj.WEAK_LABEL_AGREEMENT_SQL),
     (aj.keep_alpha_tokens_archive, aj.ALPHA_TOKENS_SQL),
     (aj.clean_export_archive, aj.EXPORT_CLEANED_SQL),
     (aj.clean_export_archive_literal, aj.EXPORT_CLEANED_LITERAL_SQL),
@@ -51,6 +52,7 @@ CASES = [
     (aj.label_by_emoticon_archive, aj.EMOTICON_LABELS_SQL),
     (aj.label_by_lexicon_archive, aj.LEXICON_LABELS_SQL),
     (aj.label_by_substring_archive, aj.SUBSTRING_LABELS_SQL),
+    (aj.mention_sentiment, aj.MENTION_SENTIMENT_SQL),
     (aj.weak_label_archive, aj.WEAK_LABELS_SQL),
     (aj.keyword_daily_volume, aj.KEYWORD_DAILY_SQL),
     (aj.lexicon_daily_sentiment, aj.LEXICON_DAILY_SQL),
@@ -65,6 +67,7 @@ CASES = [
     (sj.rank_by_negativity, sj.NEGATIVITY_RANKING_SQL),
     (sj.sentiment_peaks_report, sj.SHARE_PEAKS_SQL),
     (sj.negative_peak_tweets, sj.NEGATIVE_PEAK_POSTS_SQL),
+    (sj.volume_sentiment_correlation, sj.VOLUME_SHARE_CORRELATION_SQL),
     (sj.store_predictions, sj.STORED_PREDICTIONS_SQL),
     (sj.load_predictions_arff, sj.ALL_PREDICTIONS_SQL),
     (lj.bad_line_reasons, lj.LINE_REASONS_SQL),
