@@ -231,6 +231,7 @@ def load_posts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(posts, rest)``: typed posts of an archive, and the lines that hold none, unchanged.
 
     A post is one JSON object with an id, a text and a time of 1 to 13 digits.
+    It keeps the columns of ``lines`` beside ``line``.
     """
     parsed = parse_lines(lines)
     p = F.col("post")
@@ -238,6 +239,6 @@ def load_posts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         p.isNotNull() & p["id_str"].isNotNull() & p["text"].isNotNull() & p["timestamp_ms"].rlike(r"^[0-9]{1,13}\z"),
         F.lit(False))
     posts = parsed.where(usable).select(
-        "file_name", "line_no", p["id_str"].alias("id_str"), times.post_time(p["timestamp_ms"]).alias("post_time"),
+        *[c for c in lines.columns if c != "line"], p["id_str"].alias("id_str"), times.post_time(p["timestamp_ms"]).alias("post_time"),
         p["user"]["screen_name"].alias("screen_name"), p["text"].alias("text"))
     return posts, parsed.where(~usable).select(lines.columns)

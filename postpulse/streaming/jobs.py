@@ -16,7 +16,7 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
@@ -144,6 +144,45 @@ def read_archive(spark: SparkSession, out: str) -> DataFrame:
     return df.select(F.col("_metadata.file_name").alias("archive_file"), F.col("value").alias("line"))
 
 
+def read_archive_rounds(spark: SparkSession, out: str, earlier: DataFrame) -> DataFrame:
+    """The archived lines with their file's size, and whether the file is one of ``earlier`` (``round`` 1) or newer (2).
+
+    ``earlier`` lists archive files (``archive_file``) as they stood when the archiver stopped.
+    """
+    known = earlier.select("archive_file").distinct().withColumn("_known", F.lit(True))
+    lines = read_archive(spark, out).join(known, "archive_file", "left")
+    size = F.count(F.lit(1)).over(Window.partitionBy("archive_file"))
+    return lines.select(
+        F.when(F.col("_known"), 1).otherwise(2).alias("round"), "archive_file", "line", size.alias("file_lines"))
+
+
+def posts_from_archive(spark: SparkSession, archive_folder: str, out: str, checkpoint: str, files_per_trigger: int = FILES_PER_TRIGGER) -> None:
+    """Turn the text files of :func:`archive_lines` into posts as they appear.
+
+    Typed posts go to ``out/posts``, all other lines unchanged to
+    ``out/quarantine``. The archive's own log tells which files are complete.
+    """
+    files = spark.readStream.option("lineSep", "\n").option("maxFilesPerTrigger", files_per_trigger).text(archive_folder)
+    posts_writer, rest_writer = batch_writer(f"{out}/posts"), batch_writer(f"{out}/quarantine")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        posts, rest = archive.load_posts(batch)
+        posts_writer(posts, batch_id)
+        rest_writer(rest, batch_id)
+        batch.unpersist()
+
+    lines = files.select(F.col("value").alias("line"))
+    query = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    run_available(query)
+
+
+def read_archived_posts(spark: SparkSession, out: str) -> DataFrame:
+    """The posts of :func:`posts_from_archive`."""
+    schema = "id_str STRING, post_time TIMESTAMP, screen_name STRING, text STRING"
+    return read_batches(spark, f"{out}/posts", schema).select("id_str", "post_time", "screen_name", "text")
+
+
 # --- cleaning -------------------------------------------------------------
 
 
