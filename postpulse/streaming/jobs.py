@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from postpulse.functions import text as tx
 from postpulse.functions import times
-from postpulse.functions.hashing import with_bucket_counts
 from postpulse.models.pipelines import load_model
 from postpulse.operators import labeling
 from postpulse.operators.filters import matched_keywords
@@ -35,7 +34,6 @@ from postpulse.streaming.landing import (
     read_batches,
     read_landing,
     run_available,
-    write_attempt,
 )
 
 # Python tasks do not import this package: the code of its UDFs travels
@@ -348,65 +346,75 @@ def read_scored_daily(spark: SparkSession, out: str) -> DataFrame:
 # Step size and L2 strength of the per-file gradient step.
 LEARNING_RATE = 0.5
 L2_PENALTY = 0.01
-# Terms are hashed into this many weights, so the model has a fixed size.
-NUM_WEIGHTS = 1 << 18
-
-
-def _gradient_sums(num_weights: int, weights_bc):
-    def run(batches):
-        w = weights_bc.value
-        bias, coef = float(w[0]), w[1:]
-        grad = np.zeros(num_weights)
-        n = right = 0
-        g_bias = 0.0
-        for pdf in batches:
-            for y, feats in zip(pdf["y"], pdf["features"]):
-                if y is None or (isinstance(y, float) and math.isnan(y)):
-                    continue
-                idx = np.fromiter((f["bucket"] for f in feats), dtype=np.int64, count=len(feats))
-                val = np.fromiter((f["count"] for f in feats), dtype=np.float64, count=len(feats))
-                p = 1.0 / (1.0 + math.exp(-(bias + float(coef[idx] @ val))))
-                n += 1
-                right += int((p > 0.5) == (y == 1.0))
-                g_bias += p - y
-                np.add.at(grad, idx, (p - y) * val)
-        nz = np.nonzero(grad)[0]
-        yield pd.DataFrame(
-            {"n": [n], "right": [right], "g_bias": [g_bias], "idx": [nz.astype(np.int32)], "g": [grad[nz]]}
-        )
-
-    return run
+# The intercept is kept among the weights under the empty term.
+INTERCEPT = ""
+_STEP_SCHEMA = (
+    "batch_no BIGINT, file_name STRING, n_posts BIGINT, n_labelled BIGINT, n_correct BIGINT, "
+    "terms ARRAY<STRING>, weights ARRAY<DOUBLE>"
+)
 
 
-_GRADIENT_SCHEMA = "n BIGINT, right BIGINT, g_bias DOUBLE, idx ARRAY<INT>, g ARRAY<DOUBLE>"
+def _steps_by_file(learning_rate: float, l2: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """One gradient step per file over rows (at, file_name, y, is_post, tokens, weight, batch_no), sorted by ``at``.
 
+    Rows with ``at`` 0 hold the weights so far. A weight is stored with the batch
+    that last changed it and shrinks by the penalty for every batch since.
+    """
+    shrink = 1.0 - learning_rate * l2
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        stored: dict[str, tuple[float, int]] = {INTERCEPT: (0.0, 0)}
+        done = 0
+
+        def weight(term: str) -> float:
+            value, since = stored.get(term, (0.0, done))
+            return value if term == INTERCEPT else value * shrink ** (done - since)
+
+        def step(file_name: str, posts: int, labelled: int, right: int, slopes: dict[str, float]) -> pd.DataFrame:
+            nonlocal done
+            changed = {INTERCEPT: weight(INTERCEPT) - learning_rate * slopes.pop(INTERCEPT, 0.0) / max(1, labelled)}
+            for term, slope in slopes.items():
+                changed[term] = weight(term) * shrink - learning_rate * slope / labelled
+            done += 1
+            stored.update({term: (value, done) for term, value in changed.items()})
+            return pd.DataFrame({
+                "batch_no": [done], "file_name": [file_name], "n_posts": [posts], "n_labelled": [labelled],
+                "n_correct": [right], "terms": [list(changed)], "weights": [list(changed.values())],
+            })
+
+        current, posts, labelled, right, slopes = None, 0, 0, 0, defaultdict(float)
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                if row.at == 0:
+                    stored[row.tokens[0]] = (row.weight, int(row.batch_no))
+                    done = max(done, int(row.batch_no))
+                    continue
+                if row.file_name != current:
+                    if current is not None:
+                        yield step(current, posts, labelled, right, slopes)
+                    current, posts, labelled, right, slopes = row.file_name, 0, 0, 0, defaultdict(float)
+                posts += row.is_post
+                if not math.isnan(row.y):
+                    score = weight(INTERCEPT) + sum(weight(t) for t in row.tokens)
+                    p = 1.0 / (1.0 + math.exp(-max(-30.0, min(30.0, score))))
+                    labelled += 1
+                    right += (p > 0.5) == (row.y == 1.0)
+                    for term in (INTERCEPT, *row.tokens):
+                        slopes[term] += p - row.y
+        if current is not None:
+            yield step(current, posts, labelled, right, slopes)
 
-def _load_weights(spark: SparkSession, root: str, before: int, num_weights: int) -> tuple[np.ndarray, int]:
-    """Weights (intercept first) of the latest version before batch ``before``, and its step count."""
-    versions = sorted((int(n.split("=", 1)[1]) for n in list_names(spark, root) if n.startswith("v=")), reverse=True)
-    w = np.zeros(num_weights + 1)
-    attempt = None
-    for v in versions:
-        if v < before:
-            attempt = committed_attempt(spark, f"{root}/v={v}")
-            if attempt is not None:
-                break
-    if attempt is None:
-        return w, 0
-    stored = spark.read.parquet(attempt).collect()
-    steps = 0
-    for r in stored:
-        if r["index"] < 0:
-            steps = int(r["weight"])
-        else:
-            w[r["index"]] = r["weight"]
-    return w, steps
+    return run
 
 
-def _save_weights(spark: SparkSession, root: str, batch_id: int, w: np.ndarray, steps: int) -> None:
-    nz = np.nonzero(w)[0]
-    pdf = pd.DataFrame({"index": np.append(nz, -1).astype(np.int32), "weight": np.append(w[nz], float(steps))})
-    write_attempt(spark.createDataFrame(pdf, "index INT, weight DOUBLE"), f"{root}/v={batch_id}")
+def _weights_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    """(term, weight, batch_no) as of the latest micro-batch before ``batch_id``."""
+    ids = sorted((int(n.split("=", 1)[1]) for n in list_names(spark, root) if n.startswith("batch_id=")), reverse=True)
+    for earlier in ids:
+        attempt = committed_attempt(spark, f"{root}/batch_id={earlier}") if earlier < batch_id else None
+        if attempt is not None:
+            return spark.read.parquet(attempt)
+    return spark.createDataFrame([], "term STRING, weight DOUBLE, batch_no BIGINT")
 
 
 def train_logistic_stream(
@@ -419,7 +427,6 @@ def train_logistic_stream(
     stopwords: Sequence[str],
     learning_rate: float = LEARNING_RATE,
     l2: float = L2_PENALTY,
-    num_weights: int = NUM_WEIGHTS,
     files_per_trigger: int = 100,
 ) -> None:
     """Online logistic regression over weakly labelled posts, one gradient step per archive file.
@@ -428,15 +435,14 @@ def train_logistic_stream(
     scored with the current weights (counting correct predictions), then the
     weights take one L2-regularised gradient step on the mean log-loss of
     those posts. Labels come from emoticons, then word lists; features are
-    counts of non-stop-word tokens hashed into ``num_weights`` weights.
-
-    Weights are model parameters of fixed size: the driver keeps them and
-    ships them to the executors for each step, the executors return
-    gradient sums, as MLlib's own optimisers do. Labelling and features are
-    computed once per micro-batch on the executors. After each micro-batch
-    the weights are written as version ``v=<batch id>``; a replayed batch
-    starts from the version before it and writes its own again, so it
-    yields the same weights.
+    counts of the tokens that are no stop words.
+
+    Weights are a table keyed by term, of which a micro-batch reads the terms
+    of its own posts. Labels and tokens are computed in parallel. A step needs
+    the weights of the one before, so the steps follow each other in one task;
+    it reads row by row and holds the weights of at most ``files_per_trigger``
+    files. Each file's changed weights are stored under its batch number; a
+    replayed micro-batch starts from the same weights and yields the same again.
     """
     positive, negative = labeling.emoticon_lists(emoticons)
     terms_table = labeling.lexicon_terms(lexicon).persist()
@@ -445,63 +451,49 @@ def train_logistic_stream(
         "file_name",
         "file_time",
         "line_no",
-        (F.col("post").isNotNull() & _p("text").isNotNull()).alias("_is_post"),
+        (F.col("post").isNotNull() & _p("text").isNotNull()).alias("is_post"),
         _p("text").alias("text"),
         archive.full_text(F.col("post")).alias("full_text"),
     )
-    weights_root = f"{out}/weights"
-    summary_writer = batch_writer(f"{out}/summary")
-    sc = spark.sparkContext
+    write_steps, write_weights = batch_writer(f"{out}/steps"), batch_writer(f"{out}/weights")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        files = [r["file_name"] for r in batch.select("file_time", "file_name").distinct().orderBy("file_time", "file_name").collect()]
+        order = Window.orderBy("file_time", "file_name")
+        files = batch.groupBy("file_name").agg(F.min("file_time").alias("file_time")).select(
+            "file_name", F.row_number().over(order).alias("at"))
         e_pos, e_neg = labeling.emoticon_counts(F.col("text"), positive, negative)
-        keyed = batch.where("_is_post").withColumn("_key", F.concat_ws("\u0000", "file_name", F.col("line_no").cast("string")))
-        keyed = keyed.withColumn("_e_pos", e_pos).withColumn("_e_neg", e_neg)
-        counted = labeling.lexicon_counts(keyed, F.col("full_text"), lexicon, key="_key", terms=terms_table)
+        keyed = batch.where("is_post").select(
+            "file_name", "line_no", "full_text", e_pos.alias("e_pos"), e_neg.alias("e_neg"),
+            tx.drop_words(tx.ascii_tokens("text"), stopwords).alias("tokens"),
+        ).withColumn("key", F.struct("file_name", "line_no"))
+        counted = labeling.lexicon_counts(
+            keyed, F.col("full_text"), lexicon, key="key", terms=terms_table, keep=["e_pos", "e_neg", "tokens"])
         label = F.coalesce(
-            labeling.majority_label(F.col("_e_pos"), F.col("_e_neg")),
-            labeling.majority_label(F.col("n_pos"), F.col("n_neg")),
-        )
-        tokens = tx.drop_words(tx.ascii_tokens("text"), stopwords)
-        feats = with_bucket_counts(counted, tokens, num_weights, "features").select(
-            "file_name",
-            F.when(label == "pos", 1.0).when(label == "neg", 0.0).alias("y"),
-            "features",
+            labeling.majority_label(F.col("e_pos"), F.col("e_neg")), labeling.majority_label(F.col("n_pos"), F.col("n_neg")))
+        posts = counted.select(
+            "key.file_name", "key.line_no", F.when(label == "pos", 1.0).when(label == "neg", 0.0).alias("y"), "tokens",
         ).persist()
-        per_file = {
-            r["file_name"]: (r["n"], r["n_y"])
-            for r in feats.groupBy("file_name").agg(F.count(F.lit(1)).alias("n"), F.count("y").alias("n_y")).collect()
-        }
-        w, steps = _load_weights(spark, weights_root, batch_id, num_weights)
-        summary = []
-        for name in files:
-            n_posts, n_y = per_file.get(name, (0, 0))
-            if n_y == 0:
-                steps += 1
-                summary.append((steps, name, int(n_posts), 0, 0))
-                continue
-            weights_bc = sc.broadcast(w)
-            parts = feats.where(F.col("file_name") == name).mapInPandas(_gradient_sums(num_weights, weights_bc), _GRADIENT_SCHEMA).collect()
-            weights_bc.unpersist()
-            n = sum(int(r["n"]) for r in parts)
-            right = sum(int(r["right"]) for r in parts)
-            steps += 1
-            if n > 0:
-                grad = np.zeros(num_weights)
-                for r in parts:
-                    np.add.at(grad, np.asarray(r["idx"], dtype=np.int64), np.asarray(r["g"], dtype=np.float64))
-                g_bias = sum(float(r["g_bias"]) for r in parts) / n
-                w[1:] = w[1:] * (1.0 - learning_rate * l2) - learning_rate * grad / n
-                w[0] -= learning_rate * g_bias
-            if not np.isfinite(w).all():
-                raise ValueError("weights diverged")
-            summary.append((steps, name, int(n_posts), n, right))
-        _save_weights(spark, weights_root, batch_id, w, steps)
-        schema = "batch_no BIGINT, file_name STRING, n_posts BIGINT, n_labelled BIGINT, n_correct BIGINT"
-        summary_writer(spark.createDataFrame(summary, schema), batch_id)
-        feats.unpersist()
+
+        before = _weights_before(spark, f"{out}/weights", batch_id)
+        used = posts.where("y IS NOT NULL").select(F.explode("tokens").alias("term")).distinct()
+        known = before.join(used, "term", "left_semi").unionByName(before.where(F.col("term") == INTERCEPT))
+        nothing = F.array().cast("array<string>")
+        rows = (
+            posts.join(files, "file_name").withColumn("is_post", F.lit(1))
+            .unionByName(files.select("*", F.lit(0).alias("is_post"), nothing.alias("tokens")), allowMissingColumns=True)
+            .unionByName(known.select(F.lit(0).alias("at"), F.array("term").alias("tokens"), "weight", "batch_no"),
+                         allowMissingColumns=True)
+        )
+        in_order = rows.repartition(1).sortWithinPartitions("at", "line_no")
+        write_steps(in_order.mapInPandas(_steps_by_file(learning_rate, l2), _STEP_SCHEMA), batch_id)
+
+        steps = spark.read.parquet(committed_attempt(spark, f"{out}/steps/batch_id={batch_id}"))
+        changed = steps.select("batch_no", F.explode(F.arrays_zip("terms", "weights")).alias("c")).select(
+            F.col("c.terms").alias("term"), F.col("c.weights").alias("weight"), "batch_no")
+        write_weights(before.unionByName(changed).groupBy("term").agg(
+            F.max_by("weight", "batch_no").alias("weight"), F.max("batch_no").alias("batch_no")), batch_id)
+        posts.unpersist()
         batch.unpersist()
 
     query = lines.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -513,5 +505,4 @@ def train_logistic_stream(
 
 def read_training_summary(spark: SparkSession, out: str) -> DataFrame:
     """One row per archive file (one gradient step) of :func:`train_logistic_stream`."""
-    schema = "batch_no BIGINT, file_name STRING, n_posts BIGINT, n_labelled BIGINT, n_correct BIGINT"
-    return read_batches(spark, f"{out}/summary", schema).select("batch_no", "file_name", "n_posts", "n_labelled", "n_correct")
+    return read_batches(spark, f"{out}/steps", _STEP_SCHEMA).select("batch_no", "file_name", "n_posts", "n_labelled", "n_correct")
