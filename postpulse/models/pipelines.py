@@ -1,14 +1,12 @@
 """MLlib pipelines for sentiment classification.
 
 A pipeline runs from raw text to prediction: optional cleaning, tokenizing,
-stop-word removal, optional n-grams, then hashed counts (``HashingTF``), a
-vocabulary (``CountVectorizer``) or embeddings (``Word2Vec``), optional
-IDF weights, and a classifier. The fitted ``PipelineModel`` holds every
+stop-word removal, optional n-grams, then hashed counts (``HashingTF``) or a
+vocabulary (``CountVectorizer``), optional IDF weights, and a classifier. The fitted ``PipelineModel`` holds every
 stage, so scoring loads one folder and refits nothing.
 
-Driver memory: the fitted parameters (3,000-wide hashing, a bounded
-vocabulary, embeddings for the term vocabulary) are what reach the driver;
-rows stay on the executors.
+Driver memory: the fitted parameters (3,000-wide hashing, a vocabulary) are
+what reach the driver; rows stay on the executors.
 """
 
 from __future__ import annotations
@@ -17,7 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, NGram, StopWordsRemover, Word2Vec
+from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, NGram, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,14 +78,6 @@ def vocabulary_counts_nb(stopwords: Sequence[str], vocab_size: int = NUM_FEATURE
     return Pipeline(stages=stages)
 
 
-def word2vec_nb(stopwords: Sequence[str], clean: bool = True, size: int = 1000, min_count: int = 0, seed: int = 42) -> Pipeline:
-    """Word pairs → averaged ``Word2Vec`` embeddings → Gaussian Naive Bayes."""
-    stages, terms = text_stages(stopwords, clean=clean, n=2)
-    stages.append(Word2Vec(inputCol=terms, outputCol="features", vectorSize=size, minCount=min_count, seed=seed))
-    stages.append(NaiveBayes(featuresCol="features", labelCol="label", modelType="gaussian"))
-    return Pipeline(stages=stages)
-
-
 def stemmed_logistic(
     stopwords: Sequence[str], rules: Sequence[tuple[str, str]] = (), reg_param: float = 0.01, max_iter: int = 10_000
 ) -> Pipeline:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import IDF, CountVectorizerModel, HashingTF, StopWordsRemover
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +19,7 @@ from postpulse.functions import text as tx
 from postpulse.functions import times
 from postpulse.models import pipelines as mp
 from postpulse.models.stages import AsciiTokenizer
-from postpulse.operators import dedupe, labeling, ranking, series
+from postpulse.operators import dedupe, embeddings, labeling, ranking, series
 from postpulse.operators.sampling import fold_of, sample_exact, split_side
 from postpulse.plans.archive_jobs import FIRST_POSTS_WITH_COUNTS_CTES
 from postpulse.plans.common import labelled_rows, replace_rule_list, stopword_list, table
@@ -105,10 +105,27 @@ def nb_unigram_counts(spark: SparkSession, folder: str, vocab_size: int = mp.NUM
     return _experiment(rows, pipeline, 0.6)
 
 
+def _word_pairs(rows: DataFrame, stop: list[str], clean: bool = False) -> DataFrame:
+    """``rows`` with their word pairs as ``grams`` in place of the text."""
+    stages, terms = mp.text_stages(stop, clean=clean, n=2)
+    return Pipeline(stages=stages).fit(rows.limit(0)).transform(rows).select(*[c for c in rows.columns if c != "text"], terms)
+
+
+def _with_pair_features(pairs: DataFrame, fit_rows: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """``pairs`` with mean embeddings as ``features``, and the embeddings, learned from ``fit_rows``."""
+    vectors = embeddings.term_vectors(fit_rows, "grams", size).checkpoint()
+    rows = embeddings.mean_vectors(pairs, "grams", vectors, size)
+    return rows.withColumn("features", array_to_vector("vector")).drop("vector"), vectors
+
+
 def nb_word2vec(spark: SparkSession, folder: str, size: int = 1000) -> DataFrame:
-    """Hold-out accuracy of Gaussian Naive Bayes on averaged word-pair embeddings."""
-    rows = _eligible(spark, folder)
-    return _experiment(rows, mp.word2vec_nb(stopword_list(spark, folder), clean=True, size=size), 0.7)
+    """Hold-out accuracy of Gaussian Naive Bayes on averaged word-pair embeddings.
+
+    Embeddings are learned without labels from all rows, so every pair has one.
+    """
+    pairs = _word_pairs(_eligible(spark, folder), stopword_list(spark, folder), clean=True)
+    features, _ = _with_pair_features(pairs, pairs, size)
+    return _experiment(features, Pipeline(stages=[NaiveBayes(modelType="gaussian")]), 0.7)
 
 
 def corpus_model(spark: SparkSession, folder: str):
@@ -168,26 +185,34 @@ def compare_models(spark: SparkSession, folder: str, path: str | None = None, tr
 
     Every model is fitted on the same train rows. The most accurate one is saved
     with all its feature stages in ``path`` (default: a new folder), ready for
-    :func:`postpulse.models.pipelines.load_model`.
+    :func:`postpulse.models.pipelines.load_model`; embeddings lie beside it in
+    a table, ``<path>-term-vectors``.
     """
     stop = stopword_list(spark, folder)
     pipelines = {
         "unigram_counts": mp.vocabulary_counts_nb(stop),
         "unigram_tfidf": mp.hashed_tfidf_nb(stop),
         "bigram_tfidf": mp.hashed_tfidf_nb(stop, n=2),
-        "word2vec": mp.word2vec_nb(stop, clean=False),
+        "word2vec": Pipeline(stages=[NaiveBayes(modelType="gaussian")]),
         "logistic": mp.stemmed_logistic(stop),
     }
     rows = _eligible(spark, folder).withColumn("side", split_side(F.col("id"), train, seed)).persist()
     sizes = {r["side"]: r["count"] for r in rows.groupBy("side").count().collect()}
     n_train, n_test = sizes.get("train", 0), sizes.get("test", 0)
+    pairs = _word_pairs(rows, stop)
+    embedded, vectors = _with_pair_features(pairs, pairs.where("side = 'train'"), size=1000)
     fitted, right = {}, {}
     for name, pipeline in pipelines.items():
-        fitted[name] = pipeline.fit(rows.where("side = 'train'"))
-        right[name] = fitted[name].transform(rows.where("side = 'test'")).where("prediction = label").count()
+        given = embedded.persist() if name == "word2vec" else rows
+        fitted[name] = pipeline.fit(given.where("side = 'train'"))
+        right[name] = fitted[name].transform(given.where("side = 'test'")).where("prediction = label").count()
+    embedded.unpersist()
     rows.unpersist()
     order = sorted(pipelines, key=lambda name: (-right[name], name))
-    mp.save_model(fitted[order[0]], path or f"{new_work_dir(spark, 'best-model')}/model")
+    target = path or f"{new_work_dir(spark, 'best-model')}/model"
+    mp.save_model(fitted[order[0]], target)
+    if order[0] == "word2vec":
+        vectors.write.parquet(f"{target}-term-vectors")
     return spark.createDataFrame(
         [(i, name, n_train + n_test, n_train, n_test, right[name] / n_test if n_test else None) for i, name in enumerate(order, 1)],
         "rank INT, model STRING, n_rows BIGINT, n_train BIGINT, n_test BIGINT, accuracy DOUBLE",
@@ -229,15 +254,12 @@ def cross_validate(spark: SparkSession, folder: str, k: int = 10, seed: int = 7)
     return pooled
 
 
-def word2vec_vectors(spark: SparkSession, folder: str, size: int = 1000, min_count: int = 0) -> DataFrame:
+def word2vec_vectors(spark: SparkSession, folder: str, size: int = 1000) -> DataFrame:
     """Averaged word-pair embeddings of each corpus row."""
-    from pyspark.ml.feature import Word2Vec
-
-    stop = stopword_list(spark, folder)
-    stages, terms = mp.text_stages(stop, n=2)
-    stages.append(Word2Vec(inputCol=terms, outputCol="vec", vectorSize=size, minCount=min_count, seed=42))
-    model = mp.fit(Pipeline(stages=stages), _corpus(spark, folder))
-    return model.transform(_corpus(spark, folder)).select("polarity", "id", vector_to_array("vec").alias("vector"))
+    rows = _corpus(spark, folder).select("polarity", "id", "text")
+    pairs = _word_pairs(rows, stopword_list(spark, folder))
+    vectors = embeddings.term_vectors(pairs, "grams", size)
+    return embeddings.mean_vectors(pairs, "grams", vectors, size)
 
 
 def train_logistic(spark: SparkSession, folder: str) -> DataFrame:

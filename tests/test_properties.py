@@ -189,6 +189,7 @@ def test_word2vec_vectors(spark):
 
     folder = str(data_root() / "sf0.001")
     rows = mj.word2vec_vectors(spark, folder).collect()
+    assert len(rows) == spark.read.parquet(f"{folder}/corpus.parquet").count()
     pairs = {r.id: r for r in cj.word_pairs_corpus(spark, folder).collect()}
     by_terms = {}
     for r in rows:
@@ -197,7 +198,7 @@ def test_word2vec_vectors(spark):
         if not key:
             assert all(v == 0.0 for v in r.vector)
         if key in by_terms:
-            assert np.allclose(by_terms[key], r.vector)
+            assert by_terms[key] == r.vector
         by_terms[key] = r.vector
 
 

@@ -6,6 +6,7 @@ All lines, ids and file names below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 import time
 from collections import Counter
@@ -85,6 +86,30 @@ def test_cleaning_stream_quarantines_and_survives_restart(spark, tmp_path):
     assert bad == [("c/Feed.100", 2, "malformed"), ("c/Feed.200", 1, "missing_created_at")]
 
 
+def test_training_keeps_every_term_however_files_are_grouped(spark, tmp_path):
+    landing_dir, base = str(tmp_path / "landing"), time.time() - 100
+    emoticons = spark.createDataFrame([(":)", "positive"), (":(", "negative")], "symbol string, polarity string")
+    lexicon = spark.createDataFrame([("nice", "positive")], "term string, polarity string")
+    texts = [[f"birdie{i}x{j} {':)' if (i + j) % 2 else ':('} the putt" for j in range(300)] for i in range(3)]
+    for i, lines in enumerate([*texts, ["the plain words"]]):
+        _land(landing_dir, f"d/Feed.{i}", [_post(str(j), t) for j, t in enumerate(lines)],
+              dt.datetime(2026, 4, 2 + i, tzinfo=dt.timezone.utc), base + i)
+    found = []
+    for size in (1, 3):
+        out = str(tmp_path / f"out{size}")
+        jobs.train_logistic_stream(spark, landing_dir, out, f"{out}-ck", emoticons, lexicon, ["the"], files_per_trigger=size)
+        steps = landing.read_batches(spark, f"{out}/steps", jobs._STEP_SCHEMA).orderBy("batch_no").collect()
+        found.append([(r.batch_no, r.n_posts, r.n_labelled, r.n_correct, dict(zip(r.terms, r.weights))) for r in steps])
+    for one, three in zip(*found, strict=True):
+        assert one[:4] == three[:4] and one[4].keys() == three[4].keys()
+        assert all(math.isclose(one[4][t], three[4][t], abs_tol=1e-12) for t in one[4])
+    assert [f[:3] for f in found[0]] == [(1, 300, 300), (2, 300, 300), (3, 300, 300), (4, 1, 0)]
+    words = {w for lines in texts for t in lines for w in t.replace(":)", "").replace(":(", "").split()} - {"the"}
+    assert set().union(*(f[4] for f in found[0])) == words | {jobs.INTERCEPT}
+    # First step by hand: all weights 0, so every post is predicted with 0.5.
+    assert math.isclose(found[0][0][4]["birdie0x1"], 0.5 * 0.5 / 300)
+
+
 def test_a_replayed_batch_counts_once(spark, tmp_path):
     out = str(tmp_path / "out")
     write = landing.batch_writer(out)
