@@ -4,7 +4,8 @@ Texts become sets of hashed word shingles, and equal sets fold into one class.
 A class's signature hangs in several trees, each sorted by other parts of the
 signature. Classes under a common prefix form a region; a crowded region is
 told apart by a longer prefix. Within a region, compact sketches link what looks
-alike. These provisional links only say whom to compare: every final link
+alike; members of a crowded region that are not linked by then meet in tasks of
+bounded size. These provisional links only say whom to compare: every final link
 rests on the full shingle sets.
 """
 
@@ -27,6 +28,8 @@ TREES, LEVELS = 16, 8
 DEPTHS = (3, 5, 8)
 #: Members of a region before it is split, and shingles that one task compares at once.
 REGION_SIZE, GROUP_SHINGLES = 500, 2_000_000
+#: Members of a crowded region in each of the two parts that one task compares.
+PART_SIZE = 2_000
 #: Share of equal sketch bytes from which a pair is compared in full; 0.8 falls below it once in 200,000 pairs.
 SKETCH_BAR = 0.64
 
@@ -96,13 +99,13 @@ def spread(size: int, alike: Callable[[int, np.ndarray], np.ndarray]) -> list[tu
     return links
 
 
-def _sketch_links(members: pd.DataFrame) -> list[tuple[int, int]]:
+def _by_sketch(members: pd.DataFrame) -> Callable[[int, np.ndarray], np.ndarray]:
     sketches = np.frombuffer(b"".join(members["sketch"]), np.uint8).reshape(len(members), -1)
-    return spread(len(members), lambda x, others: (sketches[others] == sketches[x]).mean(axis=1) >= SKETCH_BAR)
+    return lambda x, others: (sketches[others] == sketches[x]).mean(axis=1) >= SKETCH_BAR
 
 
-def _exact_links(percent: int) -> Callable[[pd.DataFrame], list[tuple[int, int]]]:
-    def links(members: pd.DataFrame) -> list[tuple[int, int]]:
+def _by_set(percent: int) -> Callable[[pd.DataFrame], Callable[[int, np.ndarray], np.ndarray]]:
+    def compare(members: pd.DataFrame) -> Callable[[int, np.ndarray], np.ndarray]:
         sets = [np.frombuffer(s, np.uint64) for s in members["set"]]
         sizes = np.array([len(s) for s in sets])
 
@@ -112,46 +115,89 @@ def _exact_links(percent: int) -> Callable[[pd.DataFrame], list[tuple[int, int]]
             shared = np.add.reduceat((sets[x][at] == joined).astype(np.int64), np.cumsum(sizes[others]) - sizes[others])
             return 100 * shared >= percent * (sizes[x] + sizes[others] - shared)
 
-        return spread(len(members), alike)
+        return alike
 
-    return links
+    return compare
+
+
+def _new_links(
+    members: pd.DataFrame, compare: Callable[[pd.DataFrame], Callable[[int, np.ndarray], np.ndarray]]
+) -> list[tuple[int, int]]:
+    """Links between members of different owners; those of one owner count as joined and are not compared."""
+    owners, near = members["owner"].to_numpy(), compare(members)
 
+    def alike(x: int, others: np.ndarray) -> np.ndarray:
+        joined = owners[others] == owners[x]
+        if not joined.all():
+            joined[~joined] = near(x, others[~joined])
+        return joined
 
-def _linked(rows: DataFrame, group: str, links: Callable[[pd.DataFrame], list[tuple[int, int]]]) -> DataFrame:
-    """What ``links`` finds within each group of ``rows``, as (a, b, region) with a the smallest id it reaches.
+    return [(x, y) for x, y in spread(len(members), alike) if owners[x] != owners[y]]
+
+
+def _linked(
+    rows: DataFrame, compare: Callable[[pd.DataFrame], Callable[[int, np.ndarray], np.ndarray]]
+) -> DataFrame:
+    """New links within each group of ``rows`` (id, group, owner, ...), as (a, b, region) with a the smallest id reached.
 
     A group fits into memory.
     """
 
     def tasks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def found(part: pd.DataFrame) -> pd.DataFrame:
-            out, keys, ids = [], part[group].to_numpy(), part["id"].to_numpy()
+            out, keys, ids = [], part["group"].to_numpy(), part["id"].to_numpy()
             ends = np.flatnonzero(np.concatenate([keys[1:] != keys[:-1], [True]])) + 1 if len(keys) else []
             start = 0
             for end in ends:
                 if end - start > 1:
-                    out += [(ids[start + x], ids[start + y], keys[start]) for x, y in links(part.iloc[start:end])]
+                    out += [(ids[start + x], ids[start + y], keys[start]) for x, y in _new_links(part.iloc[start:end], compare)]
                 start = end
             return pd.DataFrame(out, columns=["a", "b", "region"], dtype="int64")
 
         held: list[pd.DataFrame] = []
         for batch in batches:
             if len(batch):
-                last = batch[group].iloc[-1]
-                if batch[group].iloc[0] == last and held and held[-1][group].iloc[-1] == last:
+                last = batch["group"].iloc[-1]
+                if batch["group"].iloc[0] == last and held and held[-1]["group"].iloc[-1] == last:
                     held.append(batch)
                     continue
-                unfinished = batch[group] == last
+                unfinished = batch["group"] == last
                 yield found(pd.concat([*held, batch[~unfinished]]))
                 held = [batch[unfinished]]
         if held:
             yield found(pd.concat(held))
 
-    return rows.repartition(group).sortWithinPartitions(group, "id").mapInPandas(tasks, "a long, b long, region long")
+    return rows.repartition("group").sortWithinPartitions("group", "id").mapInPandas(tasks, "a long, b long, region long")
+
 
+def _between(members: DataFrame, bound: int) -> DataFrame:
+    """``members`` (id, group, owner, weight) dealt into tasks, as (id, owner, group) with a group for each task.
 
-def _regions(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Regions (region, id) of bounded size, and links (a, b, region) for those crowded at full depth.
+    Any two members of a group meet in some task, except those of one owner
+    heavier than ``bound``, whose parts need not meet each other. A task holds
+    two parts of about ``bound``. So an owner with nearly the whole group costs
+    in proportion to its size, and only what belongs to many owners is
+    compared part by part.
+    """
+    held = members.groupBy("group", "owner").agg(F.sum("weight").alias("held"))
+    held = held.withColumn("alone", F.col("held") > bound)
+    held = saved(held.withColumn("pool", F.xxhash64("group", F.when(F.col("alone"), F.col("owner")))))
+    pools = held.groupBy("group", "pool", "alone").agg(F.ceil(F.sum("held") / bound).alias("parts"))
+    parts = pools.withColumn("at", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).select(
+        "group", "pool", "alone", F.xxhash64("pool", "at").alias("part"))
+    others = parts.select("group", F.col("pool").alias("other_pool"), F.col("part").alias("other"))
+    tasks = parts.join(others, "group").where(
+        "part = other AND NOT alone OR part < other AND (pool != other_pool OR NOT alone)"
+    ).select(F.xxhash64("part", "other").alias("task"), F.explode(F.array_distinct(F.array("part", "other"))).alias("part"))
+    dealt = members.join(held.select("group", "owner", "pool"), ["group", "owner"]).join(
+        pools.select("pool", "parts"), "pool")
+    at = F.pmod(F.xxhash64("id"), F.col("parts"))
+    return dealt.select("id", "owner", F.xxhash64("pool", at).alias("part")).join(tasks, "part").select(
+        "id", "owner", F.col("task").alias("group"))
+
+
+def _regions(classes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Regions (group, id) of bounded size, links (a, b, region) for those crowded at full depth, and all crowded ones.
 
     Members with one signature throughout a tree are linked to their smallest id, in
     parts of bounded size.
@@ -161,8 +207,10 @@ def _regions(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
         keyed = waiting.withColumn("region", F.col("branch")[depth])
         sizes = keyed.groupBy("region").agg(F.count("*").alias("members"), F.min("id").alias("first"))
         found = saved(keyed.join(sizes.where("members > 1"), "region"))
-        regions.append(found.where(F.col("members") <= REGION_SIZE).select("region", "id"))
+        regions.append(found.where(F.col("members") <= REGION_SIZE).select(F.col("region").alias("group"), "id"))
         waiting = found.where(F.col("members") > REGION_SIZE)
+        if depth == 0:
+            packed = waiting.select(F.col("region").alias("group"), "id")
         if depth + 1 < len(DEPTHS):
             waiting = waiting.select("id", "branch")
             if waiting.isEmpty():
@@ -174,11 +222,11 @@ def _regions(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
     crowded = waiting.where("id > first").select(
         F.col("first").alias("a"), F.col("id").alias("b"), F.xxhash64("region", part).alias("region")
     ) if part is not None else waiting.sparkSession.createDataFrame([], "a long, b long, region long")
-    return together, crowded
+    return together, crowded, packed
 
 
 def _with_sets(docs: DataFrame, members: DataFrame, width: int) -> DataFrame:
-    """``members`` (id, group) with the full shingle ``set`` of each id.
+    """``members`` (id, group, owner) with the full shingle ``set`` of each id.
 
     The ids' hash slots, a table of bounded size, first rule out most other
     documents where they are read.
@@ -190,9 +238,9 @@ def _with_sets(docs: DataFrame, members: DataFrame, width: int) -> DataFrame:
     def tasks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingles(t, width).tobytes() for t in batch["text"]]
-            yield pd.DataFrame({"id": batch["id"], "group": batch["group"], "set": sets})
+            yield batch[["id", "group", "owner"]].assign(set=sets)
 
-    return texts.select("id", "group", "text").mapInPandas(tasks, "id long, group long, set binary")
+    return texts.select("id", "group", "owner", "text").mapInPandas(tasks, "id long, group long, owner long, set binary")
 
 
 def find_near_duplicates(
@@ -229,20 +277,33 @@ def find_near_duplicates(
     classed = saved(classed.select("id", F.col("elected").alias("first")).distinct())
     classes = rows.join(classed.where("id = first").select("id"), "id", "left_semi").where("class IS NOT NULL")
 
-    regions, crowded = _regions(classes)
-    likely = saved(_linked(regions.join(classes.select("id", "sketch"), "id"), "region", _sketch_links).union(crowded))
+    regions, crowded, packed = _regions(classes)
+    sketches, alone = classes.select("id", "sketch"), F.col("id").alias("owner")
+    likely = saved(_linked(regions.select("id", "group", alone).join(sketches, "id"), _by_sketch).union(crowded))
     near = connected_components(likely)
-    weights = near.join(rows.select("id", "n_shingles"), "id").groupBy("component").agg(
-        F.sum("n_shingles").alias("weight"))
+    if not packed.isEmpty():
+        apart = packed.join(near, "id", "left").select(
+            "id", "group", F.coalesce("component", "id").alias("owner"), F.lit(1).alias("weight"))
+        more = saved(_linked(_between(apart, PART_SIZE).join(sketches, "id"), _by_sketch))
+        if not more.isEmpty():
+            near = connected_components(near.toDF("a", "b").union(more.select("a", "b")))
+    near = near.join(rows.select("id", "n_shingles"), "id")
+    weights = near.groupBy("component").agg(F.sum("n_shingles").alias("weight"))
     near = saved(near.join(weights, "component"))
-    large = near.where(F.col("weight") > GROUP_SHINGLES).select("id")
+    large = near.where(F.col("weight") > GROUP_SHINGLES)
     by_region = likely.select(F.explode(F.array("a", "b")).alias("id"), F.col("region").alias("group")).distinct()
     members = saved(near.where(F.col("weight") <= GROUP_SHINGLES).select("id", F.col("component").alias("group")).union(
-        by_region.join(large, "id", "left_semi")))
-    links = _linked(_with_sets(docs, members, width), "group", _exact_links(percent))
-
-    # Links within a whole component already lead to its smallest id; regions of a large one have yet to be joined.
-    joined = links.select("b", "a") if large.isEmpty() else connected_components(links)
+        by_region.join(large, "id", "left_semi")).withColumn("owner", F.col("id")))
+    links = _linked(_with_sets(docs, members, width), _by_set(percent))
+
+    if large.isEmpty():  # links within a whole component already lead to its smallest id
+        joined = links.select("b", "a")
+    else:  # regions of a large one have yet to be joined, and what they left apart to be compared
+        joined = connected_components(links)
+        apart = large.select("id", F.col("component").alias("group"), F.col("n_shingles").alias("weight")).join(
+            joined, "id", "left").select("id", "group", F.coalesce("component", "id").alias("owner"), "weight")
+        more = _linked(_with_sets(docs, saved(_between(apart, GROUP_SHINGLES // 2)), width), _by_set(percent))
+        joined = connected_components(joined.toDF("a", "b").union(more.select("a", "b")))
     joined = joined.toDF("first", "component")
     found = classed.join(joined, "first", "left").select(
         "id", F.coalesce("component", "first").alias("component_id"))

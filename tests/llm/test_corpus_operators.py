@@ -104,6 +104,20 @@ def test_crowded_regions_lose_no_group(spark, monkeypatch):
     assert all(r.kept for r in found if r.doc_id >= 100)
 
 
+def test_pairs_in_a_large_family_are_found(spark, monkeypatch):
+    """All texts share a passage but only pairs are near copies: 0.81 within a pair, 0.78 otherwise."""
+    monkeypatch.setattr(near_duplicates, "REGION_SIZE", 8)
+    monkeypatch.setattr(near_duplicates, "PART_SIZE", 50)
+    monkeypatch.setattr(near_duplicates, "GROUP_SHINGLES", 20_000)
+    rng = random.Random(7)
+    passage, rows = words(rng, 263), []
+    for i in range(0, 300, 2):
+        own = words(rng, 6)
+        rows += [(i + k, f"{passage} {own} {words(rng, 31)}") for k in (0, 1)]
+    found = near_duplicates.find_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_packed_pieces_give_the_documents_back(docs, nothing):
     pieces = packing.pack_documents(docs, capacity=64, pool=20).collect()
     model = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
