@@ -90,30 +90,38 @@ class ToxicityModel:
         return total / np.log(len(text) + 20.0) if total else 0.0
 
 
-def _cover(found: list[set[str]], weights: dict[str, float], least: int) -> list[str]:
-    """Entries that together occur in all toxic texts, the widest first, down to ``least`` new texts each."""
-    open_texts, chosen = [f for f in found if f], []
-    while open_texts:
-        seen = Counter(entry for entries in open_texts for entry in entries)
-        best = max(seen, key=lambda e: (seen[e] * weights[e], -len(e), e))
-        if seen[best] < least:
-            break
-        chosen.append(best)
-        open_texts = [f for f in open_texts if best not in f]
-    return chosen
+def _without_repeats(found: dict[str, tuple[float, int]]) -> dict[str, float]:
+    """Weights of the entries in ``found`` (weight, toxic texts), without those that only repeat another.
+
+    A beginning goes where a longer one occurs in as many toxic texts, so that
+    "pathetic" does not condemn "path". Of a word and the beginning with the
+    same letters, the one that explains more stays.
+    """
+    reach, chosen = Counter(), {}
+    for entry, (_, toxic) in found.items():
+        if not entry.endswith(" "):
+            for n in range(1, len(entry)):
+                reach[entry[:n]] = max(reach[entry[:n]], toxic)
+    for entry in sorted(found):  # a beginning comes before the word with its letters
+        weight, toxic = found[entry]
+        letters = entry.rstrip(" ")
+        if entry != letters or toxic > reach[entry]:
+            if letters not in chosen or weight * toxic > np.prod(found[chosen[letters]]):
+                chosen[letters] = entry
+    return {entry: found[entry][0] for entry in chosen.values()}
 
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, train: Column | None = None, id_col: str = "doc_id", text_col: str = "text",
-    label_col: str = "toxic", per_class: int = 10_000, candidates: int = 5_000, least: int = 3,
+    label_col: str = "toxic", per_class: int = 10_000, least: int = 3, bar: float = 3.0,
     exceptions: Sequence[str] = EXCEPTIONS,
 ) -> ToxicityModel:
     """Learn the lexicon from the labelled documents, or from those for which ``train`` holds.
 
     At most ``per_class`` documents of each class are read. Entries are weighed
-    by the log ratio of their shares of toxic and other documents; the
-    ``candidates`` strongest compete, and those that together explain the
-    toxic documents stay. Without toxic documents the lexicon is empty.
+    by the log ratio of their shares of toxic and other documents. Every entry
+    above ``bar`` that occurs in at least ``least`` toxic documents counts.
+    Without toxic documents the lexicon is empty.
     """
     train = F.lit(True) if train is None else train
     sample = labelled_sample(docs, labels, label_col, train, id_col, text_col, per_class).dropDuplicates(["text"])
@@ -133,17 +141,9 @@ def fit_toxicity(
     counts = sample.mapInPandas(count, "entry string, label int, n long").groupBy("entry").agg(
         F.sum(F.col("n") * F.col("label")).alias("toxic"), F.sum(F.col("n") * (1 - F.col("label"))).alias("clean"))
     ratio = F.log((F.col("toxic") + 0.5) / (size.get(1, 0) + 1)) - F.log((F.col("clean") + 0.5) / (size.get(0, 0) + 1))
-    strongest = counts.withColumn("weight", ratio).where((F.col("toxic") >= least) & (F.col("weight") > 1)).orderBy(
-        F.desc(F.col("weight") * F.col("toxic")), "entry").limit(candidates).collect()
-    weights = {r["entry"]: r["weight"] for r in strongest}
-
-    @F.pandas_udf("array<string>")
-    def known(texts: pd.Series) -> pd.Series:
-        return pd.Series([
-            sorted({e for w in set(_WORD.findall(fold(t))) for e in _entries(w)} & weights.keys()) for t in texts])
-
-    toxic = [set(r[0]) for r in sample.where("label = 1").select(known("text")).collect()]
-    model = ToxicityModel({e: weights[e] for e in _cover(toxic, weights, least)}, tuple(exceptions))
+    strong = counts.withColumn("weight", ratio).where((F.col("toxic") >= least) & (F.col("weight") > bar)).collect()
+    weights = _without_repeats({r["entry"]: (r["weight"], r["toxic"]) for r in strong})
+    model = ToxicityModel(weights, tuple(exceptions))
     rows = sample.select("label", _severity(model, "text").alias("severity")).toPandas()
     slope, offset = _calibrate(rows["severity"].to_numpy(float), rows["label"].to_numpy(float))
     return ToxicityModel(model.weights, model.exceptions, slope, offset)

@@ -261,3 +261,15 @@ def test_disguised_insults_and_exceptions():
         "you m0r0n!", "you mоrоn", "oxymoron", "vequaire", "lovequ", "the trash can", "trash", "moronic", "")]
     assert severe == [True, True, False, True, False, False, True, False, False]
     assert toxicity.fold("A1B 2026") == "aib 2026"
+
+
+def test_every_insult_is_learned(spark):
+    """One insult in all toxic texts does not push out another that stands beside it; the texts are made up."""
+    rng = random.Random(8)
+    rows = [(i, f"{words(rng, 20)} you {'moron pathetic' if i % 2 else 'moron'} {words(rng, 20)}", 1) for i in range(40)]
+    rows += [(100 + i, f"{words(rng, 20)} you follow the path {words(rng, 20)}", 0) for i in range(160)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(frame.drop("toxic"), frame.drop("text"))
+    texts = spark.createDataFrame([(t,) for t in ("how pathetic", "what a moron", "a path")], "text string")
+    severe = [r.s > 0.5 for r in texts.select(toxicity.toxicity_score(model).alias("s")).collect()]
+    assert severe == [True, True, False]
