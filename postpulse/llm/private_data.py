@@ -29,7 +29,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TERM = re.compile(r"[^\W\d_]{4,}")
-_SLOTS = 1 << 18
+#: Hash slots of the terms looked for, and how many one piece of the bitmap holds.
+_SLOTS, _PIECE = 1 << 24, 1 << 15
 #: Characters on either side of an entity in which its words are looked for.
 _REACH = 60
 
@@ -103,8 +104,8 @@ def find_private_data(
     """One row per document: ``row``, id and ``spans``, an array of (start, order, end, kind).
 
     Positions count code points, with the end exclusive. Besides the patterns'
-    matches, words near an entity are listed as ``term`` when they stand
-    beside that entity in at least ``support`` documents, in at least
+    matches, words are listed as ``term`` wherever they occur when they stand
+    beside one entity in at least ``support`` documents, in at least
     ``certainty`` of all documents with the word, and raise the entity's
     probability by at least ``bits`` of information. Missing texts are empty;
     rows that repeat an id are listed one by one.
@@ -140,7 +141,7 @@ def find_private_data(
     share = F.col("together") / F.col("term_docs")
     telling = pairs.join(everywhere, "term").where(
         (share >= certainty) & (F.log2(share * total / F.col("entity_docs")) >= bits))
-    terms = beside.join(telling, ["term", "entity"]).groupBy("row").agg(F.collect_set(F.struct(
+    terms = _occurrences(texts, saved(telling.select("term").distinct())).groupBy("row").agg(F.collect_set(F.struct(
         "start", F.lit(KINDS.index("term")).alias("order"), "end", F.lit("term").alias("kind"))).alias("terms"))
     none = F.array().cast(span)
     return found.select("row", "id", "spans").join(terms, "row", "left").select(
@@ -148,27 +149,59 @@ def find_private_data(
         F.array_sort(F.concat("spans", F.coalesce(F.col("terms").cast(span), none))).alias("spans"))
 
 
+def _wanted(terms: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size, packed, with the hash slots of ``terms``; it may also let others through."""
+    slot = F.pmod("term", F.lit(_SLOTS))
+    pieces = terms.groupBy(F.floor(slot / _PIECE).alias("piece")).agg(F.bitmap_construct_agg(slot % _PIECE).alias("bits"))
+    wanted = np.zeros((_SLOTS // _PIECE, _PIECE // 8), np.uint8)
+    for piece, bits in pieces.collect():
+        wanted[piece] = np.frombuffer(bits, np.uint8)
+    return wanted.ravel()
+
+
+def _among(terms: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    slots = terms % _SLOTS
+    return (wanted[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _occurrences(texts: DataFrame, telling: DataFrame) -> DataFrame:
+    """(row, start, end) of every word of ``telling`` in any text, outside of the personal data itself."""
+    wanted = _wanted(telling)
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for row, text in zip(batch["row"], batch["text"], strict=True):
+                words = list(set(_TERM.findall(text)))
+                terms = _hashes([w.lower() for w in words]) if words else np.zeros(0, np.int64)
+                known = {words[i]: terms[i] for i in np.flatnonzero(_among(terms, wanted))}
+                spans = entity_spans(text) if known else []
+                for m in _TERM.finditer(text) if known else ():
+                    if m[0] in known and not any(a < m.end() and m.start() < b for a, _, b in spans):
+                        found.append((row, m.start(), m.end(), known[m[0]]))
+            yield pd.DataFrame(found, columns=["row", "start", "end", "term"], dtype="int64")
+
+    places = texts.select("row", "text").mapInPandas(find, "row long, start long, end long, term long")
+    return places.join(telling, "term", "left_semi").select("row", "start", "end")
+
+
 def _document_counts(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """(term, term_docs): in how many of all documents each term of ``pairs`` occurs.
 
     A bitmap of fixed size tells the tasks which words may matter; each task
     counts those before anything is shuffled.
     """
-    slots = [r[0] for r in pairs.select(F.pmod("term", F.lit(_SLOTS)).cast("int")).distinct().collect()]
-    wanted = np.zeros(_SLOTS, bool)
-    wanted[slots] = True
+    wanted = _wanted(pairs)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 texts_now = batch["text"].iloc[at:at + 500]
-                words = [w for text in texts_now for w in set(_TERM.findall(text.lower()))]
+                words = [w for text in texts_now for w in {w.lower() for w in set(_TERM.findall(text))}]
                 terms = _hashes(words) if words else np.zeros(0, np.int64)
-                terms, n = np.unique(terms[wanted[terms % _SLOTS]], return_counts=True)
+                terms, n = np.unique(terms[_among(terms, wanted)], return_counts=True)
                 yield pd.DataFrame({"term": terms, "n": n})
 
-    if not slots:
-        return pairs.select("term", F.lit(0).alias("term_docs")).limit(0)
     return texts.select("text").mapInPandas(count, "term long, n long").groupBy("term").agg(
         F.sum("n").alias("term_docs"))
 

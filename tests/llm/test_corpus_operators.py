@@ -192,6 +192,16 @@ def test_personal_data_and_telling_words(spark, docs, nothing):
     assert private_data.find_private_data(nothing).count() == 0
 
 
+def test_telling_words_are_removed_everywhere(spark):
+    """The name and address are made up."""
+    far = "so it goes on and on " * 10
+    rows = [(i, f"write to zebulon zeb@mail.example.com {far} Zebulon") for i in range(4)] + [(5, "ask zebulon soon")]
+    rows += [(10 + i, f"write and ask soon {far}") for i in range(400)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    cleaned = {r.doc_id: r.text for r in private_data.sanitise(frame).collect()}
+    assert cleaned[0] == f"write to  [email] {far} " and cleaned[5] == "ask  soon" and cleaned[10] == rows[5][1]
+
+
 def test_secrets_by_owner(spark, docs, nothing):
     example, own, opaque = "token = EXAMPLE_TOKEN_1", "password: hunter2hunter2", "Zk3nQ8vLw2Xc7Rt5Yp1M"
     rows = [(i, f"é {example}", "en", f"s{i}") for i in range(4)] + [(9, f"{own} {opaque} token=short {example}", "en", "s9")]
