@@ -2,7 +2,7 @@
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers. Each
 value is a protected entity. Co-occurrence over the whole corpus then tells how
-much a word beside an entity reveals of it: a word that is hardly ever written
+much a word in an entity's documents reveals of it: a word that is hardly ever written
 without one entity identifies it as well as the entity's own value, and becomes
 part of what is removed.
 """
@@ -28,11 +28,11 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_TERM = re.compile(r"[^\W\d_]{4,}")
+_TERM = re.compile(r"[^\W\d_]+")
+#: Chinese is written without spaces, so any two neighbouring characters count as a word as well.
+_HAN_PAIR = re.compile("(?=([㐀-鿿]{2}))")
 #: Hash slots of the terms looked for, and how many one piece of the bitmap holds.
 _SLOTS, _PIECE = 1 << 24, 1 << 15
-#: Characters on either side of an entity in which its words are looked for.
-_REACH = 60
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -80,17 +80,32 @@ def _hashes(words: list[str]) -> np.ndarray:
     return pd.util.hash_array(np.array(words, dtype=object), categorize=False).view(np.int64)
 
 
-def _terms_beside(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, str, str]]:
-    """(start, word, entity value) for the words around each span that are not part of a span themselves."""
-    found = []
+def _hidden(text: str, spans: list[tuple[int, int, int]]) -> str:
+    """``text`` with spaces in place of the spans."""
+    out, at = [], 0
     for start, _, end in spans:
-        for low, high in ((max(0, start - _REACH), start), (end, min(len(text), end + _REACH))):
-            for m in _TERM.finditer(text, low, high):
-                cut = m.start() == low and low and text[low - 1].isalpha() or m.end() == high < len(text) and (
-                    text[high].isalpha())
-                if not cut and not any(a < m.end() and m.start() < b for a, _, b in spans):
-                    found.append((m.start(), m[0], text[start:end].lower()))
-    return found
+        if end > at:
+            start = max(start, at)
+            out += [text[at:start], " " * (end - start)]
+            at = end
+    return "".join(out) + text[at:]
+
+
+def _vocabulary(text: str) -> set[str]:
+    words = set(_TERM.findall(text))
+    return words if text.isascii() else words.union(_HAN_PAIR.findall(text))
+
+
+def _may_name(word: str) -> bool:
+    """Whether ``word`` can give an entity away: up to three small letters, such as "to", are no name."""
+    return len(word) > 3 or not word.islower()
+
+
+def _places(text: str) -> Iterator[tuple[int, str]]:
+    """Every word with its start."""
+    yield from ((m.start(), m[0]) for m in _TERM.finditer(text))
+    if not text.isascii():
+        yield from ((m.start(), m[1]) for m in _HAN_PAIR.finditer(text))
 
 
 def _batches(rows: Callable[[pd.DataFrame], dict]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -104,10 +119,10 @@ def find_private_data(
     """One row per document: ``row``, id and ``spans``, an array of (start, order, end, kind).
 
     Positions count code points, with the end exclusive. Besides the patterns'
-    matches, words are listed as ``term`` wherever they occur when they stand
-    beside one entity in at least ``support`` documents, in at least
-    ``certainty`` of all documents with the word, and raise the entity's
-    probability by at least ``bits`` of information. Missing texts are empty;
+    matches, words are listed as ``term`` wherever they occur when they share
+    at least ``support`` documents with one entity, at least ``certainty`` of
+    all documents with the word, and raise the entity's probability by at
+    least ``bits`` of information. Missing texts are empty;
     rows that repeat an id are listed one by one.
     """
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("string").alias("id"),
@@ -115,28 +130,28 @@ def find_private_data(
 
     def find(batch: pd.DataFrame) -> dict:
         spans = [entity_spans(t) for t in batch["text"]]
-        beside = []
+        entities = [np.unique(_hashes([t[a:b].lower() for a, _, b in found])) if found else [] for t, found in zip(
+            batch["text"], spans, strict=True)]
+        terms = []
         for text, found in zip(batch["text"], spans, strict=True):
-            terms = _terms_beside(text, found) if found else []
-            words = _hashes([w.lower() for _, w, _ in terms]) if terms else []
-            values = _hashes([v for *_, v in terms]) if terms else []
-            beside.append([
-                {"start": s, "end": s + len(w), "term": t, "entity": e}
-                for (s, w, _), t, e in zip(terms, words, values, strict=True)
-            ])
+            words = {w.lower() for w in _vocabulary(_hidden(text, found)) if _may_name(w)} if found else ()
+            terms.append(_hashes(list(words)) if words else [])
         spans = [[{"start": a, "order": k, "end": b, "kind": KINDS[k]} for a, k, b in found] for found in spans]
-        return {"row": batch["row"], "id": batch["id"], "spans": spans, "beside": beside}
+        return {"row": batch["row"], "id": batch["id"], "spans": spans, "entities": entities, "terms": terms}
 
     span = "array<struct<start:long,order:int,end:long,kind:string>>"
-    found = saved(texts.mapInPandas(_batches(find), (
-        f"row long, id string, spans {span}, beside array<struct<start:long,end:long,term:long,entity:long>>")))
-
-    beside = found.select("row", F.explode("beside").alias("near")).select("row", "near.*")
-    pairs = beside.select("row", "term", "entity").distinct().groupBy("term", "entity").agg(
-        F.count("*").alias("together")).where(F.col("together") >= support)
-    entities = beside.select("row", "entity").distinct().groupBy("entity").agg(F.count("*").alias("entity_docs"))
-    pairs = saved(pairs.join(entities, "entity"))
+    found = saved(texts.mapInPandas(
+        _batches(find), f"row long, id string, spans {span}, entities array<long>, terms array<long>"))
+
+    # An entity in too few documents, or in too many to gain enough information, has no telling words.
     total = found.count()
+    entities = found.select(F.explode("entities").alias("entity")).groupBy("entity").agg(
+        F.count("*").alias("entity_docs")).where(
+        (F.col("entity_docs") >= support) & (F.log2(F.lit(total) / F.col("entity_docs")) >= bits))
+    pairs = found.select("terms", F.explode("entities").alias("entity")).join(entities, "entity").select(
+        "entity", "entity_docs", F.explode("terms").alias("term"))
+    pairs = saved(pairs.groupBy("term", "entity", "entity_docs").agg(F.count("*").alias("together")).where(
+        F.col("together") >= support))
     everywhere = _document_counts(texts, pairs)
     share = F.col("together") / F.col("term_docs")
     telling = pairs.join(everywhere, "term").where(
@@ -172,13 +187,12 @@ def _occurrences(texts: DataFrame, telling: DataFrame) -> DataFrame:
         for batch in batches:
             found = []
             for row, text in zip(batch["row"], batch["text"], strict=True):
-                words = list(set(_TERM.findall(text)))
+                words = list(_vocabulary(text))
                 terms = _hashes([w.lower() for w in words]) if words else np.zeros(0, np.int64)
                 known = {words[i]: terms[i] for i in np.flatnonzero(_among(terms, wanted))}
-                spans = entity_spans(text) if known else []
-                for m in _TERM.finditer(text) if known else ():
-                    if m[0] in known and not any(a < m.end() and m.start() < b for a, _, b in spans):
-                        found.append((row, m.start(), m.end(), known[m[0]]))
+                if known:
+                    found += [(row, start, start + len(word), known[word]) for start, word in _places(
+                        _hidden(text, entity_spans(text))) if word in known]
             yield pd.DataFrame(found, columns=["row", "start", "end", "term"], dtype="int64")
 
     places = texts.select("row", "text").mapInPandas(find, "row long, start long, end long, term long")
@@ -197,7 +211,7 @@ def _document_counts(texts: DataFrame, pairs: DataFrame) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 texts_now = batch["text"].iloc[at:at + 500]
-                words = [w for text in texts_now for w in {w.lower() for w in set(_TERM.findall(text))}]
+                words = [w for text in texts_now for w in {w.lower() for w in _vocabulary(text)}]
                 terms = _hashes(words) if words else np.zeros(0, np.int64)
                 terms, n = np.unique(terms[_among(terms, wanted)], return_counts=True)
                 yield pd.DataFrame({"term": terms, "n": n})

@@ -202,6 +202,17 @@ def test_telling_words_are_removed_everywhere(spark):
     assert cleaned[0] == f"write to  [email] {far} " and cleaned[5] == "ask  soon" and cleaned[10] == rows[5][1]
 
 
+def test_short_and_distant_names_are_telling(spark):
+    """The names and addresses are made up."""
+    far = "so it goes on and on " * 10
+    rows = [(i, f"Kim {far} kim@mail.example.com 请找李明吧") for i in range(4)] + [(5, "ask Kim"), (6, "李明 soon")]
+    rows += [(10 + i, f"write and ask soon {far} 请找吧") for i in range(400)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    cleaned = {r.doc_id: r.text for r in private_data.sanitise(frame).collect()}
+    assert cleaned[0].startswith(f" {far} [email] ") and "李明" not in cleaned[0]
+    assert cleaned[5] == "ask " and cleaned[6] == " soon" and cleaned[10] == rows[6][1]
+
+
 def test_secrets_by_owner(spark, docs, nothing):
     example, own, opaque = "token = EXAMPLE_TOKEN_1", "password: hunter2hunter2", "Zk3nQ8vLw2Xc7Rt5Yp1M"
     rows = [(i, f"é {example}", "en", f"s{i}") for i in range(4)] + [(9, f"{own} {opaque} token=short {example}", "en", "s9")]
