@@ -70,8 +70,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
 
-def _span_digest(df: DataFrame, spans: str, kinds: tuple[str, ...]) -> DataFrame:
-    """Counts by kind, all spans as text, and a digest of the spans of ``kinds``."""
+def _span_digest(df: DataFrame, spans: str, kinds: tuple[str, ...], *more: Column) -> DataFrame:
+    """Counts by kind, all spans as text, a digest of the spans of ``kinds``, and ``more`` columns."""
     def listing(found: Column) -> Column:
         return F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -81,13 +81,18 @@ def _span_digest(df: DataFrame, spans: str, kinds: tuple[str, ...]) -> DataFrame
     certain = of(*kinds)
     counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
     return df.select("doc_id", *counts, F.sha2(listing(certain), 256).alias("base_sha256"),
-                     listing(F.col(spans)).alias("spans"))
+                     listing(F.col(spans)).alias("spans"), *more)
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Where every document holds credentials."""
+    """Where every document holds credentials, and how widespread each is.
+
+    ``ownership`` lists owners:repositories:live for each of ``spans``, in their order.
+    """
     found = credentials.find_secrets(read_table(spark, folder, "documents"))
-    return _span_digest(found, "secrets", credentials.CERTAIN)
+    ownership = F.array_join(F.transform("secrets", lambda s: F.concat_ws(
+        ":", s["owners"].cast("string"), s["repositories"].cast("string"), s["live"].cast("string"))), ",")
+    return _span_digest(found, "secrets", credentials.CERTAIN, ownership.alias("ownership"))
 
 
 #: Hosts and path beginnings that are blocked or allowed whatever their address looks like.

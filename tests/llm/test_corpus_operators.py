@@ -224,6 +224,16 @@ def test_secrets_by_owner(spark, docs, nothing):
     assert credentials.find_secrets(nothing).count() == 0
 
 
+def test_listed_secrets_tell_copies_from_live_ones(spark, tmp_path):
+    """The credentials are made up."""
+    rows = [(i, "token = EXAMPLE_TOKEN_1", "en", f"s{i}") for i in range(4)]
+    rows += [(9, "password: hunter2hunter2 token = EXAMPLE_TOKEN_1", "en", "s3"), (10, "none", "en", "s3")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    frame.write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: r.ownership for r in queries.document_secrets(spark, str(tmp_path)).collect()}
+    assert (found[0], found[9], found[10]) == ("4:4:false", "1:1:true,4:4:false", "")
+
+
 def test_search_finds_the_best_by_brute_force(docs, nothing):
     found = defaultdict(list)
     for r in search.search_top(docs, F.col("doc_id") % 20 == 0, k=5, shard=16).orderBy("query_id", "rank").collect():
