@@ -122,9 +122,3 @@ def naive_bayes_log_probabilities(model: PipelineModel) -> tuple[list[float], li
     pi = nb.pi.toArray().tolist()
     theta = nb.theta.toArray().tolist()
     return pi, theta
-
-
-def with_score_columns(scored: DataFrame) -> DataFrame:
-    """Keep ``prediction`` and add ``p_negative`` / ``p_positive`` from the probability vector."""
-    probs = vector_to_array(F.col("probability"))
-    return scored.withColumn("p_negative", probs[0]).withColumn("p_positive", probs[1])

@@ -8,15 +8,18 @@ change with partitioning, and all rows of one id land on one side.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import IDF, CountVectorizerModel, HashingTF, StopWordsRemover
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions import text as tx
 from postpulse.functions import times
+from postpulse.models import logistic
 from postpulse.models import pipelines as mp
 from postpulse.models.stages import AsciiTokenizer
 from postpulse.operators import dedupe, embeddings, labeling, ranking, series
@@ -262,11 +265,26 @@ def word2vec_vectors(spark: SparkSession, folder: str, size: int = 1000) -> Data
     return embeddings.mean_vectors(pairs, "grams", vectors, size)
 
 
+def _stemmed_posts(rows: DataFrame, stop: list[str], rules: Sequence[tuple[str, str]] = ()) -> DataFrame:
+    """``rows`` with a number as ``post`` and their stems as ``terms``, stored so that both stay the same."""
+    stages, terms = mp.text_stages(stop, stem=True, rules=rules)
+    stemmed = Pipeline(stages=stages).fit(rows.limit(0)).transform(rows)
+    checkpoint_root(rows.sparkSession)
+    return stemmed.select(*rows.columns, F.col(terms).alias("terms"), F.monotonically_increasing_id().alias("post")).checkpoint()
+
+
+def _with_p_negative(posts: DataFrame, y: Column) -> DataFrame:
+    """``posts`` with ``p_negative`` from a logistic regression on their terms, fitted to the rows where ``y`` is known."""
+    known = posts.select("post", y.alias("y"), "terms").where("y IS NOT NULL")
+    weights = logistic.fit_logistic(known)
+    scores = logistic.score_posts(posts.select("post", "terms"), weights).select("post", (1 / (1 + F.exp("weight"))).alias("p_negative"))
+    return posts.join(scores, "post")
+
+
 def train_logistic(spark: SparkSession, folder: str) -> DataFrame:
     """Logistic regression on stem counts of the corpus, applied to its rows."""
     rows = labelled_rows(_corpus(spark, folder)).select("polarity", "id", "label", "text")
-    model = mp.fit(mp.stemmed_logistic(stopword_list(spark, folder)), rows)
-    scored = mp.with_score_columns(model.transform(rows))
+    scored = _with_p_negative(_stemmed_posts(rows, stopword_list(spark, folder)).drop("text"), F.col("label"))
     return scored.select("polarity", "id", "p_negative", F.when(F.col("p_negative") < 0.5, 1.0).otherwise(0.0).alias("prediction"))
 
 
@@ -323,12 +341,8 @@ def weak_label_and_rank(spark: SparkSession, folder: str, work: str | None = Non
     tweets = table(spark, folder, "tweets").where(F.col("text").isNotNull())
     posts = dedupe.first_delivery(tweets, ["file_name", "text", "extended_tweet"])
     labelled = labeling.weak_label(posts, table(spark, folder, "emoticons"), table(spark, folder, "lexicon"))
-    labelled = labelled.withColumn("label_index", F.when(F.col("label") == "pos", 1.0).when(F.col("label") == "neg", 0.0))
-    labelled = labelled.select("id", "text", "label", "label_index").checkpoint(eager=True)
-    pipeline = mp.stemmed_logistic(stop, rules=rules)
-    pipeline.getStages()[-1].setLabelCol("label_index")
-    model = mp.fit(pipeline, labelled.where(F.col("label_index").isNotNull()))
-    scored = mp.with_score_columns(model.transform(labelled))
+    stemmed = _stemmed_posts(labelled.select("id", "text", "label"), stop, rules)
+    scored = _with_p_negative(stemmed, F.when(F.col("label") == "pos", 1.0).when(F.col("label") == "neg", 0.0))
     ranked = ranking.global_row_number(
         scored.select("id", "text", "label", "p_negative"), [F.col("p_negative").desc(), F.col("id").asc()], "rank"
     )

@@ -9,19 +9,18 @@ sinks by the ``read_*`` functions.
 
 from __future__ import annotations
 
-import math
 import sys
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
-import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from postpulse.functions import text as tx
 from postpulse.functions import times
+from postpulse.models import logistic
 from postpulse.models.pipelines import load_model
 from postpulse.operators import labeling
 from postpulse.operators.filters import matched_keywords
@@ -346,75 +345,37 @@ def read_scored_daily(spark: SparkSession, out: str) -> DataFrame:
 # Step size and L2 strength of the per-file gradient step.
 LEARNING_RATE = 0.5
 L2_PENALTY = 0.01
-# The intercept is kept among the weights under the empty term.
-INTERCEPT = ""
-_STEP_SCHEMA = (
-    "batch_no BIGINT, file_name STRING, n_posts BIGINT, n_labelled BIGINT, n_correct BIGINT, "
-    "terms ARRAY<STRING>, weights ARRAY<DOUBLE>"
-)
-
-
-def _steps_by_file(learning_rate: float, l2: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """One gradient step per file over rows (at, file_name, y, is_post, tokens, weight, batch_no), sorted by ``at``.
-
-    Rows with ``at`` 0 hold the weights so far. A weight is stored with the batch
-    that last changed it and shrinks by the penalty for every batch since.
-    """
-    shrink = 1.0 - learning_rate * l2
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        stored: dict[str, tuple[float, int]] = {INTERCEPT: (0.0, 0)}
-        done = 0
-
-        def weight(term: str) -> float:
-            value, since = stored.get(term, (0.0, done))
-            return value if term == INTERCEPT else value * shrink ** (done - since)
-
-        def step(file_name: str, posts: int, labelled: int, right: int, slopes: dict[str, float]) -> pd.DataFrame:
-            nonlocal done
-            changed = {INTERCEPT: weight(INTERCEPT) - learning_rate * slopes.pop(INTERCEPT, 0.0) / max(1, labelled)}
-            for term, slope in slopes.items():
-                changed[term] = weight(term) * shrink - learning_rate * slope / labelled
-            done += 1
-            stored.update({term: (value, done) for term, value in changed.items()})
-            return pd.DataFrame({
-                "batch_no": [done], "file_name": [file_name], "n_posts": [posts], "n_labelled": [labelled],
-                "n_correct": [right], "terms": [list(changed)], "weights": [list(changed.values())],
-            })
-
-        current, posts, labelled, right, slopes = None, 0, 0, 0, defaultdict(float)
-        for batch in batches:
-            for row in batch.itertuples(index=False):
-                if row.at == 0:
-                    stored[row.tokens[0]] = (row.weight, int(row.batch_no))
-                    done = max(done, int(row.batch_no))
-                    continue
-                if row.file_name != current:
-                    if current is not None:
-                        yield step(current, posts, labelled, right, slopes)
-                    current, posts, labelled, right, slopes = row.file_name, 0, 0, 0, defaultdict(float)
-                posts += row.is_post
-                if not math.isnan(row.y):
-                    score = weight(INTERCEPT) + sum(weight(t) for t in row.tokens)
-                    p = 1.0 / (1.0 + math.exp(-max(-30.0, min(30.0, score))))
-                    labelled += 1
-                    right += (p > 0.5) == (row.y == 1.0)
-                    for term in (INTERCEPT, *row.tokens):
-                        slopes[term] += p - row.y
-        if current is not None:
-            yield step(current, posts, labelled, right, slopes)
-
-    return run
+# Consecutive files with fewer labelled posts than this together take their steps in one task.
+SHORT_STEPS = 2000
+_SUMMARY_SCHEMA = "batch_no BIGINT, file_name STRING, n_posts BIGINT, n_labelled BIGINT, n_correct BIGINT"
+_WEIGHTS_SCHEMA = "term STRING, weight DOUBLE, step BIGINT"
 
 
 def _weights_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
-    """(term, weight, batch_no) as of the latest micro-batch before ``batch_id``."""
+    """(term, weight, step) as of the latest micro-batch before ``batch_id``."""
     ids = sorted((int(n.split("=", 1)[1]) for n in list_names(spark, root) if n.startswith("batch_id=")), reverse=True)
     for earlier in ids:
         attempt = committed_attempt(spark, f"{root}/batch_id={earlier}") if earlier < batch_id else None
         if attempt is not None:
-            return spark.read.parquet(attempt)
-    return spark.createDataFrame([], "term STRING, weight DOUBLE, batch_no BIGINT")
+            return spark.read.schema(_WEIGHTS_SCHEMA).parquet(attempt)
+    return spark.createDataFrame([(logistic.INTERCEPT, 0.0, 0)], _WEIGHTS_SCHEMA)
+
+
+def _latest(weights: DataFrame) -> DataFrame:
+    return weights.groupBy("term").agg(F.max_by("weight", "step").alias("weight"), F.max("step").alias("step"))
+
+
+def _runs(files: Sequence[Row], short: int) -> Iterator[tuple[int, int, int]]:
+    """(first step, last step, labelled posts) of files that take their steps together: long ones alone, short ones in a row."""
+    first, last, size = None, None, 0
+    for file in files:
+        if first is not None and size + file["n_labelled"] > short:
+            yield first, last, size
+            first, size = None, 0
+        if file["n_labelled"]:
+            first, last, size = file["step"] if first is None else first, file["step"], size + file["n_labelled"]
+    if first is not None:
+        yield first, last, size
 
 
 def train_logistic_stream(
@@ -428,6 +389,7 @@ def train_logistic_stream(
     learning_rate: float = LEARNING_RATE,
     l2: float = L2_PENALTY,
     files_per_trigger: int = 100,
+    short_steps: int = SHORT_STEPS,
 ) -> None:
     """Online logistic regression over weakly labelled posts, one gradient step per archive file.
 
@@ -437,12 +399,14 @@ def train_logistic_stream(
     those posts. Labels come from emoticons, then word lists; features are
     counts of the tokens that are no stop words.
 
-    Weights are a table keyed by term, of which a micro-batch reads the terms
-    of its own posts. Labels and tokens are computed in parallel. A step needs
-    the weights of the one before, so the steps follow each other in one task;
-    it reads row by row and holds the weights of at most ``files_per_trigger``
-    files. Each file's changed weights are stored under its batch number; a
-    replayed micro-batch starts from the same weights and yields the same again.
+    Weights are a table keyed by term, of which a micro-batch reads the terms of
+    its own posts. A step needs the weights of the one before, so only the order
+    of the files is sequential: a file's posts are scored and their slopes summed
+    by joins and aggregates. Neighbouring files with at most ``short_steps``
+    labelled posts together would leave the cluster idle between steps; they take
+    theirs in one task. Each step's changed weights are stored as a version of
+    their own; a replayed micro-batch starts from the same weights and yields the
+    same again.
     """
     positive, negative = labeling.emoticon_lists(emoticons)
     terms_table = labeling.lexicon_terms(lexicon).persist()
@@ -455,13 +419,10 @@ def train_logistic_stream(
         _p("text").alias("text"),
         archive.full_text(F.col("post")).alias("full_text"),
     )
-    write_steps, write_weights = batch_writer(f"{out}/steps"), batch_writer(f"{out}/weights")
+    write_summary, write_versions, write_weights = (batch_writer(f"{out}/{name}") for name in ("steps", "versions", "weights"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        order = Window.orderBy("file_time", "file_name")
-        files = batch.groupBy("file_name").agg(F.min("file_time").alias("file_time")).select(
-            "file_name", F.row_number().over(order).alias("at"))
         e_pos, e_neg = labeling.emoticon_counts(F.col("text"), positive, negative)
         keyed = batch.where("is_post").select(
             "file_name", "line_no", "full_text", e_pos.alias("e_pos"), e_neg.alias("e_neg"),
@@ -472,29 +433,45 @@ def train_logistic_stream(
         label = F.coalesce(
             labeling.majority_label(F.col("e_pos"), F.col("e_neg")), labeling.majority_label(F.col("n_pos"), F.col("n_neg")))
         posts = counted.select(
-            "key.file_name", "key.line_no", F.when(label == "pos", 1.0).when(label == "neg", 0.0).alias("y"), "tokens",
+            "key.file_name", F.col("key").alias("post"), F.when(label == "pos", 1.0).when(label == "neg", 0.0).alias("y"),
+            F.col("tokens").alias("terms"),
         ).persist()
 
         before = _weights_before(spark, f"{out}/weights", batch_id)
-        used = posts.where("y IS NOT NULL").select(F.explode("tokens").alias("term")).distinct()
-        known = before.join(used, "term", "left_semi").unionByName(before.where(F.col("term") == INTERCEPT))
-        nothing = F.array().cast("array<string>")
-        rows = (
-            posts.join(files, "file_name").withColumn("is_post", F.lit(1))
-            .unionByName(files.select("*", F.lit(0).alias("is_post"), nothing.alias("tokens")), allowMissingColumns=True)
-            .unionByName(known.select(F.lit(0).alias("at"), F.array("term").alias("tokens"), "weight", "batch_no"),
-                         allowMissingColumns=True)
-        )
-        in_order = rows.repartition(1).sortWithinPartitions("at", "line_no")
-        write_steps(in_order.mapInPandas(_steps_by_file(learning_rate, l2), _STEP_SCHEMA), batch_id)
-
-        steps = spark.read.parquet(committed_attempt(spark, f"{out}/steps/batch_id={batch_id}"))
-        changed = steps.select("batch_no", F.explode(F.arrays_zip("terms", "weights")).alias("c")).select(
-            F.col("c.terms").alias("term"), F.col("c.weights").alias("weight"), "batch_no")
-        write_weights(before.unionByName(changed).groupBy("term").agg(
-            F.max_by("weight", "batch_no").alias("weight"), F.max("batch_no").alias("batch_no")), batch_id)
-        posts.unpersist()
-        batch.unpersist()
+        done = before.where(F.col("term") == logistic.INTERCEPT).first()["step"]
+        sizes = posts.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_posts"), F.count("y").alias("n_labelled"))
+        files = batch.groupBy("file_name").agg(F.min("file_time").alias("file_time")).join(sizes, "file_name", "left").select(
+            (F.row_number().over(Window.orderBy("file_time", "file_name")) + done).alias("step"), "file_name",
+            *[F.coalesce(n, F.lit(0)).alias(n) for n in ("n_posts", "n_labelled")]).orderBy("step").collect()
+        steps = spark.createDataFrame(files, "step BIGINT, file_name STRING, n_posts BIGINT, n_labelled BIGINT")
+        labelled = posts.where("y IS NOT NULL").join(F.broadcast(steps.select("step", "file_name")), "file_name")
+        labelled = labelled.sortWithinPartitions("step").persist()
+
+        used = labelled.select(F.explode("terms").alias("term")).distinct()
+        start = F.lit(0.0).alias("weight"), F.lit(done).cast("bigint").alias("step")
+        weights = before.join(used, "term", "left_semi").unionByName(before.where(F.col("term") == logistic.INTERCEPT))
+        weights = weights.unionByName(used.join(before, "term", "left_anti").select("term", *start)).checkpoint()
+        changes = []
+        for first, last, size in _runs(files, short_steps):
+            of_run = labelled.where(F.col("step").between(first, last))
+            if size > short_steps:
+                changed = logistic.gradient_step(of_run, weights, first, size, learning_rate, l2)
+            else:
+                changed = logistic.short_gradient_steps(of_run, weights, learning_rate, l2)
+            changes.append(changed.checkpoint())
+            weights = _latest(weights.unionByName(changes[-1].drop("n_correct"))).checkpoint()
+
+        versions = reduce(DataFrame.unionByName, changes, weights.limit(0).withColumn("n_correct", F.lit(0).cast("bigint")))
+        write_versions(versions, batch_id)
+        right = versions.where(F.col("term") == logistic.INTERCEPT).select("step", "n_correct")
+        write_summary(steps.join(right, "step", "left").select(
+            F.col("step").alias("batch_no"), "file_name", "n_posts", "n_labelled",
+            F.coalesce("n_correct", F.lit(0)).alias("n_correct")), batch_id)
+        # The intercept, which never shrinks, also tells how many steps were taken.
+        counted_on = F.when(F.col("term") == logistic.INTERCEPT, F.lit(done + len(files))).otherwise(F.col("step"))
+        write_weights(before.join(weights, "term", "left_anti").unionByName(weights).withColumn("step", counted_on), batch_id)
+        for cached in (labelled, posts, batch):
+            cached.unpersist()
 
     query = lines.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
@@ -505,4 +482,9 @@ def train_logistic_stream(
 
 def read_training_summary(spark: SparkSession, out: str) -> DataFrame:
     """One row per archive file (one gradient step) of :func:`train_logistic_stream`."""
-    return read_batches(spark, f"{out}/steps", _STEP_SCHEMA).select("batch_no", "file_name", "n_posts", "n_labelled", "n_correct")
+    return read_batches(spark, f"{out}/steps", _SUMMARY_SCHEMA).drop("batch_id")
+
+
+def read_weight_versions(spark: SparkSession, out: str) -> DataFrame:
+    """``(term, weight, step)``: the weights that each step of :func:`train_logistic_stream` changed."""
+    return read_batches(spark, f"{out}/versions", _WEIGHTS_SCHEMA).drop("batch_id")

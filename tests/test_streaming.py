@@ -14,6 +14,7 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from postpulse.models import logistic
 from postpulse.streaming import jobs, landing
 
 
@@ -95,19 +96,20 @@ def test_training_keeps_every_term_however_files_are_grouped(spark, tmp_path):
         _land(landing_dir, f"d/Feed.{i}", [_post(str(j), t) for j, t in enumerate(lines)],
               dt.datetime(2026, 4, 2 + i, tzinfo=dt.timezone.utc), base + i)
     found = []
-    for size in (1, 3):
+    for size, short in ((1, 300), (3, 1000), (2, 299)):  # each file alone, three files in one task, every file by joins
         out = str(tmp_path / f"out{size}")
-        jobs.train_logistic_stream(spark, landing_dir, out, f"{out}-ck", emoticons, lexicon, ["the"], files_per_trigger=size)
-        steps = landing.read_batches(spark, f"{out}/steps", jobs._STEP_SCHEMA).orderBy("batch_no").collect()
-        found.append([(r.batch_no, r.n_posts, r.n_labelled, r.n_correct, dict(zip(r.terms, r.weights))) for r in steps])
-    for one, three in zip(*found, strict=True):
-        assert one[:4] == three[:4] and one[4].keys() == three[4].keys()
-        assert all(math.isclose(one[4][t], three[4][t], abs_tol=1e-12) for t in one[4])
-    assert [f[:3] for f in found[0]] == [(1, 300, 300), (2, 300, 300), (3, 300, 300), (4, 1, 0)]
+        jobs.train_logistic_stream(spark, landing_dir, out, f"{out}-ck", emoticons, lexicon, ["the"],
+                                   files_per_trigger=size, short_steps=short)
+        weights = {(r.step, r.term): r.weight for r in jobs.read_weight_versions(spark, out).collect()}
+        found.append(([tuple(r)[:1] + tuple(r)[2:] for r in jobs.read_training_summary(spark, out).orderBy("batch_no").collect()], weights))
+    for summary, weights in found[1:]:
+        assert summary == found[0][0] and weights.keys() == found[0][1].keys()
+        assert all(math.isclose(weights[key], found[0][1][key], abs_tol=1e-8) for key in weights)
+    assert [row[:3] for row in found[0][0]] == [(1, 300, 300), (2, 300, 300), (3, 300, 300), (4, 1, 0)]
     words = {w for lines in texts for t in lines for w in t.replace(":)", "").replace(":(", "").split()} - {"the"}
-    assert set().union(*(f[4] for f in found[0])) == words | {jobs.INTERCEPT}
+    assert {term for _, term in found[0][1]} == words | {logistic.INTERCEPT}
     # First step by hand: all weights 0, so every post is predicted with 0.5.
-    assert math.isclose(found[0][0][4]["birdie0x1"], 0.5 * 0.5 / 300)
+    assert math.isclose(found[0][1][1, "birdie0x1"], 0.5 * 0.5 / 300)
 
 
 def test_a_replayed_batch_counts_once(spark, tmp_path):
