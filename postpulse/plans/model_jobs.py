@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import IDF, CountVectorizerModel, HashingTF, StopWordsRemover
 from pyspark.ml.classification import NaiveBayes
@@ -114,11 +115,12 @@ def _word_pairs(rows: DataFrame, stop: list[str], clean: bool = False) -> DataFr
     return Pipeline(stages=stages).fit(rows.limit(0)).transform(rows).select(*[c for c in rows.columns if c != "text"], terms)
 
 
-def _with_pair_features(pairs: DataFrame, fit_rows: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
-    """``pairs`` with mean embeddings as ``features``, and the embeddings, learned from ``fit_rows``."""
+def _with_pair_features(pairs: DataFrame, fit_rows: DataFrame, size: int) -> tuple[DataFrame, DataFrame, np.ndarray]:
+    """``pairs`` with mean embeddings as ``features``, and the embeddings and their components, learned from ``fit_rows``."""
     vectors = embeddings.term_vectors(fit_rows, "grams", size).checkpoint()
-    rows = embeddings.mean_vectors(pairs, "grams", vectors, size)
-    return rows.withColumn("features", array_to_vector("vector")).drop("vector"), vectors
+    components = embeddings.principal_components(vectors, size)
+    rows = embeddings.mean_vectors(pairs, "grams", vectors, components)
+    return rows.withColumn("features", array_to_vector("vector")).drop("vector"), vectors, components
 
 
 def nb_word2vec(spark: SparkSession, folder: str, size: int = 1000) -> DataFrame:
@@ -127,7 +129,7 @@ def nb_word2vec(spark: SparkSession, folder: str, size: int = 1000) -> DataFrame
     Embeddings are learned without labels from all rows, so every pair has one.
     """
     pairs = _word_pairs(_eligible(spark, folder), stopword_list(spark, folder), clean=True)
-    features, _ = _with_pair_features(pairs, pairs, size)
+    features, _, _ = _with_pair_features(pairs, pairs, size)
     return _experiment(features, Pipeline(stages=[NaiveBayes(modelType="gaussian")]), 0.7)
 
 
@@ -189,7 +191,7 @@ def compare_models(spark: SparkSession, folder: str, path: str | None = None, tr
     Every model is fitted on the same train rows. The most accurate one is saved
     with all its feature stages in ``path`` (default: a new folder), ready for
     :func:`postpulse.models.pipelines.load_model`; embeddings lie beside it in
-    a table, ``<path>-term-vectors``.
+    the tables ``<path>-term-vectors`` and ``<path>-components``.
     """
     stop = stopword_list(spark, folder)
     pipelines = {
@@ -203,7 +205,7 @@ def compare_models(spark: SparkSession, folder: str, path: str | None = None, tr
     sizes = {r["side"]: r["count"] for r in rows.groupBy("side").count().collect()}
     n_train, n_test = sizes.get("train", 0), sizes.get("test", 0)
     pairs = _word_pairs(rows, stop)
-    embedded, vectors = _with_pair_features(pairs, pairs.where("side = 'train'"), size=1000)
+    embedded, vectors, components = _with_pair_features(pairs, pairs.where("side = 'train'"), size=1000)
     fitted, right = {}, {}
     for name, pipeline in pipelines.items():
         given = embedded.persist() if name == "word2vec" else rows
@@ -216,6 +218,8 @@ def compare_models(spark: SparkSession, folder: str, path: str | None = None, tr
     mp.save_model(fitted[order[0]], target)
     if order[0] == "word2vec":
         vectors.write.parquet(f"{target}-term-vectors")
+        rows = [(i, row) for i, row in enumerate(components.tolist())]
+        spark.createDataFrame(rows, "slot INT, components ARRAY<DOUBLE>").write.parquet(f"{target}-components")
     return spark.createDataFrame(
         [(i, name, n_train + n_test, n_train, n_test, right[name] / n_test if n_test else None) for i, name in enumerate(order, 1)],
         "rank INT, model STRING, n_rows BIGINT, n_train BIGINT, n_test BIGINT, accuracy DOUBLE",
@@ -261,8 +265,8 @@ def word2vec_vectors(spark: SparkSession, folder: str, size: int = 1000) -> Data
     """Averaged word-pair embeddings of each corpus row."""
     rows = _corpus(spark, folder).select("polarity", "id", "text")
     pairs = _word_pairs(rows, stopword_list(spark, folder))
-    vectors = embeddings.term_vectors(pairs, "grams", size)
-    return embeddings.mean_vectors(pairs, "grams", vectors, size)
+    vectors = embeddings.term_vectors(pairs, "grams", size).checkpoint()
+    return embeddings.mean_vectors(pairs, "grams", vectors, embeddings.principal_components(vectors, size))
 
 
 def _stemmed_posts(rows: DataFrame, stop: list[str], rules: Sequence[tuple[str, str]] = ()) -> DataFrame:
