@@ -22,6 +22,15 @@ def whole_text(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def content_key(id_column: str, text_column: str) -> Column:
+    """A key made of a row's id and a hash of its text.
+
+    Unlike a running number it is the same however the input is split, so it
+    can match rows of two reads. Rows that repeat an id with its text share it.
+    """
+    return F.concat_ws(":", F.xxhash64(whole_text(text_column)).cast("string"), F.col(id_column).cast("string"))
+
+
 def is_held_out(id_column: str, folds: int, held: int) -> Column:
     """Whether a row belongs to the held-out fold: CRC-32 of its id as text, modulo ``folds``.
 
@@ -43,6 +52,5 @@ def labelled_sample(
     known = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("label"), train.alias("_use"))
     known = known.where("_use AND _id IS NOT NULL").drop("_use").dropDuplicates(["_id"])
     zero, one = (known.where(F.col("label") == c).orderBy(F.xxhash64("_id"), "_id").limit(per_class) for c in (0, 1))
-    return docs.join(F.broadcast(zero.unionByName(one)), docs[id_col] == F.col("_id")).select(
-        whole_text(text_col).alias("text"), "label"
-    )
+    texts = docs.select(F.col(id_col).alias("_id"), whole_text(text_col).alias("text"))
+    return texts.join(F.broadcast(zero.unionByName(one)), "_id").select("text", "label")

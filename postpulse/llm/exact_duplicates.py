@@ -63,6 +63,20 @@ def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that ``mark_duplicates`` keeps, with their columns."""
-    kept = mark_duplicates(docs, id_col, text_col).where("kept").select(F.col("row").alias("_row"))
-    return docs.withColumn("_row", F.monotonically_increasing_id()).join(kept, "_row", "left_semi").drop("_row")
+    """The rows of ``docs`` that stay, one for each text, with their columns.
+
+    They are found again by id and text, so the result does not depend on how the
+    input is split. Of rows that repeat both, any one stays.
+    """
+    def key(text: Column, row_id: Column) -> Column:
+        return F.concat_ws(":", text, row_id.cast("string"))
+
+    marked = mark_duplicates(docs, id_col, text_col).select(key(F.col("text_sha256"), F.col(id_col)).alias("_key"), "kept")
+    kept = saved(marked.groupBy("_key").agg(F.count("*").alias("_rows"), F.max("kept").alias("kept")).where("kept").drop("kept"))
+    rows = docs.select(F.struct("*").alias("_doc"), key(
+        F.sha2(lower_ascii(whole_text(text_col)), 256), F.col(id_col)).alias("_key")).join(kept, "_key")
+    single = rows.where("_rows = 1")
+    if kept.where("_rows > 1").take(1):
+        single = single.unionByName(rows.where("_rows > 1").groupBy("_key").agg(
+            F.first("_doc").alias("_doc"), F.first("_rows").alias("_rows")).select(rows.columns))
+    return single.select("_doc.*")

@@ -7,14 +7,17 @@ drawn by a hash with the rate's fraction as its probability.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.llm.common import WORD_PATTERN, saved, whole_text
 
-_SLOTS, _PARTS = 4096, 64
+_SLOTS = 4096
 
 
 def source_targets(
@@ -49,57 +52,66 @@ def source_targets(
     )
 
 
+def _choose(slots: pd.DataFrame) -> pd.DataFrame:
+    """Which hash slots of one source get the extra copy: each in turn, if it still fits into the words wanted."""
+    slots = slots.sort_values("slot")
+    rate, size = slots["target"].iloc[0], slots["source_size"].iloc[0]
+    rate = rate / size if size else 1.0
+    left, extra = (rate - math.floor(rate)) * size, []
+    some = left > 0
+    for words in slots["slot_size"]:
+        extra.append(some and words <= left)
+        left -= words if extra[-1] else 0
+    # One more slot may come nearer than stopping short.
+    others = slots["slot_size"].where(~np.array(extra, bool))
+    if some and others.min() < 2 * left:
+        extra[int(np.nanargmin(others))] = True
+    slots["copies"] = math.floor(rate) + np.array(extra, np.int64)
+    return slots[["source", "slot", "source_size", "target", "copies"]]
+
+
+def _sized(docs: DataFrame, id_col: str, text_col: str, source_col: str, seed: int, *more: Column) -> DataFrame:
+    """(id, source, size, slot) and ``more`` columns of every document."""
+    size = F.regexp_count(whole_text(text_col), F.lit(WORD_PATTERN)).cast("long")
+    return docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), size.alias("size"), *more).withColumn(
+        "slot", F.pmod(F.xxhash64(F.lit(seed), "id", "size"), F.lit(_SLOTS)))
+
+
+def _copies(rows: DataFrame, **targets) -> DataFrame:
+    """(of, of_slot, source_size, target, copies): how often the documents of each source and hash slot appear."""
+    slots = saved(rows.groupBy("source", "slot").agg(F.sum("size").alias("slot_size")))
+    sources = source_targets(slots.groupBy("source").agg(F.sum("slot_size").alias("source_size")), **targets)
+    sized = slots.join(sources.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
+    return sized.groupBy("source").applyInPandas(
+        _choose, "source string, slot long, source_size long, target double, copies long").withColumnsRenamed(
+        {"source": "of", "slot": "of_slot"})
+
+
+def _same_slot() -> Column:
+    return F.col("source").eqNullSafe(F.col("of")) & (F.col("slot") == F.col("of_slot"))
+
+
 def plan_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 17,
     **targets,
 ) -> DataFrame:
-    """One row per document: id, ``row``, size, source_size, target and ``copies``.
+    """One row per document: id, size, source_size, target and ``copies``.
 
-    Size is the number of words (0 for a missing text). The extra copy goes
-    to documents whose hash of seed, id and text size falls below a bar. The bar
-    starts from the rate's fraction and is set, per source, at the hash slot
-    where the running size comes closest to that fraction of the source, so
-    that few or uneven documents still meet the target as well as whole
+    Size is the number of words (0 for a missing text). A hash of seed, id and
+    size puts every document into one of 4,096 slots of its source. Slots get the
+    extra copy in turn as long as they fit into the fraction of the source that
+    is wanted, so few or uneven documents meet the target as well as whole
     documents can. Reruns agree. Rows that repeat an id are each counted.
     """
-    size = F.regexp_count(whole_text(text_col), F.lit(WORD_PATTERN)).cast("long")
-    rows = saved(docs.select(
-        F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"),
-        F.col(source_col).cast("string").alias("source"), size.alias("size"),
-    ).withColumn("slot", F.pmod(F.xxhash64(F.lit(seed), "id", "size"), F.lit(_SLOTS))))
-    slots = saved(rows.groupBy("source", "slot").agg(F.sum("size").alias("slot_size")))
-    sources = source_targets(slots.groupBy("source").agg(F.sum("slot_size").alias("source_size")), **targets)
-    sources = sources.withColumn(
-        "rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(1.0)
-    ).withColumn("wanted", (F.col("rate") - F.floor("rate")) * F.col("source_size"))
-    running = F.sum("slot_size").over(Window.partitionBy("source").orderBy("slot"))
-    bars = (
-        slots.withColumn("reached", running)
-        .join(sources.select(F.col("source").alias("of"), "wanted"), F.col("source").eqNullSafe(F.col("of")))
-        .where(F.col("reached") - F.col("slot_size") / 2 <= F.col("wanted"))
-        .groupBy("of").agg(F.max("slot").alias("bar"))
-    )
-    sources = (
-        sources.join(bars, F.col("source").eqNullSafe(F.col("of")), "left")
-        .select(F.col("source").alias("of"), "source_size", "target", "rate",
-                F.when(F.col("wanted") > 0, F.col("bar")).otherwise(-1).alias("bar"),
-                F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))).alias("part"))
-    )
-    # A source may hold much of the corpus, so its documents meet their target in many parts.
-    same = F.col("source").eqNullSafe(F.col("of")) & (F.col("slot") % _PARTS == F.col("part"))
-    extra = F.coalesce(F.col("slot") <= F.col("bar"), F.lit(False)).cast("long")
-    return rows.join(sources, same).select(
-        F.col("id").alias(id_col), "row", "size", "source_size", "target",
-        (F.floor("rate") + extra).alias("copies"),
-    )
+    rows = saved(_sized(docs, id_col, text_col, source_col, seed))
+    return rows.join(_copies(rows, **targets), _same_slot()).select(
+        F.col("id").alias(id_col), "size", "source_size", "target", "copies")
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 seed: int = 17, **targets) -> DataFrame:
     """``docs`` with each row repeated as ``plan_copies`` says; rows with no copy are left out."""
-    plan = plan_copies(docs, id_col, text_col, source_col, seed, **targets)
-    repeats = plan.where("copies > 0").select(
-        F.col("row").alias("_row"), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_copy")
-    )
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    return numbered.join(repeats, "_row").select(docs.columns)
+    plan = saved(_copies(saved(_sized(docs, id_col, text_col, source_col, seed)), **targets))
+    rows = _sized(docs, id_col, text_col, source_col, seed, F.struct("*").alias("_doc"))
+    return rows.join(plan.where("copies > 0"), _same_slot()).select(
+        "_doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("_doc.*")

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.llm.common import saved, whole_text
+from postpulse.llm.common import content_key, saved, whole_text
 
 #: Kinds in the order of a listing.
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -33,6 +33,7 @@ _TERM = re.compile(r"[^\W\d_]+")
 _HAN_PAIR = re.compile("(?=([㐀-鿿]{2}))")
 #: Hash slots of the terms looked for, and how many one piece of the bitmap holds.
 _SLOTS, _PIECE = 1 << 24, 1 << 15
+_HELD = 1 << 21
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -116,7 +117,7 @@ def find_private_data(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", support: int = 3, certainty: float = 0.5,
     bits: float = 6.0,
 ) -> DataFrame:
-    """One row per document: ``row``, id and ``spans``, an array of (start, order, end, kind).
+    """One row per document: ``key``, id and ``spans``, an array of (start, order, end, kind).
 
     Positions count code points, with the end exclusive. Besides the patterns'
     matches, words are listed as ``term`` wherever they occur when they share
@@ -125,7 +126,7 @@ def find_private_data(
     least ``bits`` of information. Missing texts are empty;
     rows that repeat an id are listed one by one.
     """
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("string").alias("id"),
+    texts = docs.select(content_key(id_col, text_col).alias("key"), F.col(id_col).cast("string").alias("id"),
                         whole_text(text_col).alias("text"))
 
     def find(batch: pd.DataFrame) -> dict:
@@ -137,11 +138,11 @@ def find_private_data(
             words = {w.lower() for w in _vocabulary(_hidden(text, found)) if _may_name(w)} if found else ()
             terms.append(_hashes(list(words)) if words else [])
         spans = [[{"start": a, "order": k, "end": b, "kind": KINDS[k]} for a, k, b in found] for found in spans]
-        return {"row": batch["row"], "id": batch["id"], "spans": spans, "entities": entities, "terms": terms}
+        return {"key": batch["key"], "id": batch["id"], "spans": spans, "entities": entities, "terms": terms}
 
     span = "array<struct<start:long,order:int,end:long,kind:string>>"
     found = saved(texts.mapInPandas(
-        _batches(find), f"row long, id string, spans {span}, entities array<long>, terms array<long>"))
+        _batches(find), f"key string, id string, spans {span}, entities array<long>, terms array<long>"))
 
     # An entity in too few documents, or in too many to gain enough information, has no telling words.
     total = found.count()
@@ -152,15 +153,19 @@ def find_private_data(
         "entity", "entity_docs", F.explode("terms").alias("term"))
     pairs = saved(pairs.groupBy("term", "entity", "entity_docs").agg(F.count("*").alias("together")).where(
         F.col("together") >= support))
+    # Documents with an entity are some of those with the term, so common words drop out before all texts are read.
+    holders = found.where(F.size("entities") > 0).select(F.explode("terms").alias("term")).groupBy("term").agg(
+        F.count("*").alias("holders"))
+    pairs = saved(pairs.join(holders, "term").where(F.col("together") >= certainty * F.col("holders")).drop("holders"))
     everywhere = _document_counts(texts, pairs)
     share = F.col("together") / F.col("term_docs")
     telling = pairs.join(everywhere, "term").where(
         (share >= certainty) & (F.log2(share * total / F.col("entity_docs")) >= bits))
-    terms = _occurrences(texts, saved(telling.select("term").distinct())).groupBy("row").agg(F.collect_set(F.struct(
+    terms = _occurrences(texts, saved(telling.select("term").distinct())).groupBy("key").agg(F.collect_set(F.struct(
         "start", F.lit(KINDS.index("term")).alias("order"), "end", F.lit("term").alias("kind"))).alias("terms"))
     none = F.array().cast(span)
-    return found.select("row", "id", "spans").join(terms, "row", "left").select(
-        "row", F.col("id").cast(docs.schema[id_col].dataType).alias(id_col),
+    return found.select("key", "id", "spans").join(terms, "key", "left").select(
+        "key", F.col("id").cast(docs.schema[id_col].dataType).alias(id_col),
         F.array_sort(F.concat("spans", F.coalesce(F.col("terms").cast(span), none))).alias("spans"))
 
 
@@ -180,41 +185,53 @@ def _among(terms: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 
 def _occurrences(texts: DataFrame, telling: DataFrame) -> DataFrame:
-    """(row, start, end) of every word of ``telling`` in any text, outside of the personal data itself."""
+    """(key, start, end) of every word of ``telling`` in any text, outside of the personal data itself."""
     wanted = _wanted(telling)
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
-            for row, text in zip(batch["row"], batch["text"], strict=True):
+            for key, text in zip(batch["key"], batch["text"], strict=True):
                 words = list(_vocabulary(text))
                 terms = _hashes([w.lower() for w in words]) if words else np.zeros(0, np.int64)
                 known = {words[i]: terms[i] for i in np.flatnonzero(_among(terms, wanted))}
                 if known:
-                    found += [(row, start, start + len(word), known[word]) for start, word in _places(
+                    found += [(key, start, start + len(word), known[word]) for start, word in _places(
                         _hidden(text, entity_spans(text))) if word in known]
-            yield pd.DataFrame(found, columns=["row", "start", "end", "term"], dtype="int64")
+            yield pd.DataFrame(found, columns=["key", "start", "end", "term"])
 
-    places = texts.select("row", "text").mapInPandas(find, "row long, start long, end long, term long")
-    return places.join(telling, "term", "left_semi").select("row", "start", "end")
+    places = texts.select("key", "text").mapInPandas(find, "key string, start long, end long, term long")
+    return places.join(telling, "term", "left_semi").select("key", "start", "end")
 
 
 def _document_counts(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """(term, term_docs): in how many of all documents each term of ``pairs`` occurs.
 
-    A bitmap of fixed size tells the tasks which words may matter; each task
-    counts those before anything is shuffled.
+    A bitmap of fixed size tells the tasks which words may matter. Each task adds
+    up its counts and hands them on once, or whenever it holds ``_HELD`` terms.
     """
     wanted = _wanted(pairs)
 
+    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        terms, at = np.unique(np.concatenate([t for t, _ in parts]), return_inverse=True)
+        return terms, np.bincount(at, np.concatenate([n for _, n in parts]), len(terms)).astype(np.int64)
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
         for batch in batches:
             for at in range(0, len(batch), 500):
-                texts_now = batch["text"].iloc[at:at + 500]
-                words = [w for text in texts_now for w in {w.lower() for w in _vocabulary(text)}]
+                words = [w for text in batch["text"].iloc[at:at + 500] for w in {w.lower() for w in _vocabulary(text)}]
                 terms = _hashes(words) if words else np.zeros(0, np.int64)
-                terms, n = np.unique(terms[_among(terms, wanted)], return_counts=True)
-                yield pd.DataFrame({"term": terms, "n": n})
+                held.append(np.unique(terms[_among(terms, wanted)], return_counts=True))
+                size += len(held[-1][0])
+                if size > _HELD:
+                    held = [merged(held)]
+                    size = len(held[0][0])
+                    if size > _HELD // 2:
+                        yield pd.DataFrame(dict(zip(("term", "n"), held.pop(), strict=True)))
+                        size = 0
+        if held:
+            yield pd.DataFrame(dict(zip(("term", "n"), merged(held), strict=True)))
 
     return texts.select("text").mapInPandas(count, "term long, n long").groupBy("term").agg(
         F.sum("n").alias("term_docs"))
@@ -226,7 +243,7 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **
     A span that begins inside an earlier one is part of it.
     """
     spans = find_private_data(docs, id_col, text_col, **limits).where(F.size("spans") > 0).select(
-        F.col("row").alias("_row"), F.col("spans").alias("_spans"))
+        F.col("key").alias("_key"), F.col("spans").alias("_spans")).dropDuplicates(["_key"])
 
     @F.pandas_udf("string")
     def masked(texts: pd.Series, found: pd.Series) -> pd.Series:
@@ -240,5 +257,7 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **
 
         return pd.Series([None if t is None else mask(t, s) for t, s in zip(texts, found, strict=True)], dtype=object)
 
-    rows = docs.withColumn("_row", F.monotonically_increasing_id()).join(spans, "_row", "left")
-    return rows.withColumn(text_col, masked(F.col(text_col), F.col("_spans"))).select(docs.columns)
+    rows = docs.select(F.struct("*").alias("_doc"), F.col(text_col).cast("string").alias("_text"),
+                       content_key(id_col, text_col).alias("_key")).join(spans, "_key", "left")
+    changed = F.col("_doc").withField(f"`{text_col}`", masked("_text", "_spans"))
+    return rows.select(changed.alias("_doc")).select("_doc.*")
