@@ -128,7 +128,7 @@ def _weighed_queries(texts: DataFrame, queries: DataFrame, total: int) -> DataFr
 
 def search_top(
     docs: DataFrame, is_query: Column, k: int = 10, id_col: str = "doc_id", text_col: str = "text",
-    block_queries: int = 8192, shard: int = 8192,
+    block_terms: int = 1 << 22, shard: int = 8192,
 ) -> DataFrame:
     """The best ``k`` documents for each query: query_id, rank, id and score.
 
@@ -137,7 +137,8 @@ def search_top(
     query itself included. Equal scores are ranked by id. Missing and empty
     texts neither find nor are found, and rows without an id are left out; rows
     that repeat an id are ranked one by one. Queries are sent to the tasks in
-    blocks of ``block_queries``, which bounds what a task holds.
+    blocks of about ``block_terms`` words in all. One block's results are stored
+    before the next is fetched, which bounds what the driver and a task hold.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), whole_text(text_col).alias("text"), is_query.alias("asks"))
@@ -145,7 +146,7 @@ def search_top(
     total, mean_length = texts.agg(F.count("*"), F.avg(words)).first()
     queries = saved(_weighed_queries(texts, texts.where("asks").dropDuplicates(["id"]), total or 0).withColumn(
         "part", F.pmod(F.xxhash64("id"), F.lit(1 << 20))))
-    blocks = -(-queries.count() // block_queries)
+    blocks = -(-(queries.agg(F.sum(F.size("terms"))).first()[0] or 0) // block_terms)
     results = [
         _search_block(texts, queries.where((F.col("part") * blocks / (1 << 20)).cast("int") == i), k, mean_length, shard)
         for i in range(blocks)
@@ -164,19 +165,23 @@ def search_top(
 
 def _search_block(texts: DataFrame, queries: DataFrame, k: int, mean_length: float, shard: int) -> DataFrame:
     """(query_id, ids, scores): each task's best ``k`` for every query of a block."""
-    rows = queries.select("id", "terms", "rarity").toPandas()
-    asked = texts.sparkSession.sparkContext.broadcast([
-        (q, np.array(t, np.int64), np.array(r, float))
-        for q, t, r in zip(rows["id"], rows["terms"], rows["rarity"], strict=True)])
+    @F.pandas_udf("binary")
+    def packed(arrays: pd.Series) -> pd.Series:
+        return arrays.map(lambda values: np.asarray(values).tobytes())
+
+    rows = queries.select("id", packed("terms").alias("terms"), packed("rarity").alias("rarity")).toPandas()
+    asked = texts.sparkSession.sparkContext.broadcast(rows.to_numpy().tolist())
+    del rows
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         nothing = np.zeros(0, np.int64), np.zeros(0)
-        best = {q: nothing for q, *_ in asked.value}
+        queries = [(q, np.frombuffer(terms, np.int64), np.frombuffer(rarity)) for q, terms, rarity in asked.value]
+        best = {q: nothing for q, *_ in queries}
         for batch in batches:
             for at in range(0, len(batch), shard):
                 part = batch.iloc[at:at + shard]
                 index = Shard(part["id"].tolist(), [term_counts(t) for t in part["text"]], mean_length)
-                for q, terms, rarity in asked.value:
+                for q, terms, rarity in queries:
                     ids, scores = best[q]
                     more = index.best(terms, rarity, k, scores[-1] if len(scores) == k else 0.0)
                     best[q] = _top(np.concatenate([ids, more[0]]), np.concatenate([scores, more[1]]), k)
@@ -184,4 +189,6 @@ def _search_block(texts: DataFrame, queries: DataFrame, k: int, mean_length: flo
         for at in range(0, len(hits), 4096):
             yield pd.DataFrame(hits[at:at + 4096], columns=["query_id", "id", "score"])
 
-    return texts.select("id", "text").mapInPandas(search, "query_id long, id array<long>, score array<double>")
+    found = saved(texts.select("id", "text").mapInPandas(search, "query_id long, id array<long>, score array<double>"))
+    asked.destroy()
+    return found
