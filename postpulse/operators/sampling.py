@@ -14,6 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Draws up to this number are sent to every task, 32 digits each.
+_BROADCAST_DRAWS = 1_000_000
+
 
 def seeded_hash(seed: int | str, key: Column, digits: int = 8) -> Column:
     """A uniform integer in [0, 16^digits) determined by ``seed`` and ``key``.
@@ -46,16 +49,17 @@ def fold_of(key: Column, k: int = 10, seed: int = 7) -> Column:
 def sample_exact(df: DataFrame, n: int = 40_000, seed: int = 34245, buckets: int = 4096) -> DataFrame:
     """Exactly ``n`` rows drawn uniformly with replacement, reproducibly.
 
-    Identical rows are first collapsed with their multiplicity, so a row
-    repeated a huge number of times is one aggregated row. Distinct rows are
-    laid end to end on the line [0, N) (N = all rows) in a fixed content order:
-    hash buckets by content, a bucket's offset from the bucket totals (one row
+    Rows are known by a digest of their content, so texts stay where they are
+    read until the draws are made. Identical rows count as one digest with a
+    multiplicity. Digests are laid end to end on the line [0, N) (N = all rows) in
+    a fixed order: hash buckets, a bucket's offset from the bucket totals (one row
     per bucket), and a running sum inside the bucket. Draw ``j`` is the point
-    ``u_j = hash(seed, j) mod N``; the row whose interval holds ``u_j`` is found
+    ``u_j = hash(seed, j) mod N``; the digest whose interval holds ``u_j`` is found
     by an equi-join on fixed-width blocks of the line, each interval listing
-    the blocks it touches. Every step is partitioned; only the row count
-    reaches the driver. ``buckets`` sets the parallelism of the running sums
-    and the size of the (broadcast) bucket-offset table.
+    the blocks it touches. Only rows with a drawn digest are fetched then. Every
+    step is partitioned; only the row count reaches the driver. ``buckets`` sets
+    the parallelism of the running sums and the size of the (broadcast)
+    bucket-offset table.
     """
     if n < 0:
         raise ValueError("n must be non-negative")
@@ -66,14 +70,15 @@ def sample_exact(df: DataFrame, n: int = 40_000, seed: int = 34245, buckets: int
         return df.limit(0)
     width = max(1, -(-total // n))  # about one draw per block
     content = F.struct(*[F.col(c) for c in cols])
-    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
-    distinct = distinct.withColumn("_b", F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)))
+    digests = df.select(F.md5(F.to_json(content, {"ignoreNullFields": "false"})).alias("_digest"), content.alias("_row"))
+    distinct = digests.groupBy("_digest").agg(F.count(F.lit(1)).alias("_m"))
+    distinct = distinct.withColumn("_b", F.pmod(F.xxhash64("_digest"), F.lit(buckets)))
     totals = distinct.groupBy("_b").agg(F.sum("_m").alias("_bm"))
     offsets = totals.select(
         "_b",
         F.coalesce(F.sum("_bm").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_boff"),
     )
-    inside = Window.partitionBy("_b").orderBy(content).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("_b").orderBy("_digest").rowsBetween(Window.unboundedPreceding, -1)
     intervals = (
         distinct.withColumn("_local", F.coalesce(F.sum("_m").over(inside), F.lit(0)))
         .join(F.broadcast(offsets), "_b")
@@ -89,4 +94,7 @@ def sample_exact(df: DataFrame, n: int = 40_000, seed: int = 34245, buckets: int
         .withColumn("_block", F.floor(F.col("_u") / width))
     )
     hit = draws.join(intervals, "_block").where((F.col("_u") >= F.col("_start")) & (F.col("_u") < F.col("_start") + F.col("_m")))
-    return hit.select(*cols)
+    drawn = hit.groupBy("_digest").agg(F.count(F.lit(1)).cast("int").alias("_times"))
+    drawn = F.broadcast(drawn) if n <= _BROADCAST_DRAWS else drawn
+    fetched = digests.join(drawn, "_digest").groupBy("_digest").agg(F.first("_row").alias("_row"), F.first("_times").alias("_times"))
+    return fetched.select("_row", F.explode(F.sequence(F.lit(1), "_times"))).select("_row.*")

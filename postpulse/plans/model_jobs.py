@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import IDF, CountVectorizerModel, HashingTF, StopWordsRemover
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from postpulse.functions import text as tx
 from postpulse.functions import times
+from postpulse.functions.hashing import with_bucket_counts
 from postpulse.models import logistic
 from postpulse.models import pipelines as mp
-from postpulse.models.stages import AsciiTokenizer
 from postpulse.operators import dedupe, embeddings, labeling, ranking, series
 from postpulse.operators.sampling import fold_of, sample_exact, split_side
 from postpulse.plans.archive_jobs import FIRST_POSTS_WITH_COUNTS_CTES
@@ -229,36 +229,31 @@ def compare_models(spark: SparkSession, folder: str, path: str | None = None, tr
 def cross_validate(spark: SparkSession, folder: str, k: int = 10, seed: int = 7) -> DataFrame:
     """Pooled held-out predictions of k-fold unigram TF-IDF Naive Bayes.
 
-    Token counts do not depend on the fold, so they are hashed once and
-    cached; each fold refits only the IDF weights and the classifier. The
-    pooled predictions are checkpointed, then the cache is released.
+    All that a model needs are counts by class and hash bucket, and these add up
+    over folds. One aggregate holds them for every fold, and the model that leaves
+    a fold out comes from the totals less that fold, so no model is fitted by itself.
     """
-    stop = stopword_list(spark, folder)
-    rows = labelled_rows(_corpus(spark, folder)).withColumn("fold", fold_of(F.col("id"), k, seed))
-    prep = Pipeline(
-        stages=[
-            AsciiTokenizer(inputCol="text", outputCol="tokens"),
-            StopWordsRemover(inputCol="tokens", outputCol="terms", stopWords=stop, caseSensitive=False),
-            HashingTF(inputCol="terms", outputCol="tf", numFeatures=mp.NUM_FEATURES),
-        ]
-    ).fit(rows.limit(0))
-    tf = prep.transform(rows).select("polarity", "id", "fold", "label", "tf").persist()
-    parts = []
-    for f in range(k):
-        fitted = Pipeline(
-            stages=[
-                IDF(inputCol="tf", outputCol="features"),
-                NaiveBayes(featuresCol="features", labelCol="label", smoothing=1.0, modelType="multinomial"),
-            ]
-        ).fit(tf.where(F.col("fold") != f))
-        parts.append(fitted.transform(tf.where(F.col("fold") == f)).select("polarity", "id", "fold", "prediction"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    terms = tx.drop_words(tx.ascii_tokens("text"), stopword_list(spark, folder))
+    labelled = labelled_rows(_corpus(spark, folder)).withColumn("fold", fold_of(F.col("id"), k, seed))
     checkpoint_root(spark)
-    pooled = out.checkpoint(eager=True)
-    tf.unpersist()
-    return pooled
+    rows = with_bucket_counts(labelled, terms, mp.NUM_FEATURES).select("polarity", "id", "fold", "label", "buckets").checkpoint()
+    of_class = [F.col("label") == c for c in (0.0, 1.0)]
+    sizes, holders, counts = np.zeros((k, 2)), np.zeros((k, mp.NUM_FEATURES)), np.zeros((k, 2, mp.NUM_FEATURES))
+    for r in rows.groupBy("fold").agg(*[F.count_if(c) for c in of_class]).collect():
+        sizes[r[0]] = r[1:]
+    by_bucket = rows.select("fold", "label", F.inline("buckets")).groupBy("fold", "bucket")
+    for r in by_bucket.agg(F.count("*"), *[F.sum(F.when(c, F.col("count")).otherwise(0.0)) for c in of_class]).collect():
+        holders[r[0], r[1]], counts[r[0], :, r[1]] = r[2], r[3:]
+    sizes, holders, counts = (of_folds.sum(0) - of_folds for of_folds in (sizes, holders, counts))
+    idf = np.log((sizes.sum(1)[:, None] + 1) / (holders + 1))
+    weighed = counts * idf[:, None] + 1.0  # smoothing 1
+    likely = np.log(weighed) - np.log(weighed.sum(2, keepdims=True))
+    slopes, start = idf * (likely[:, 1] - likely[:, 0]), np.log(sizes[:, 1] + 1) - np.log(sizes[:, 0] + 1)
+    models = spark.createDataFrame(
+        [(f, float(start[f]), slopes[f].tolist()) for f in range(k)], "fold INT, start DOUBLE, slopes ARRAY<DOUBLE>")
+    score = F.aggregate("buckets", F.col("start"), lambda total, b: total + b["count"] * F.get("slopes", b["bucket"]))
+    return rows.join(F.broadcast(models), "fold").select(
+        "polarity", "id", "fold", F.when(score > 0, 1.0).otherwise(0.0).alias("prediction"))
 
 
 def word2vec_vectors(spark: SparkSession, folder: str, size: int = 1000) -> DataFrame:
