@@ -1,50 +1,54 @@
 """An id-keyed post table kept up to date from archive file batches.
 
-The table lives in a folder of numbered versions. A merge run takes the
-archive rows of files not yet recorded, reduces them to one row per id (a
-partial-then-final aggregate), full-outer-joins that with the current version
-and writes the next version together with the updated list of merged files.
-Every run writes a new folder and nothing is deleted; a version counts only
-once both parts are committed, so a run stopped half way leaves the
-previous version current, and re-running a batch whose files are already
-recorded changes nothing.
+Files are merged oldest first, in groups of bounded size. Each group is
+reduced to one row per id, joined with what the table holds, and committed on
+its own, so a run that is stopped goes on after its last committed group.
+
+Post ids grow with time, so the table is stored in slices of neighbouring ids.
+A group rewrites only the slices that its posts fall into: the latest ones,
+and those of late posts. A version is a list that names the stored folder of each slice,
+and the names of the files merged so far. It is written last, and only a
+whole list counts. Nothing is deleted, so readers of an earlier version are not disturbed.
 
 Per id the table keeps the first and last file (by arrival number after the
 last dot of the file name, then name), the first file's ``created_at``,
 ``text`` and author, and the number of deliveries. These merge by min, max
-and sum, so the result does not depend on how files are grouped into runs.
+and sum, so the result does not depend on how files are grouped.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions import times
 from postpulse.session import list_names, path_exists
 
 TABLE_COLUMNS = ["id", "first_file", "last_file", "created_at", "text", "screen_name", "n_deliveries"]
+# Ids that agree above these bits share a slice. Time-ordered ids with 22 bits below the
+# millisecond fill one in about 19 hours; 64-bit ids of any kind give at most 65,536 slices.
+SLICE_BITS = 48
+_STATE = (
+    "id BIGINT, first STRUCT<seq: DECIMAL(38,0), file_name: STRING, created_at: STRING, text: STRING, "
+    "screen_name: STRING>, last STRUCT<seq: DECIMAL(38,0), file_name: STRING>, n_deliveries BIGINT"
+)
 
 
 def _current(spark: SparkSession, root: str) -> tuple[int, str | None]:
     """(version number, folder) of the newest committed version; (0, None) when empty.
 
-    A version folder is ``v<k>-<attempt>``; it counts once both its table and
-    its file list are committed. Of two committed attempts of one version the
-    first by name is used.
+    A version folder is ``v<k>-<attempt>``; it counts once its list of slices
+    is committed. Of two committed attempts of one version the first by name is used.
     """
-    best: tuple[int, str] | None = None
-    for name in list_names(spark, f"{root}/versions"):
-        if not name.startswith("v") or "-" not in name:
-            continue
-        k = int(name[1:].split("-", 1)[0])
+    tried = [n for n in list_names(spark, f"{root}/versions") if n.startswith("v") and "-" in n]
+    for name in sorted(tried, key=lambda n: (-int(n[1:].split("-", 1)[0]), n)):
         folder = f"{root}/versions/{name}"
-        if path_exists(spark, f"{folder}/table/_SUCCESS") and path_exists(spark, f"{folder}/files/_SUCCESS"):
-            if best is None or k > best[0]:
-                best = (k, folder)
-    return best if best is not None else (0, None)
+        if path_exists(spark, f"{folder}/slices/_SUCCESS"):
+            return int(name[1:].split("-", 1)[0]), folder
+    return 0, None
 
 
 def current_version(spark: SparkSession, root: str) -> int:
@@ -52,27 +56,29 @@ def current_version(spark: SparkSession, root: str) -> int:
     return _current(spark, root)[0]
 
 
+def slice_folders(spark: SparkSession, root: str) -> dict[int, str]:
+    """The stored folder of each slice in the current version."""
+    _, folder = _current(spark, root)
+    return {r.slice: r.folder for r in spark.read.parquet(f"{folder}/slices").collect()} if folder else {}
+
+
+def _stored(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    return spark.read.schema(_STATE).parquet(*folders) if folders else spark.createDataFrame([], _STATE)
+
+
 def read_post_table(spark: SparkSession, root: str) -> DataFrame:
     """The current post table (empty before the first merge)."""
-    _, folder = _current(spark, root)
-    if folder is None:
-        return spark.createDataFrame([], _state_schema())
-    return spark.read.parquet(f"{folder}/table")
+    return _stored(spark, list(slice_folders(spark, root).values()))
 
 
 def merged_files(spark: SparkSession, root: str) -> DataFrame:
     """Names of the files merged so far."""
     _, folder = _current(spark, root)
-    if folder is None:
-        return spark.createDataFrame([], "file_name STRING")
-    return spark.read.parquet(f"{folder}/files")
+    return spark.read.parquet(f"{folder}/files") if folder else spark.createDataFrame([], "file_name STRING")
 
 
-def _state_schema() -> str:
-    return (
-        "id BIGINT, first STRUCT<seq: DECIMAL(38,0), file_name: STRING, created_at: STRING, text: STRING, "
-        "screen_name: STRING>, last STRUCT<seq: DECIMAL(38,0), file_name: STRING>, n_deliveries BIGINT"
-    )
+def _slice(post_id: str) -> Column:
+    return F.shiftright(F.col(post_id), SLICE_BITS)
 
 
 def _reduce(rows: DataFrame) -> DataFrame:
@@ -84,30 +90,42 @@ def _reduce(rows: DataFrame) -> DataFrame:
     )
 
 
-def merge_batch(spark: SparkSession, tweets: DataFrame, root: str) -> int:
-    """Upsert the rows of files not yet merged; returns the version now current.
-
-    A batch whose files are all recorded writes nothing.
-    """
-    k = current_version(spark, root)
-    done = merged_files(spark, root)
-    pending = tweets.join(done, "file_name", "left_anti")
-    new_files = pending.select("file_name").distinct()
-    if new_files.isEmpty():
-        return k
-    batch = _reduce(pending)
-    state = read_post_table(spark, root)
-    joined = state.alias("s").join(batch.alias("b"), "id", "full_outer")
-    merged = joined.select(
+def _merge_group(spark: SparkSession, tweets: DataFrame, names: list[str], root: str) -> None:
+    """Merge the rows of the files ``names`` and commit the next version."""
+    rows = tweets.where(F.col("file_name").isin(names))
+    touched = {r[0] for r in rows.select(_slice("id")).distinct().collect()}
+    folders = slice_folders(spark, root)
+    state = _stored(spark, [f for s, f in folders.items() if s in touched])
+    merged = state.alias("s").join(_reduce(rows).alias("b"), "id", "full_outer").select(
         "id",
-        F.least(F.col("s.first"), F.col("b.first")).alias("first"),
-        F.greatest(F.col("s.last"), F.col("b.last")).alias("last"),
-        (F.coalesce(F.col("s.n_deliveries"), F.lit(0)) + F.coalesce(F.col("b.n_deliveries"), F.lit(0))).alias("n_deliveries"),
+        F.least("s.first", "b.first").alias("first"),
+        F.greatest("s.last", "b.last").alias("last"),
+        (F.coalesce("s.n_deliveries", F.lit(0)) + F.coalesce("b.n_deliveries", F.lit(0))).alias("n_deliveries"),
+        _slice("id").alias("slice"),
     )
-    target = f"{root}/versions/v{k + 1}-{uuid.uuid4().hex}"
-    merged.write.mode("error").parquet(f"{target}/table")
-    done.unionByName(new_files).write.mode("error").parquet(f"{target}/files")
-    return k + 1
+    target = f"{root}/versions/v{current_version(spark, root) + 1}-{uuid.uuid4().hex}"
+    # Few files per slice, and a busy slice still spread over tasks.
+    merged.hint("rebalance", F.col("slice")).write.partitionBy("slice").parquet(f"{target}/table")
+    done = merged_files(spark, root)
+    done.unionByName(spark.createDataFrame([(n,) for n in names], "file_name STRING")).write.parquet(f"{target}/files")
+    folders |= {s: f"{target}/table/slice={s}" for s in touched}
+    spark.createDataFrame(list(folders.items()), "slice BIGINT, folder STRING").coalesce(1).write.parquet(f"{target}/slices")
+
+
+def merge_batch(spark: SparkSession, tweets: DataFrame, root: str, files_per_commit: int = 1000) -> int:
+    """Upsert the rows of files not yet merged, oldest first; returns the version now current.
+
+    Each ``files_per_commit`` files make one version. A batch whose files are
+    all recorded writes nothing.
+    """
+    names = tweets.select("file_name").distinct()
+    order = [times.file_sequence("file_name"), F.col("file_name")]
+    while True:
+        pending = names.join(merged_files(spark, root), "file_name", "left_anti")
+        group = [r.file_name for r in pending.orderBy(*order).limit(files_per_commit).collect()]
+        if not group:
+            return current_version(spark, root)
+        _merge_group(spark, tweets, group, root)
 
 
 def post_table_view(state: DataFrame) -> DataFrame:
