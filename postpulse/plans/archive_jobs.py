@@ -173,8 +173,11 @@ def keyword_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     only its matches are carried on to de-duplication and counting.
     """
     kws = keyword_list(spark, folder)
-    hay = searchable_text()
-    hits = F.array_compact(F.array(*[F.when(hay.contains(F.lit(k.lower())), F.lit(k)) for k in kws]))
+
+    def found(hay: Column) -> Column:
+        return F.array_compact(F.array(*[F.when(hay.contains(F.lit(k.lower())), F.lit(k)) for k in kws]))
+
+    hits = F.transform(F.array(searchable_text()), found)[0]  # the text is put together once, not per keyword
     posts = _dated_posts(spark, folder, is_retweet=F.col("retweeted_status").isNotNull(), hits=hits)
     exploded = posts.select("day", "is_retweet", F.explode("hits").alias("keyword"))
     return exploded.groupBy("keyword", "day").agg(

@@ -106,17 +106,14 @@ def sample_corpus(spark: SparkSession, folder: str, n: int = 40_000, seed: int =
 
 def corpus_class_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, ids, share, majority flag and conflicting ids per polarity."""
-    corpus = _corpus(spark, folder)
-    id_pol = corpus.select("id", "polarity").distinct()
-    conflicted = id_pol.groupBy("id").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > 1).select("id")
-    per_pol = id_pol.join(conflicted.withColumn("_c", F.lit(1)), "id", "left").groupBy("polarity").agg(
-        F.count(F.lit(1)).alias("n_ids"), F.count("_c").alias("n_conflicting")
+    pairs = _corpus(spark, folder).groupBy("id", "polarity").agg(F.count(F.lit(1)).alias("_n"))
+    classes = F.count(F.lit(1)).over(Window.partitionBy("id"))
+    counts = pairs.withColumn("_classes", classes).groupBy("polarity").agg(
+        F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_ids"), F.count_if(F.col("_classes") > 1).alias("n_conflicting")
     )
-    rows = corpus.groupBy("polarity").agg(F.count(F.lit(1)).alias("n_rows"))
     every = Window.partitionBy(F.lit(1))
     return (
-        rows.join(per_pol, "polarity")
-        .withColumn("share", F.col("n_rows") / F.sum("n_rows").over(every))
+        counts.withColumn("share", F.col("n_rows") / F.sum("n_rows").over(every))
         .withColumn("is_majority", F.col("n_rows") == F.max("n_rows").over(every))
         .select("polarity", "n_rows", "n_ids", "share", "is_majority", "n_conflicting")
     )
@@ -169,9 +166,11 @@ def vocabulary_counts(spark: SparkSession, folder: str, vocab_size: int = NUM_FE
     """Per corpus row and vocabulary term present in it, the term's count."""
     rows = corpus_terms(spark, folder)
     vocab = top_terms_vocabulary(rows, "terms", vocab_size)
-    distinct = rows.select("polarity", "id", "terms", F.explode(F.array_distinct("terms")).alias("term"))
-    count = F.size(F.filter("terms", lambda t: t == F.col("term"))).cast("double")
-    return distinct.join(F.broadcast(vocab), "term").select("polarity", "id", "term", "index", count.alias("count"))
+    # Counted inside the row, so that its tokens are not copied onto each of its terms.
+    counted = F.transform(F.array_distinct("terms"), lambda term: F.struct(
+        term.alias("term"), F.size(F.filter("terms", lambda t: t == term)).cast("double").alias("count")))
+    found = rows.select("polarity", "id", F.inline(counted))
+    return found.join(F.broadcast(vocab), "term").select("polarity", "id", "term", "index", "count")
 
 
 # Reference SQL (DuckDB, tables as views under their names) stating what the
