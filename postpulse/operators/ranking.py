@@ -41,6 +41,21 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank"
     return numbered.drop("_pid", "_local", "_offset")
 
 
+def running_totals(df: DataFrame, order: Sequence[Column], columns: Sequence[str]) -> DataFrame:
+    """Replace each of ``columns`` by its sum over all rows up to this one in ``order``, a total order.
+
+    Each partition of the sorted rows adds up its own, and starts from the sum of those before it.
+    """
+    checkpoint_root(df.sparkSession)
+    placed = df.orderBy(*order).checkpoint(eager=True).withColumn("_pid", F.spark_partition_id())
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    sums = placed.groupBy("_pid").agg(*[F.sum(c).alias(c) for c in columns])
+    offsets = sums.select("_pid", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_{c}") for c in columns])
+    inside = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = {c: F.col(f"_{c}") + F.sum(c).over(inside) for c in columns}
+    return placed.join(F.broadcast(offsets), "_pid").withColumns(totals).select(df.columns)
+
+
 def top_n(df: DataFrame, order: Sequence[Column], n: int, name: str = "rank") -> DataFrame:
     """The first ``n`` rows in ``order``, numbered 1..n.
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions import times
+from postpulse.operators.ranking import running_totals
 
 
 def distinct_posts(scores: DataFrame, key: str = "tweet_id") -> DataFrame:
@@ -143,3 +144,24 @@ def class_metrics(scores: DataFrame, classes: tuple[float, ...] = (0.0, 1.0)) ->
         .withColumn("f1", f1)
         .select(F.col("class").cast("double"), "n_label", "n_predicted", "n_correct", "precision", "recall", "f1")
     )
+
+
+def negativity_cutoffs(scores: DataFrame) -> DataFrame:
+    """What reading all posts down to a negative probability finds and misses, per probability of a checked post.
+
+    Posts are counted per probability first, so equal ones stay together and
+    only distinct probabilities are sorted. ``recall`` is null without a negative checked post.
+    """
+    posts = distinct_posts(scores.select("tweet_id", "label", "p_negative")).where(~F.isnan("p_negative"))
+    counts = posts.groupBy(F.col("p_negative").alias("cutoff")).agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        F.count_if(F.col("label").isin(0.0, 1.0)).alias("n_checked"),
+        F.count_if(F.col("label") == 0.0).alias("n_negative"),
+    ).withColumn("_checked", F.col("n_checked") > 0)
+    totals = running_totals(counts, [F.col("cutoff").desc()], ["n_posts", "n_checked", "n_negative"])
+    negative = totals.agg(F.max("n_negative")).first()[0]
+    recall = F.col("n_negative") / F.lit(negative) if negative else F.lit(None).cast("double")
+    return totals.where("_checked").select(
+        "cutoff", "n_posts", "n_checked", "n_negative", (F.col("n_negative") / F.col("n_checked")).alias("precision"),
+        recall.alias("recall"),
+    )

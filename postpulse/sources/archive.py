@@ -60,7 +60,7 @@ BAD_REASONS = (
 
 
 # Only standard JSON counts: no single quotes and no NaN.
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def is_one_json_value(line: Column) -> Column:
@@ -70,9 +70,9 @@ def is_one_json_value(line: Column) -> Column:
     an array, where text behind the value is an error or a second element. A
     line that closes the array itself fails inside an object.
     """
-    element = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<string>", _STRICT)
+    element = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<string>", STRICT_JSON)
     field = F.from_json(F.concat(F.lit('{"value":'), line, F.lit("}")), "value string, bad string",
-                        {"columnNameOfCorruptRecord": "bad"} | _STRICT)
+                        {"columnNameOfCorruptRecord": "bad"} | STRICT_JSON)
     return F.coalesce((F.size(element) == 1) & field["bad"].isNull(), F.lit(False))
 
 
@@ -84,7 +84,7 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ``created_at`` parses. ``post`` is null for lines that are not objects.
     """
     line = F.col(line_col)
-    parsed = F.from_json(line, _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"} | _STRICT)
+    parsed = F.from_json(line, _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"} | STRICT_JSON)
     out = lines.withColumn("_parsed", parsed)
     p = F.col("_parsed")
     trimmed = F.regexp_replace(line, "^\\s+", "")

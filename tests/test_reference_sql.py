@@ -7,6 +7,7 @@ import pytest
 from table_checks import assert_same_rows, duck
 from postpulse.plans import archive_jobs as aj
 from postpulse.plans import corpus_jobs as cj
+from postpulse.plans import event_jobs as ej
 from postpulse.plans import line_jobs as lj
 from postpulse.plans import model_jobs as mj
 from postpulse.plans import score_jobs as sj
@@ -77,6 +78,11 @@ CASES = [
     (lj.clean_archive, lj.CLEANED_RELATION_SQL),
     (lj.export_clean_arff, lj.CLEANED_ARFF_SQL),
     (lj.arff_round_trip, lj.CLEANED_ROWS_SQL),
+    (ej.find_event_bursts, ej.EVENT_BURSTS_SQL),
+    (ej.measure_retweet_spread, ej.RETWEET_SPREAD_SQL),
+    (ej.negativity_cutoffs_report, ej.NEGATIVITY_CUTOFFS_SQL),
+    (ej.learn_word_list_files, ej.WORD_LISTS_SQL),
+    (ej.remove_deleted_posts, ej.REMAINING_POSTS_SQL),
 ]
 
 
