@@ -222,25 +222,25 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
 
 
 def dedupe_landing(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_trigger: int = FILES_PER_TRIGGER) -> None:
-    """Emit each post id once, at its first arrival, into a Parquet file sink."""
+    """Emit each post id once, at its first arrival; each micro-batch's ids are stored under its batch id."""
     parsed = _posts(read_landing(spark, landing, files_per_trigger))
     posts = parsed.where(F.col("post").isNotNull() & _p("id_str").isNotNull()).select(
         _p("id_str").alias("id_str"), "file_name", "line_no", "file_time"
     )
     firsts = first_arrivals(posts, "id_str").select("id_str", "file_name", "line_no")
     query = (
-        firsts.writeStream.format("parquet")
+        firsts.writeStream.outputMode("update")
+        .foreachBatch(batch_writer(out))
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
-        .start(out)
+        .start()
     )
     run_available(query)
 
 
 def read_first_arrivals(spark: SparkSession, out: str) -> DataFrame:
     """The first arrivals written by :func:`dedupe_landing`."""
-    return spark.read.parquet(out).select("id_str", "file_name", "line_no")
+    return read_batches(spark, out, "id_str STRING, file_name STRING, line_no BIGINT").drop("batch_id")
 
 
 # --- daily word-list sentiment -------------------------------------------
@@ -278,7 +278,7 @@ def lexicon_daily_stream(spark: SparkSession, landing: str, out: str, checkpoint
         )
         partial_writer(partial, batch_id)
 
-    query = firsts.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query = firsts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         run_available(query)
     finally:

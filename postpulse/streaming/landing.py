@@ -14,25 +14,16 @@ nothing written earlier has to be deleted.
 
 from __future__ import annotations
 
-import sys
 import uuid
-import warnings
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from postpulse.session import list_names, path_exists
 
-# Python tasks do not import this package: the code of its UDFs travels
-# with each task, so executors need no copy of the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 LANDING_SCHEMA = T.StructType(
     [
         T.StructField("line_no", T.LongType(), True),
@@ -105,40 +96,19 @@ def run_available(query: StreamingQuery) -> None:
         raise RuntimeError(f"stream failed: {err}")
 
 
-def _earliest(order: tuple[str, ...]):
-    def pick(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        # Most keys emit nothing, and pandas warns each time such empty
-        # outputs are concatenated; that is expected here.
-        warnings.filterwarnings("ignore", category=FutureWarning, message=".*concatenation with empty or all-NA.*")
-        best = None
-        for pdf in batches:
-            if state.exists or pdf.empty:
-                continue
-            cand = pdf.sort_values(list(order), kind="stable").iloc[:1]
-            if best is None or tuple(cand.iloc[0][list(order)]) < tuple(best.iloc[0][list(order)]):
-                best = cand
-        if state.exists or best is None:
-            return
-        state.update((True,))
-        yield best
-
-    return pick
-
-
 def first_arrivals(stream: DataFrame, key: str, order: tuple[str, ...] = ARRIVAL_ORDER) -> DataFrame:
     """Rows of ``stream`` for keys never seen before, one per key, the earliest in ``order``.
 
-    The set of seen keys is keyed streaming state kept in the checkpoint, so a
-    key is emitted once across micro-batches and restarts. Within a batch the
-    earliest row is chosen explicitly, not by arrival inside a task; each
-    group is read in chunks, keeping only the running minimum. Seen keys only
-    grow, so the state is kept in RocksDB, on disk rather than in memory.
+    The first row of every key is streaming aggregation state kept in the
+    checkpoint, with the time of the micro-batch that brought it. A micro-batch
+    emits the rows that carry its own time, so a key is emitted once across
+    micro-batches and restarts; a replayed micro-batch has the same time again.
+    Start the query in ``update`` mode. Seen keys only grow, so the state is
+    kept in RocksDB, on disk rather than in memory.
     """
     stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    return stream.groupBy(key).applyInPandasWithState(
-        _earliest(order),
-        outputStructType=stream.schema,
-        stateStructType="seen BOOLEAN",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    others = [c for c in stream.columns if c != key and c not in order]
+    first = F.min(F.struct("_seen", *order, *others)).alias("_first")
+    kept = stream.withColumn("_seen", F.current_timestamp()).groupBy(key).agg(first)
+    new = kept.where(F.col("_first._seen") == F.current_timestamp())
+    return new.select(*[key if c == key else F.col("_first")[c].alias(c) for c in stream.columns])
