@@ -10,11 +10,11 @@ sinks by the ``read_*`` functions.
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
@@ -22,7 +22,7 @@ from postpulse.functions import text as tx
 from postpulse.functions import times
 from postpulse.models import logistic
 from postpulse.models.pipelines import load_model
-from postpulse.operators import labeling
+from postpulse.operators import labeling, ranking
 from postpulse.operators.filters import matched_keywords
 from postpulse.session import list_names
 from postpulse.sources import archive
@@ -346,7 +346,7 @@ def read_scored_daily(spark: SparkSession, out: str) -> DataFrame:
 LEARNING_RATE = 0.5
 L2_PENALTY = 0.01
 # Consecutive files with fewer labelled posts than this together take their steps in one task.
-SHORT_STEPS = 2000
+SHORT_STEPS = 50_000
 _SUMMARY_SCHEMA = "batch_no BIGINT, file_name STRING, n_posts BIGINT, n_labelled BIGINT, n_correct BIGINT"
 _WEIGHTS_SCHEMA = "term STRING, weight DOUBLE, step BIGINT"
 
@@ -365,15 +365,17 @@ def _latest(weights: DataFrame) -> DataFrame:
     return weights.groupBy("term").agg(F.max_by("weight", "step").alias("weight"), F.max("step").alias("step"))
 
 
-def _runs(files: Sequence[Row], short: int) -> Iterator[tuple[int, int, int]]:
-    """(first step, last step, labelled posts) of files that take their steps together: long ones alone, short ones in a row."""
+def _runs(lengths: Iterable[tuple[int, int]], short: int) -> Iterator[tuple[int, int, int]]:
+    """(first step, last step, labelled posts) of steps taken together: long ones alone, short ones in a row.
+
+    ``lengths`` has the number and the labelled posts of every step that has any.
+    """
     first, last, size = None, None, 0
-    for file in files:
-        if first is not None and size + file["n_labelled"] > short:
+    for step, n_labelled in lengths:
+        if first is not None and size + n_labelled > short:
             yield first, last, size
             first, size = None, 0
-        if file["n_labelled"]:
-            first, last, size = file["step"] if first is None else first, file["step"], size + file["n_labelled"]
+        first, last, size = step if first is None else first, step, size + n_labelled
     if first is not None:
         yield first, last, size
 
@@ -440,11 +442,13 @@ def train_logistic_stream(
         before = _weights_before(spark, f"{out}/weights", batch_id)
         done = before.where(F.col("term") == logistic.INTERCEPT).first()["step"]
         sizes = posts.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_posts"), F.count("y").alias("n_labelled"))
-        files = batch.groupBy("file_name").agg(F.min("file_time").alias("file_time")).join(sizes, "file_name", "left").select(
-            (F.row_number().over(Window.orderBy("file_time", "file_name")) + done).alias("step"), "file_name",
-            *[F.coalesce(n, F.lit(0)).alias(n) for n in ("n_posts", "n_labelled")]).orderBy("step").collect()
-        steps = spark.createDataFrame(files, "step BIGINT, file_name STRING, n_posts BIGINT, n_labelled BIGINT")
-        labelled = posts.where("y IS NOT NULL").join(F.broadcast(steps.select("step", "file_name")), "file_name")
+        files = batch.groupBy("file_name").agg(F.min("file_time").alias("file_time")).join(sizes, "file_name", "left")
+        steps = ranking.global_row_number(files, [F.col("file_time").asc(), F.col("file_name").asc()], "step").select(
+            (F.col("step") + done).cast("bigint").alias("step"), "file_name",
+            *[F.coalesce(n, F.lit(0)).alias(n) for n in ("n_posts", "n_labelled")]).checkpoint()
+        n_files = steps.count()
+        lengths = steps.where("n_labelled > 0").select("step", "n_labelled").orderBy("step").toPandas()
+        labelled = posts.where("y IS NOT NULL").join(steps.select("step", "file_name"), "file_name")
         labelled = labelled.sortWithinPartitions("step").persist()
 
         used = labelled.select(F.explode("terms").alias("term")).distinct()
@@ -452,7 +456,7 @@ def train_logistic_stream(
         weights = before.join(used, "term", "left_semi").unionByName(before.where(F.col("term") == logistic.INTERCEPT))
         weights = weights.unionByName(used.join(before, "term", "left_anti").select("term", *start)).checkpoint()
         changes = []
-        for first, last, size in _runs(files, short_steps):
+        for first, last, size in _runs(zip(lengths["step"].tolist(), lengths["n_labelled"].tolist(), strict=True), short_steps):
             of_run = labelled.where(F.col("step").between(first, last))
             if size > short_steps:
                 changed = logistic.gradient_step(of_run, weights, first, size, learning_rate, l2)
@@ -468,7 +472,7 @@ def train_logistic_stream(
             F.col("step").alias("batch_no"), "file_name", "n_posts", "n_labelled",
             F.coalesce("n_correct", F.lit(0)).alias("n_correct")), batch_id)
         # The intercept, which never shrinks, also tells how many steps were taken.
-        counted_on = F.when(F.col("term") == logistic.INTERCEPT, F.lit(done + len(files))).otherwise(F.col("step"))
+        counted_on = F.when(F.col("term") == logistic.INTERCEPT, F.lit(done + n_files)).otherwise(F.col("step"))
         write_weights(before.join(weights, "term", "left_anti").unionByName(weights).withColumn("step", counted_on), batch_id)
         for cached in (labelled, posts, batch):
             cached.unpersist()
