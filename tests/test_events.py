@@ -114,6 +114,22 @@ def test_merge_commits_groups_and_rewrites_only_their_slices(spark, tmp_path):
         (1, "f.1", "f.1", "a", 2), (2, "f.2", "f.2", "b", 1), (3, "f.10", "f.11", "c", 2)]
 
 
+def test_merge_stores_each_delivery_once_and_joins_slices_of_many_folders(spark, tmp_path, monkeypatch):
+    def rows(numbers):
+        values = [(n % 2, f"f.{n}", "now", f"text {n}", ("someone",)) for n in numbers]
+        return spark.createDataFrame(values, "id long, file_name string, created_at string, text string, user struct<screen_name: string>")
+
+    monkeypatch.setattr(merge, "MAX_FOLDERS", 2)
+    root = str(tmp_path / "posts")
+    merge.merge_batch(spark, rows([1, 2]), root, files_per_commit=1)
+    folders = merge.slice_folders(spark, root)[0]
+    assert len(folders) == 2 and spark.read.parquet(*folders).count() == 2
+    merge.merge_batch(spark, rows(range(4)), root)  # an older and a newer file
+    assert len(merge.slice_folders(spark, root)[0]) == 1
+    found = {r.id: (r.first_file, r.last_file, r.text, r.n_deliveries) for r in merge.post_table_view(merge.read_post_table(spark, root)).collect()}
+    assert found == {0: ("f.0", "f.2", "text 0", 2), 1: ("f.1", "f.3", "text 1", 2)}
+
+
 def test_corpus_numbers_take_no_spaces(spark):
     lines = [f'"{polarity}","{i}","d","q","u","text"' for polarity, i in (("4", "1"), (" 4", "2"), ("4", " 3"), ("4 ", "4"), ("4.0", "5"))]
     got = corpus.parse_corpus_lines(spark.createDataFrame([(t,) for t in lines], "line string")).collect()
