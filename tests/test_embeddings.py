@@ -26,5 +26,19 @@ def test_terms_with_common_contexts_are_alike(spark):
     assert embeddings.principal_components(nothing, 64).shape == (64, 64)
 
 
+def test_joined_and_sent_vectors_give_the_same_means(spark):
+    texts = [f"word{i % 7} word{i % 5} word{i % 3} rare{i}" for i in range(60)]
+    pairs = [[f"{x} {y}" for x, y in zip(t.split(), t.split()[1:], strict=False)] for t in texts]
+    rows = spark.createDataFrame([(i, p) for i, p in enumerate([*pairs, None, []])], "id long, grams array<string>")
+    vectors = embeddings.term_vectors(rows, "grams", 64)
+    components = embeddings.principal_components(vectors, 64, rank=20)
+    sent = {r.id: r.vector for r in embeddings.mean_vectors(rows, "grams", vectors, components).collect()}
+    joined = embeddings.mean_vectors(rows, "grams", vectors, components, frequent=3)
+    assert sent.keys() == set(range(62)) and all(np.allclose(r.vector, sent[r.id], atol=1e-4) for r in joined.collect())
+    # The table of all vectors may be larger than memory: only the frequent terms' may be broadcast.
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and not any("BroadcastHashJoin" in x and "LeftOuter" in x for x in plan.splitlines())
+
+
 def test_embeddings_tell_classes_apart(spark, sf001):
     assert model_jobs.nb_word2vec(spark, sf001).first()["accuracy"] > 0.65
