@@ -44,9 +44,6 @@ POST_SCHEMA = _struct(
     ("retweeted_status", RETWEETED),
 )
 
-_CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType(POST_SCHEMA.fields + [T.StructField(_CORRUPT, _S, True)])
-
 # Reasons a line is set aside, in the order they are tested.
 BAD_REASONS = (
     "blank",
@@ -68,12 +65,14 @@ def is_one_json_value(line: Column) -> Column:
 
     The parser stops at the end of the first value, so the line is read inside
     an array, where text behind the value is an error or a second element. A
-    line that closes the array itself fails inside an object.
+    line that closes the array itself fails inside an object, where the strict
+    parser reads the line. Neither check keeps the value: the array is only
+    counted, and the object is read for a field that it does not have.
     """
-    element = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<string>", STRICT_JSON)
-    field = F.from_json(F.concat(F.lit('{"value":'), line, F.lit("}")), "value string, bad string",
+    elements = F.json_array_length(F.concat(F.lit("["), line, F.lit("]")))
+    field = F.from_json(F.concat(F.lit('{"value":'), line, F.lit("}")), "other string, bad string",
                         {"columnNameOfCorruptRecord": "bad"} | STRICT_JSON)
-    return F.coalesce((F.size(element) == 1) & field["bad"].isNull(), F.lit(False))
+    return F.coalesce((elements == 1) & field["bad"].isNull(), F.lit(False))
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -83,25 +82,21 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     line whose ``id_str``, ``created_at`` and ``text`` are present and whose
     ``created_at`` parses. ``post`` is null for lines that are not objects.
     """
-    line = F.col(line_col)
-    parsed = F.from_json(line, _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"} | STRICT_JSON)
-    out = lines.withColumn("_parsed", parsed)
-    p = F.col("_parsed")
-    trimmed = F.regexp_replace(line, "^\\s+", "")
+    line, post = F.col(line_col), F.col("post")
     valid_json = is_one_json_value(line)
-    is_object = trimmed.startswith("{")
+    is_object = F.regexp_replace(line, "^\\s+", "").startswith("{")
+    # Other lines are hidden from the parser, not taken out of its result: so every field of
+    # ``post`` comes from one and the same expression, which a filter or a select evaluates once.
+    out = lines.withColumn("post", F.from_json(F.when(is_object & valid_json, line), POST_SCHEMA, STRICT_JSON))
     reason = (
         F.when(line.isNull() | line.rlike("^\\s*$"), F.lit("blank"))
-        .when(p.isNull() | ~valid_json, F.lit("malformed"))
-        .when(~is_object, F.lit("not_object"))
-        .when(p["id_str"].isNull(), F.lit("missing_id_str"))
-        .when(p["created_at"].isNull(), F.lit("missing_created_at"))
-        .when(p["text"].isNull(), F.lit("missing_text"))
-        .when(times.parse_created_at(p["created_at"]).isNull(), F.lit("bad_created_at"))
+        .when(post.isNull(), F.when(valid_json, F.lit("not_object")).otherwise(F.lit("malformed")))
+        .when(post["id_str"].isNull(), F.lit("missing_id_str"))
+        .when(post["created_at"].isNull(), F.lit("missing_created_at"))
+        .when(post["text"].isNull(), F.lit("missing_text"))
+        .when(times.parse_created_at(post["created_at"]).isNull(), F.lit("bad_created_at"))
     )
-    is_post = line.isNotNull() & p.isNotNull() & valid_json & is_object
-    post = F.when(is_post, p.dropFields(_CORRUPT))
-    return out.withColumn("post", post).withColumn("reason", reason).drop("_parsed")
+    return out.withColumn("reason", reason)
 
 
 def is_json_object(parsed: DataFrame) -> Column:

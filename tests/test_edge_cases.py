@@ -152,6 +152,24 @@ def test_only_standard_json_lines_are_posts(spark):
     assert {r.line: r.reason for r in archive.parse_lines(rows).collect()} == lines
 
 
+def test_fields_of_another_type_leave_the_rest_of_a_post(spark):
+    # made-up archive lines
+    lines = ['{"id":"x","id_str":7,"text":{"a":[1]},"user":{"id":"y","screen_name":"amy"},"quoted_status":5}', '{"id_str":null}', " {} ", None]
+    rows = archive.parse_lines(spark.createDataFrame([(line,) for line in lines], "line string"))
+    got = [(r.post and (r.post.id, r.post.id_str, r.post.text, r.post.user and r.post.user.screen_name, r.post.quoted_status), r.reason)
+           for r in rows.collect()]
+    assert got == [((None, "7", '{"a":[1]}', "amy", None), "missing_created_at"), ((None,) * 5, "missing_id_str"),
+                   ((None,) * 5, "missing_id_str"), (None, "blank")]
+
+
+def test_filters_on_posts_repeat_no_parse_for_each_field(spark):
+    parsed = archive.parse_lines(spark.createDataFrame([("{}",)], "line string"))
+    post = F.col("post")
+    plan = parsed.where(post.isNotNull() & post["id_str"].isNotNull()).select(post["id_str"])._jdf.queryExecution().optimizedPlan().toString()
+    # The filter reads the post twice and the select once, each time with its check for a whole object.
+    assert 0 < plan.count("from_json") <= 6
+
+
 def test_long_and_empty_fields_survive(spark):
     long = "x'" * 50_000
     line = f'"0","1","","","amy","{long}"'
